@@ -219,7 +219,8 @@ def auc_margin(spark: SparkSession, root: str) -> DataFrame:
 def auc_margin_binned(spark: SparkSession, root: str, num_bins: int = 1000) -> DataFrame:
     """ROC area of each model's score over at most ``num_bins`` thresholds."""
     cum = _model_cumulative(spark, root)
-    area = curves.polyline_auc(curves.binned_points(cum, MODEL, num_bins), MODEL)
+    points = curves.roc_curve(cum, MODEL, kept=curves.binned_points(cum, MODEL, num_bins))
+    area = curves.polyline_auc(points.where(F.col("threshold").isNotNull()), MODEL)
     return (area.where(F.col("auc").isNotNull())
             .select("model", (F.col("P") + F.col("N")).cast("bigint").alias("n_scored"), "auc"))
 
