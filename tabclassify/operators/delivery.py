@@ -71,20 +71,30 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
         F.sum(F.hash("line", "line_no").bitwiseAND(mask)).alias("h2"))
 
 
-def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """File ids whose name and lines equal those of an earlier-received file.
+def file_meta(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files with their name, arrival time and line fingerprint."""
+    return files.select("file_id", "file_name", "received_at").join(file_fingerprints(lines), "file_id", "left")
+
 
-    Files are grouped by name and fingerprint; the earliest of each group (by
-    received_at, then file_id) is the original, and each later file is
-    confirmed a copy only when all of its lines equal the original's, line by
-    line. Each file is compared with one original, never with every other copy.
+def copy_candidates(meta: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """(file_id, original_id, n_lines) for files whose name and fingerprint match an
+    earlier-received file; ``among`` limits the result to those file ids.
+
+    The earliest file of each (name, fingerprint) group (by received_at, then
+    file_id) is the original, so each file is compared with one original only,
+    never with every other copy.
     """
-    meta = files.select("file_id", "file_name", "received_at").join(file_fingerprints(lines), "file_id", "left")
     group = ["file_name", "n_lines", "h1", "h2"]
     firsts = meta.groupBy(*group).agg(
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("original_id"))
-    candidates = (meta.join(firsts, group).where(F.col("file_id") != F.col("original_id"))
-                  .select("file_id", "original_id", "n_lines"))
+    candidates = meta.join(firsts, group).where(F.col("file_id") != F.col("original_id"))
+    if among is not None:
+        candidates = candidates.join(among.select("file_id"), "file_id", "left_semi")
+    return candidates.select("file_id", "original_id", "n_lines")
+
+
+def confirm_copies(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Candidate file ids whose every line equals the original's line, line by line."""
     copy_lines = lines.join(candidates.select("file_id", "original_id"), "file_id").select(
         "file_id", "original_id", "line_no", "line")
     original_lines = lines.select(F.col("file_id").alias("original_id"), "line_no",
@@ -98,6 +108,11 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return confirmed.unionByName(empty_copies)
 
 
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """File ids whose name and lines equal those of an earlier-received file."""
+    return confirm_copies(copy_candidates(file_meta(files, lines)), lines)
+
+
 def parse_lines(lines: DataFrame, headers: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Every non-empty data line with its parsed values, ``accepted`` flag and ``reason``."""
     data = (lines.where(F.col("line_no") > 1)

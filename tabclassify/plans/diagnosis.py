@@ -291,3 +291,27 @@ def tuned_svm_diagnosis_report(spark: SparkSession, root: str) -> DataFrame:
     write_table(report, output_path(spark, *base, "report"))
     return summary.select("candidate", "reg_param", "threshold", "mean_auc", "is_best")
 
+
+
+# The seeded random split --------------------------------------------------
+
+def project_random_split_replay(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Both models trained on a seeded random 80/20 split (``randomSplit``), held-out
+    metrics per model, to set beside the repeatable hash split.
+
+    Membership of a random split depends on how the rows are partitioned, so it
+    is repeatable only for the same input layout; the hash split is not.
+    """
+    with prepared(spark, root) as table:
+        train, test = table.select("id", "label", "features").randomSplit([0.8, 0.2], seed=seed)
+        n_train = train.count()
+        svm = models.svm_scores(models.fit_linear_svm(train), test).select(
+            F.lit(SVM).alias("model"), "label", "prediction")
+        forest = models.forest_scores(models.fit_random_forest(train, seed=seed), test).select(
+            F.lit(FOREST).alias("model"), "label", "prediction")
+        report = _held_out_report(svm.unionByName(forest), ["model"]).select(
+            "model", F.lit(f"random_seed_{seed}").alias("split_method"),
+            F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
+            "tp", "fp", "fn", "tn", *REPORT_METRICS, "auc_hard")
+        path = write_table(report, output_path(spark, "project_random_split_replay"))
+    return spark.read.parquet(path)
