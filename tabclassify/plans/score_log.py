@@ -31,8 +31,13 @@ def _log(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     return ev.dedup_by_key(read_table(spark, root, SCORES), "score_id", columns)
 
 
-def _counted(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return ev.counted(_log(spark, root, ["label", "prediction", *columns]))
+def _counted(spark: SparkSession, root: str, columns: list[str], where=None) -> DataFrame:
+    """Counted entries, one per score_id. Copies of a score_id are exact, so filters
+    on their values run before the deduplicating shuffle and reach the scan."""
+    log = ev.counted(read_table(spark, root, SCORES))
+    if where is not None:
+        log = log.where(where)
+    return ev.dedup_by_key(log, "score_id", ["label", "prediction", *columns])
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
@@ -103,14 +108,14 @@ def prediction_pairs(spark: SparkSession, root: str) -> DataFrame:
 def filter_outcome(spark: SparkSession, root: str, label: float = 1.0,
                    prediction: float = 0.0) -> DataFrame:
     """Counted log entries in one outcome cell; by default the false negatives."""
-    rows = _counted(spark, root, ["sample_id", "model", "scored_at"])
-    return (rows.where((F.col("label") == label) & (F.col("prediction") == prediction))
-            .select("score_id", "sample_id", "model", "scored_at", "label", "prediction"))
+    cell = (F.col("label") == label) & (F.col("prediction") == prediction)
+    rows = _counted(spark, root, ["sample_id", "model", "scored_at"], where=cell)
+    return rows.select("score_id", "sample_id", "model", "scored_at", "label", "prediction")
 
 
 def positive_score(spark: SparkSession, root: str) -> DataFrame:
     """True label and class-1 probability of each counted forest entry."""
-    rows = _counted(spark, root, ["model", "probability"]).where(F.col("probability").isNotNull())
+    rows = _counted(spark, root, ["model", "probability"], where=F.col("probability").isNotNull())
     return rows.select("score_id", "model", "label",
                        F.try_element_at("probability", F.lit(2)).alias("score"))
 

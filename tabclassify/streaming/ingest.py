@@ -7,7 +7,8 @@ ingest, after dropping re-sent copies: a batch's files are matched against a
 registry of every file seen before (name and line fingerprint), and a match
 is confirmed line by line against the archived lines of the original.
 
-Every write of batch ``e`` goes to an ``epoch=e`` partition with overwrite,
+A delivery whose ``file_id`` is already loaded adds nothing, so landing the
+same files again is harmless. Every write of batch ``e`` goes to an ``epoch=e`` partition with overwrite,
 and reads of earlier state take only epochs before ``e``; a batch replayed
 after a failure or restart therefore rewrites exactly what it wrote before.
 """
@@ -43,12 +44,14 @@ def _earlier(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFra
 def _ingest_batch(location: str):
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        files = batch.select("file_id", "file_name", "received_at").dropDuplicates(["file_id"])
-        lines = batch.select("file_id", "line_no", "line")
-        meta = delivery.file_meta(files, lines)
         known = _earlier(spark, f"{location}/files", epoch,
                          "file_id long, file_name string, received_at timestamp, n_lines long, h1 long, h2 long")
         archive = _earlier(spark, f"{location}/lines", epoch, "file_id long, line_no int, line string")
+        # A delivery landed again under another file name is already loaded.
+        fresh = batch.join(known.select("file_id"), "file_id", "left_anti")
+        files = fresh.select("file_id", "file_name", "received_at").dropDuplicates(["file_id"])
+        lines = fresh.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+        meta = delivery.file_meta(files, lines)
         candidates = delivery.copy_candidates(known.unionByName(meta), among=files)
         resent = delivery.confirm_copies(candidates, archive.unionByName(lines))
         kept = lines.join(resent, "file_id", "left_anti")
