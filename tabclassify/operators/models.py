@@ -3,7 +3,7 @@
 Both models are Spark ML estimators, so fitting is distributed: each
 iteration of the linear SVM is one pass over the training rows with
 partial sums combined in a tree, and the forest collects split statistics
-per node from all partitions. Only model parameters reach the driver.
+per node from all partitions. Only model parameters reach the Spark driver.
 """
 
 from __future__ import annotations
