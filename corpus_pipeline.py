@@ -38,7 +38,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """One document of each group of near copies, that with the smallest id. Documents
     without an id belong to no group and stay."""
     groups = similar_groups(docs, Workspace(spark, "near_duplicates"))
-    later = groups.where("doc <> component").select(F.col("doc").alias("doc_id"))
+    later = groups.where("doc <> component").select(F.col("doc").alias("doc_id")).hint("merge")
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -118,11 +118,13 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, work: Workspace, id_col
     found = spans.groupBy("doc").agg(covered.alias("n_hit"), F.collect_set(F.col("item").cast("string")).alias("items"))
     found = work.keep(found, "found")
     column, doc, hit, ids = (unused(docs, c) for c in ("overlap", "overlap_doc", "overlap_hit", "overlap_items"))
-    joined = docs.join(found.select(F.col("doc").alias(doc), F.col("n_hit").alias(hit), F.col("items").alias(ids)),
-                       F.col(id_col) == F.col(doc), "left")
+    # Words are counted before the join, which then moves no text unless it is wanted. What
+    # was found grows with the corpus, so it is never sent to all tasks.
+    counted = docs.withColumn(column, F.size(alnum_words(whole_text(text))).cast("long"))
+    joined = counted.join(found.select(F.col("doc").alias(doc), F.col("n_hit").alias(hit), F.col("items").alias(ids)).hint("merge"),
+                          F.col(id_col) == F.col(doc), "left")
     return joined.select(*[F.col(c) for c in docs.columns], F.struct(
-        F.size(alnum_words(whole_text(text))).cast("long").alias("n_words"),
-        F.coalesce(F.col(hit), F.lit(0)).cast("long").alias("n_hit"),
+        F.col(column).alias("n_words"), F.coalesce(F.col(hit), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(ids), F.array().cast("array<string>")).alias("items")).alias(column))
 
 

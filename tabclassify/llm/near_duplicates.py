@@ -140,7 +140,7 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     # One link with an earlier class is enough to join a group: the likeliest is tried first.
     members = pairs.select(F.col("a").alias("doc")).unionAll(pairs.select(F.col("b").alias("doc"))).distinct()
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text).alias("text"))
-    sets = work.keep(texts.join(members, "doc", "left_semi").dropDuplicates(["doc"])
+    sets = work.keep(texts.join(members.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"])
                      .select("doc", word_runs(whole_text("text")).alias("runs")), "sets")
     likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a")).select("a", "b")
     links = work.keep(_confirmed(likeliest, sets), "links-1")
@@ -162,7 +162,7 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     last = work.keep(_agreeing(met.join(pairs, ["a", "b"], "left_anti"), classes).select("a", "b"), "pairs-3")
     if not last.isEmpty():
         members = last.select(F.col("a").alias("doc")).unionAll(last.select(F.col("b").alias("doc"))).distinct()
-        sets = texts.join(members, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", word_runs(whole_text("text")).alias("runs"))
+        sets = texts.join(members.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", word_runs(whole_text("text")).alias("runs"))
         found = work.keep(_confirmed(last, work.keep(sets, "sets-3")), "links-3")
         groups = connected_components(links.unionAll(rest).unionAll(found), work, "groups-3")
 

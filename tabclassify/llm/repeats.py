@@ -223,12 +223,12 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     sized = work.keep(texts.select("doc", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "sized")
     firsts = sized.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n > 1")
     copies = work.keep(sized.join(firsts, "digest").where("doc > head").select("doc", "n_bytes"), "copies")
-    single = texts.join(copies, "doc", "left_anti")
+    single = texts.join(copies.hint("merge"), "doc", "left_anti")
 
     found = work.keep(single.mapInArrow(_find_segments, "anchor long, doc long, first int, last int"), "anchors")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     by_doc = found.join(shared, "anchor").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("segments"))
-    suspect = work.keep(single.join(by_doc, "doc"), "suspect")
+    suspect = work.keep(single.join(by_doc.hint("merge"), "doc"), "suspect")
     work.drop("anchors")
 
     cut = work.keep(suspect.mapInArrow(_cut_segments, "anchor long, doc long, first int, piece binary, last int"), "pieces")
@@ -236,7 +236,7 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     marks = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_mark, "doc long, first int, last int")
     marks = work.keep(marks.unionAll(cut.where("piece is null").select("doc", "first", "last")), "marks")
     repeats = marks.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
-    cleaned = suspect.select("doc", "text").join(repeats, "doc").mapInArrow(
+    cleaned = suspect.select("doc", "text").join(repeats.hint("merge"), "doc").mapInArrow(
         _remove, "doc long, kept binary, n_removed long, n_spans long")
     whole = copies.select("doc", F.lit(b"").alias("kept"), F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"))
     none = F.lit(0).cast("long")

@@ -142,7 +142,7 @@ def with_record_types(pages: DataFrame, work: Workspace, id_col: str = "page_id"
     shared = rows.where((F.col("payload_bytes") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull())
     # Only payloads that occur twice or more take part in the join below.
     firsts = work.keep(shared.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-                       .where("n > 1").select("digest", "first"), "repeated")
+                       .where("n > 1").select("digest", "first"), "repeated").hint("merge")
     later = F.col("first") < F.col("page_id")
     return rows.join(firsts, "digest", "left").select(
         "page_id", "url", F.when(later, F.lit(b"")).otherwise(F.col("payload")).alias("payload"), "payload_bytes", "digest",
