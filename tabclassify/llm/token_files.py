@@ -47,10 +47,8 @@ END_ID = 1
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 # A file is closed once it holds this many ids, so a writer's memory has a bound.
-IDS_PER_FILE = 4_000_000
-TEXTS_AT_ONCE = 4000
-# Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+IDS_PER_FILE = 2_000_000
+TEXTS_AT_ONCE = 3000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,83 +116,80 @@ def read_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class WordEncoder:
     """Encodes texts through their distinct words.
 
-    The tokenizer drops white space and never joins words across it, so a
-    text's ids are those of its words in turn, and each distinct word needs
-    encoding only once. Nor does it join letters with the signs after them.
-    Words of letters alone are encoded together, as each of them ends in a
-    token of its own kind.
+    The tokenizer ignores case, drops white space and never joins words across
+    it, so a text's ids are those of its lower-cased words in turn, and each
+    distinct word needs encoding only once. Nor does it join letters with the
+    signs after them. Words of letters alone are encoded together, as each of
+    them ends in a token of its own kind; for plain letters the tokenizer's
+    clean-up is left out, as it would not change them.
     """
 
-    # Arrow also takes these for white space, the tokenizer does not.
+    # Arrow takes these for white space, the tokenizer does not.
     ODD_SPACE = r"[\x1c-\x1f]"
-    # Signs that the tokenizer keeps apart from letters before them.
-    SIGNS = ".,;:!?%$#&*"
+    LETTERS_AND_SIGNS = r"^(?P<letters>\p{L}+)(?P<signs>[.,;:!?%$#&*]*)$"
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab()
+        self.full, self.plain = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
+        vocabulary = self.full.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.starts, self.lengths = (np.zeros(0, np.int32) for _ in range(3))
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and how many there are up to each text's end."""
+        # A mark after a capital letter may join it only once this is lower-cased.
+        if not pc.any(pc.match_substring_regex(texts, r"\p{M}")).as_py():
+            texts = pc.ascii_lower(texts)
         if pc.any(pc.match_substring_regex(texts, self.ODD_SPACE)).as_py():
-            split = [re.split(r"[^\S\x1c-\x1f]+", t) for t in texts.to_pylist()]
-            split = pa.array(split, pa.list_(pa.string()))
+            split = pa.array([re.split(r"[^\S\x1c-\x1f]+", t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
             split = pc.utf8_split_whitespace(texts)
         return split.flatten(), np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
 
-    def _ids_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ids_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.full.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for x in ids for i in x), np.int64, int(lengths.sum())), lengths
 
-    def _ids_of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.int64)
+    def _ids_of_letters(self, words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)[0].ids, np.int64)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         # A letter that the tokenizer decomposes can end a word early.
         return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._ids_each(words)
 
-    def learn(self, words: list[str]) -> None:
-        new = list(set(words).difference(self.known))
-        if not new:
-            return
-        stems = [w.rstrip(self.SIGNS) for w in new]
-        split = [s if s.isalpha() else w for s, w in zip(stems, new)]
-        letters = list({s for s in split if s.isalpha()})
-        others = list({s for s in split if not s.isalpha()} | {w[len(s):] for s, w in zip(split, new)})
-        (a, a_lengths), (b, b_lengths) = self._ids_of_letters(letters), self._ids_each(others)
-        ids, lengths = np.concatenate([a, b]), np.concatenate([a_lengths, b_lengths])
+    def distinct_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, one word after another, and how many each has."""
+        parts = pc.extract_regex(words, self.LETTERS_AND_SIGNS)
+        whole = parts.is_null()
+        letters = pc.if_else(whole, words, pc.struct_field(parts, "letters")).dictionary_encode()
+        signs = pc.if_else(whole, "", pc.struct_field(parts, "signs")).dictionary_encode()
+        stems = letters.dictionary
+        kind = np.where(pc.match_substring_regex(stems, r"^\p{L}+$").to_numpy(zero_copy_only=False),
+                        np.where(pc.string_is_ascii(stems).to_numpy(zero_copy_only=False)
+                                 & pc.utf8_is_lower(stems).to_numpy(zero_copy_only=False), 0, 1), 2)
+        groups = [np.flatnonzero(kind == k) for k in range(3)]
+        coded = [self._ids_of_letters(stems.take(pa.array(groups[0])), self.plain),
+                 self._ids_of_letters(stems.take(pa.array(groups[1])), self.full),
+                 self._ids_each(stems.take(pa.array(groups[2]))), self._ids_each(signs.dictionary)]
+        ids, lengths = (np.concatenate(x) for x in zip(*coded))
         starts = np.cumsum(lengths) - lengths
-        place = {part: i for i, part in enumerate(letters + others)}
-        parts = np.fromiter((place[p] for s, w in zip(split, new) for p in (s, w[len(s):])), np.int64, 2 * len(new))
-        self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new))))
-        both = lengths[parts].reshape(-1, 2).sum(axis=1)
-        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(both) - both])
-        self.lengths = np.concatenate([self.lengths, both])
-        self.flat = np.concatenate([self.flat, ids[runs(starts[parts], lengths[parts])]])
+        place = np.empty(len(stems), np.int64)
+        place[np.concatenate(groups)] = np.arange(len(stems))
+        pair = np.stack([place[letters.indices.to_numpy()], signs.indices.to_numpy() + len(stems)], axis=1)
+        return ids[runs(starts[pair.ravel()], lengths[pair.ravel()])], lengths[pair].sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, an end id after each, and where each text ends."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.forget()
         words, last = self.words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self.learn(distinct)
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        lengths = self.lengths[number]
-        ids = self.flat[runs(self.starts[number], lengths)]
+        words = words.dictionary_encode()
+        ids, lengths = self.distinct_ids(words.dictionary)
+        number = words.indices.to_numpy()
+        starts, lengths = np.cumsum(lengths) - lengths, lengths[number]
         ends = np.concatenate([[0], np.cumsum(lengths)])[last]
-        return np.insert(ids, ends, END_ID), ends + np.arange(1, len(texts) + 1)
+        found = ids.astype(np.uint32)[runs(starts[number], lengths)]
+        return np.insert(found, ends, END_ID), ends + np.arange(1, len(texts) + 1)
 
 
 def _write(folder: str, tokenizer_file: str):
