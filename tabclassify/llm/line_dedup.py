@@ -91,7 +91,8 @@ def drop_repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id"
     ``total`` before dropping and ``dropped``. A null text in which nothing is dropped stays null."""
     bitmaps = work.keep(dropped_line_bitmaps(docs, work, id_col, text), "bitmaps")
     mark, doc, column = unused(docs, "dropped_lines"), unused(docs, "dropped_doc"), unused(docs, "lines")
-    joined = docs.join(bitmaps.select(F.col("doc").alias(doc), F.col("dropped").alias(mark)),
+    # The bitmaps grow with the corpus, so they are never sent to all tasks.
+    joined = docs.join(bitmaps.select(F.col("doc").alias(doc), F.col("dropped").alias(mark)).hint("merge"),
                        F.col(id_col) == F.col(doc), "left")
     whole = whole_text(text)
     total = F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1
