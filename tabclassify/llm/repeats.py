@@ -40,7 +40,7 @@ LENGTH = 100
 ANCHOR = 32
 # Texts are scanned, and groups of segments indexed, in portions of about this many bytes.
 SCANNED_BYTES = 4_000_000
-INDEXED_BYTES = 1_000_000
+INDEXED_BYTES = 3_000_000
 _PLACE_BITS = 28
 
 
@@ -168,33 +168,50 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["anchor", "doc", "first", "piece", "last"])
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated places from rows sorted by anchor; the groups of several anchors share an index."""
-    def index(rows: list[dict]) -> pa.RecordBatch:
-        rows.sort(key=lambda r: (r["doc"], r["first"]))
-        sizes = np.fromiter((len(r["piece"]) for r in rows), np.int64, len(rows))
-        again = repeated_places([r["piece"] for r in rows])
+def _index(rows: pa.Table) -> pa.RecordBatch:
+    """Repeated places of whole groups of segments. Equal segments are settled by comparison,
+    and an index is built only over groups that hold different ones."""
+    doc, first, anchor = (rows.column(c).to_numpy() for c in ("doc", "first", "anchor"))
+    order = np.lexsort((first, doc))
+    pieces = rows.column("piece").combine_chunks()
+    code = pieces.dictionary_encode().indices.to_numpy()
+    size = pc.binary_length(pieces).to_numpy()
+    head = np.zeros(len(order), bool)
+    head[order[np.unique(code[order], return_index=True)[1]]] = True
+    copies = np.flatnonzero(~head)
+    _, group, members = np.unique(anchor[head], return_inverse=True, return_counts=True)
+    mixed = np.zeros(len(order), bool)
+    mixed[np.flatnonzero(head)[members[group] > 1]] = True
+    chosen = order[mixed[order]]
+    found = [(doc[copies], first[copies], first[copies] + size[copies] - LENGTH)]
+    if len(chosen):
+        again = repeated_places(pieces.take(pa.array(chosen)).to_pylist())
         edges = np.diff(np.concatenate([[0], again.astype(np.int8), [0]]))
         a, b = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
-        ends = np.cumsum(sizes)
-        # A string ends inside its piece, so no run of places goes on into the next piece.
+        # A string ends inside its segment, so no run of places goes on into the next one.
+        ends = np.cumsum(size[chosen])
         owner = np.searchsorted(ends, a, side="right")
-        shift = np.array([r["first"] for r in rows], np.int64)[owner] - (ends - sizes)[owner]
-        return pa.RecordBatch.from_arrays([pa.array(np.array([r["doc"] for r in rows], np.int64)[owner]),
-                                           pa.array((a + shift).astype(np.int32)), pa.array((b + shift).astype(np.int32))],
-                                          names=["doc", "first", "last"])
+        shift = (first[chosen] - (ends - size[chosen]))[owner]
+        found.append((doc[chosen][owner], a + shift, b + shift))
+    docs, firsts, lasts = (np.concatenate(x) for x in zip(*found))
+    return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(firsts.astype(np.int32)), pa.array(lasts.astype(np.int32))],
+                                      names=["doc", "first", "last"])
+
 
-    waiting, size, anchor = [], 0, None
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated places from segments sorted by anchor, several groups at a time."""
+    waiting = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if size >= INDEXED_BYTES and row["anchor"] != anchor:
-                yield index(waiting)
-                waiting, size = [], 0
-            anchor = row["anchor"]
-            waiting.append(row)
-            size += len(row["piece"])
-    if waiting:
-        yield index(waiting)
+        rows = pa.Table.from_batches([batch])
+        waiting = rows if waiting is None else pa.concat_tables([waiting, rows])
+        if waiting.nbytes >= INDEXED_BYTES:
+            anchor = waiting.column("anchor").to_numpy()
+            whole = int(np.searchsorted(anchor, anchor[-1]))
+            if whole:
+                yield _index(waiting.slice(0, whole))
+                waiting = waiting.slice(whole)
+    if waiting is not None and len(waiting):
+        yield _index(waiting)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,12 +240,11 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     sized = work.keep(texts.select("doc", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "sized")
     firsts = sized.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n > 1")
     copies = work.keep(sized.join(firsts, "digest").where("doc > head").select("doc", "n_bytes"), "copies")
-    single = texts.join(copies.hint("merge"), "doc", "left_anti")
 
-    found = work.keep(single.mapInArrow(_find_segments, "anchor long, doc long, first int, last int"), "anchors")
+    found = work.keep(texts.mapInArrow(_find_segments, "anchor long, doc long, first int, last int"), "anchors")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    by_doc = found.join(shared, "anchor").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("segments"))
-    suspect = work.keep(single.join(by_doc.hint("merge"), "doc"), "suspect")
+    by_doc = found.join(shared, "anchor").join(copies.hint("merge"), "doc", "left_anti").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("segments"))
+    suspect = work.keep(texts.join(by_doc.hint("merge"), "doc"), "suspect")
     work.drop("anchors")
 
     cut = work.keep(suspect.mapInArrow(_cut_segments, "anchor long, doc long, first int, piece binary, last int"), "pieces")
