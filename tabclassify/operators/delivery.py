@@ -23,12 +23,9 @@ from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES
 
-# One CSV field: quoted (with doubled quotes inside) or bare (no comma, no quote).
-_FIELD = r'(?:"(?:[^"]|"")*+"|[^,"]*+)'
-_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
-# A comma outside quotes: an even number of quotes follows it to the end of a
-# well-formed line.
-_OUTER_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted (with doubled quotes inside) or bare. With a comma put
+# in front, a well-formed line is nothing but such pairs, found in one pass.
+_FIELD = r',("(?:[^"]|"")*+"|[^,"]*+)'
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 # Field values that mean "no value" in a measure column.
@@ -42,10 +39,16 @@ def clean_line(line: str | Column = "line") -> Column:
     return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
 
 
+def raw_fields(line: Column) -> Column:
+    """Fields of a line as written, null if its quotes do not close or stand inside a field."""
+    with_comma = F.concat(F.lit(","), line)
+    fields = F.regexp_extract_all(with_comma, F.lit(_FIELD), F.lit(1))
+    return F.when(F.concat(F.lit(","), F.array_join(fields, ",")) == with_comma, fields)
+
+
 def split_fields(line: Column) -> Column:
-    """Fields of a well-formed line, outer quotes removed and doubled quotes undone."""
-    raw = F.split(line, _OUTER_COMMA, -1)
-    return F.transform(raw, lambda f: F.when(
+    """Fields of a well-formed line, outer quotes removed and doubled quotes undone; else null."""
+    return F.transform(raw_fields(line), lambda f: F.when(
         f.startswith('"'), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f))
 
@@ -63,12 +66,11 @@ def header_positions(lines: DataFrame, columns: Sequence[str] = TARGET_COLUMNS)
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:
-    """Per file: line count and two order-aware sums of line hashes, for finding copies."""
-    mask = F.lit(0x7FFFFFFF)
+    """Per file: line count and two 64-bit digests of its numbered lines, for finding copies."""
     return lines.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
-        F.sum(F.xxhash64("line_no", "line").bitwiseAND(mask)).alias("h1"),
-        F.sum(F.hash("line", "line_no").bitwiseAND(mask)).alias("h2"))
+        F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
+        F.bit_xor(F.xxhash64(F.lit("second"), "line", "line_no")).alias("h2"))
 
 
 def file_meta(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -118,11 +120,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame, measures: Sequence[str] =
     data = (lines.where(F.col("line_no") > 1)
             .withColumn("text", clean_line("line"))
             .where(F.col("text") != "")
-            .join(headers, "file_id"))
-    fields = split_fields(F.col("text"))
+            .join(headers, "file_id", "left"))
     value = lambda c: F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
-    parsed = (data.withColumn("well_formed", F.col("text").rlike(_WELL_FORMED))
-              .withColumn("fields", F.when(F.col("well_formed"), fields))
+    parsed = (data.withColumn("fields", split_fields(F.col("text")))
               .withColumn("id_text", F.trim(value("id")))
               .withColumn("id", F.when(F.col("id_text").rlike(_INTEGER), F.col("id_text").try_cast("bigint")))
               .withColumn("diagnosis", F.nullif(value("diagnosis"), F.lit(""))))
@@ -133,7 +133,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame, measures: Sequence[str] =
         parsed = parsed.withColumn(m, F.when(~is_null & text.rlike(_NUMBER), text.try_cast("double")))
         bad_measures.append(F.when(~is_null & ~text.rlike(_NUMBER), F.lit(m)))
     bad = F.concat_ws(",", *bad_measures)
-    reason = (F.when(~F.col("well_formed"), F.lit("unclosed quote"))
+    reason = (F.when(F.col("n_fields").isNull(), F.lit("file without a readable header"))
+              .when(F.col("fields").isNull(), F.lit("unclosed quote"))
               .when(F.size("fields") != F.col("n_fields"), F.concat(
                   F.lit("field count "), F.size("fields").cast("string"),
                   F.lit(" != "), F.col("n_fields").cast("string")))
@@ -147,4 +148,4 @@ def accepted_rows(parsed: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("accepted")).select("file_id", "line_no", "line", "reason")
+    return parsed.where(~F.col("accepted")).select("file_id", "line_no", F.col("text").alias("line"), "reason")

@@ -17,10 +17,10 @@ from tabclassify.operators import curves
 
 
 def dedup_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key. Rows sharing a key are exact copies, so any copy serves;
-    the aggregate collapses copies on the map side before the shuffle."""
+    """One row per key. Rows sharing a key are exact copies, so with few columns wanted it is
+    enough to keep distinct rows, which collapse before the shuffle and need no sort."""
     if columns is not None:
-        df = df.select(key, *[c for c in columns if c != key])
+        return df.select(key, *[c for c in columns if c != key]).distinct()
     return df.dropDuplicates([key])
 
 
@@ -66,18 +66,16 @@ def score_auc(df: DataFrame, keys: Sequence[str], score: str = "score") -> DataF
 
 
 def reduced_points(cum: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """ROC points without those lying on the straight line between their neighbours.
+    """ROC points without those after which the curve repeats the step that led to them.
 
-    A point's step from the previous point is exactly the (pos, neg) counted at its
-    score, so point ``r`` is collinear when pos_r * neg_{r+1} == neg_r * pos_{r+1}. The
-    next point's counts come from an equi-join on (group, rank + 1), which shuffles on
-    a unique key and never gathers a group in one task.
+    A point's step from the point before is exactly the (pos, neg) counted at its score. It is
+    dropped when the next point's step is the same; the first and last points always stay. The
+    next point's counts come from an equi-join on (group, rank + 1), which shuffles on a unique
+    key and never gathers a group in one task.
     """
     keys = list(keys)
     nxt = cum.select(*keys, (F.col("rank") - 1).alias("rank"),
                      F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
-    with_next = cum.join(nxt, [*keys, "rank"], "left")
-    collinear = (F.col("next_pos").isNotNull()
-                 & (F.col("pos") * F.col("next_neg") == F.col("neg") * F.col("next_pos")))
-    kept = with_next.where(~collinear).drop("next_pos", "next_neg")
+    same = F.coalesce((F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg")), F.lit(False))
+    kept = cum.join(nxt, [*keys, "rank"], "left").where((F.col("rank") == 1) | ~same).drop("next_pos", "next_neg")
     return curves.roc_curve(cum, keys, kept=kept)

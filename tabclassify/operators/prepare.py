@@ -29,9 +29,10 @@ def resolve_column(df: DataFrame, name: str) -> str:
 
 
 def dedup_samples(samples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per sample id (rows sharing an id are exact copies)."""
+    """One row per sample id. Rows sharing an id are exact copies, so with few columns wanted
+    it is enough to keep distinct rows, which needs no sort."""
     if columns is not None:
-        samples = samples.select("id", *[c for c in columns if c != "id"])
+        return samples.select("id", *[c for c in columns if c != "id"]).distinct()
     return samples.dropDuplicates(["id"])
 
 
@@ -82,13 +83,10 @@ def with_split(df: DataFrame, train_percent: int = 80, num_folds: int = 5) -> Da
 
 
 def random_split(df: DataFrame, test_weight: float = 0.2, seed: int = 42) -> DataFrame:
-    """Tags each row 'test' with probability ``test_weight``, independently and seeded.
-
-    Membership may change with partitioning, like ``randomSplit``; use the hash
-    split where membership must be repeatable.
-    """
-    return df.withColumn("split", F.when(F.rand(seed) < 1.0 - test_weight, F.lit("train"))
-                         .otherwise(F.lit("test")))
+    """Tags each row 'test' with probability ``test_weight``, by a seeded hash of its id, so
+    that reading the table again never moves a sample to the other side."""
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    return df.withColumn("split", F.when(draw < 1.0 - test_weight, F.lit("train")).otherwise(F.lit("test")))
 
 
 def assemble(df: DataFrame, measures: Sequence[str] = MEASURES, output: str = "features") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES
 from tabclassify.operators import curves, evaluation as ev, models, prepare, tuning
-from tabclassify.sources.sinks import output_path, write_table
+from tabclassify.sources.sinks import latest_run, new_run, output_path, source_key, write_result
 from tabclassify.sources.tables import SAMPLES, SITES, read_table
 
 REPORT_METRICS = ["precision", "recall", "accuracy", "f1"]
@@ -60,22 +60,22 @@ def _write_rejects(spark: SparkSession, root: str, name: str) -> None:
     """Rows that are not valid samples, with the reason, one per id."""
     rows = prepare.with_class(prepare.dedup_samples(read_table(spark, root, SAMPLES), ["diagnosis", *MEASURES]))
     rejects = rows.select("id", prepare.reject_reason().alias("reason")).where(F.col("reason").isNotNull())
-    write_table(rejects, output_path(spark, "diagnosis", name, "rejected"))
+    write_result(rejects, output_path(spark, "diagnosis", name, "rejected"))
 
 
 def _write_scored(spark: SparkSession, scored: DataFrame, name: str) -> str:
-    """Replaces this model's scored rows, leaving other models' rows alone."""
-    return write_table(scored, output_path(spark, "diagnosis", "scored", f"model={name}"))
+    return write_result(scored, output_path(spark, "diagnosis", "scored", name))
 
 
-def _save_model(spark: SparkSession, model, name: str) -> str:
-    path = output_path(spark, "diagnosis", "models", name)
-    model.write().overwrite().save(path)
-    return path
+def model_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the models fitted on one folder of tables lie."""
+    return output_path(spark, "diagnosis", "models", name, source_key(root))
 
 
-def svm_model_path(spark: SparkSession) -> str:
-    return output_path(spark, "diagnosis", "models", SVM)
+def _save_model(spark: SparkSession, root: str, model, name: str) -> str:
+    path = new_run(model_path(spark, root, name))
+    model.save(path)
+    return path
 
 
 # Linear SVM ---------------------------------------------------------------
@@ -87,7 +87,7 @@ def fit_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """
     with prepared(spark, root) as table:
         model = models.fit_linear_svm(_train(table))
-    _save_model(spark, model, SVM)
+    _save_model(spark, root, model, SVM)
     return models.svm_terms(spark, model)
 
 
@@ -95,7 +95,7 @@ def score_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """Held-out samples with the SVM's margin and 0/1 prediction."""
     with prepared(spark, root) as table:
         model = models.fit_linear_svm(_train(table))
-        path = write_table(models.svm_scores(model, _test(table)), output_path(spark, "score_linear_svm"))
+        path = write_result(models.svm_scores(model, _test(table)), output_path(spark, "score_linear_svm"))
     return spark.read.parquet(path)
 
 
@@ -107,17 +107,17 @@ def svm_diagnosis_report(spark: SparkSession, root: str) -> DataFrame:
     """
     _write_rejects(spark, root, SVM)
     with prepared(spark, root) as table:
-        write_table(prepare.label_index(table.select("class")), output_path(spark, "diagnosis", "label_index"))
+        write_result(prepare.label_index(table.select("class")), output_path(spark, "diagnosis", "label_index"))
         train = _train(table)
         model = models.fit_linear_svm(train)
         n_train = train.count()
         scored_path = _write_scored(spark, models.svm_scores(model, _test(table)), SVM)
-    _save_model(spark, model, SVM)
+    _save_model(spark, root, model, SVM)
     scored = spark.read.parquet(scored_path)
     report = _held_out_report(scored).select(
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
         "tp", "fp", "fn", "tn", "auc_hard", *REPORT_METRICS)
-    path = write_table(report, output_path(spark, "diagnosis", SVM, "report"))
+    path = write_result(report, output_path(spark, "diagnosis", SVM, "report"))
     return spark.read.parquet(path)
 
 
@@ -131,7 +131,7 @@ def svm_misclassified_samples(spark: SparkSession, root: str) -> DataFrame:
             "id", "site_id", "label", "margin",
             F.when(F.col("label") == 1.0, "FN").otherwise("FP").alias("outcome"),
             "radius_mean", "concavity_mean")
-        path = write_table(wrong, output_path(spark, "svm_misclassified_samples"))
+        path = write_result(wrong, output_path(spark, "svm_misclassified_samples"))
     return spark.read.parquet(path)
 
 
@@ -145,25 +145,23 @@ def svm_site_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
         out = counts.join(sites, "site_id").select(
             "site_id", "site_code", "n_test", "tp", "fp", "fn", "tn",
             ((F.col("tp") + F.col("tn")) / (F.col("n_test") + F.lit(1e-10))).alias("accuracy"))
-        path = write_table(out, output_path(spark, "svm_site_holdout_metrics"))
+        path = write_result(out, output_path(spark, "svm_site_holdout_metrics"))
     return spark.read.parquet(path)
 
 
 def load_svm(spark: SparkSession, root: str) -> LinearSVCModel:
-    """The SVM saved by ``svm_diagnosis_report``, fitting and saving it first if absent."""
-    path = svm_model_path(spark)
-    try:
-        return LinearSVCModel.load(path)
-    except Exception:
+    """The SVM that ``svm_diagnosis_report`` saved for these tables, fitting it first if absent."""
+    path = model_path(spark, root, SVM)
+    if latest_run(spark, path) is None:
         svm_diagnosis_report(spark, root)
-        return LinearSVCModel.load(path)
+    return LinearSVCModel.load(latest_run(spark, path))
 
 
 # Random forest ------------------------------------------------------------
 
-def _fit_and_save_forest(spark: SparkSession, table: DataFrame):
+def _fit_and_save_forest(spark: SparkSession, root: str, table: DataFrame):
     model = models.fit_random_forest(_train(table))
-    return model, _save_model(spark, model, FOREST)
+    return model, _save_model(spark, root, model, FOREST)
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
@@ -172,16 +170,16 @@ def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
     The fitted model is saved; the description is read from the saved node table.
     """
     with prepared(spark, root) as table:
-        _, path = _fit_and_save_forest(spark, table)
+        _, path = _fit_and_save_forest(spark, root, table)
     return models.tree_summary(models.forest_nodes(spark, path))
 
 
 def forest_tree_structure(spark: SparkSession, root: str) -> DataFrame:
     """Every split and leaf of the fitted forest as a table of nodes, for review."""
     with prepared(spark, root) as table:
-        _, path = _fit_and_save_forest(spark, table)
+        _, path = _fit_and_save_forest(spark, root, table)
     nodes = models.forest_nodes(spark, path)
-    out = write_table(nodes, output_path(spark, "forest_tree_structure"))
+    out = write_result(nodes, output_path(spark, "forest_tree_structure"))
     return spark.read.parquet(out)
 
 
@@ -189,7 +187,7 @@ def score_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out samples with the forest's class-1 probability and prediction."""
     with prepared(spark, root) as table:
         model = models.fit_random_forest(_train(table))
-        path = write_table(models.forest_scores(model, _test(table)), output_path(spark, "score_random_forest"))
+        path = write_result(models.forest_scores(model, _test(table)), output_path(spark, "score_random_forest"))
     return spark.read.parquet(path)
 
 
@@ -201,20 +199,20 @@ def forest_diagnosis_report(spark: SparkSession, root: str) -> DataFrame:
     """
     _write_rejects(spark, root, FOREST)
     with prepared(spark, root) as table:
-        model, _ = _fit_and_save_forest(spark, table)
+        model, _ = _fit_and_save_forest(spark, root, table)
         scored_path = _write_scored(spark, models.forest_scores(model, _test(table))
                                     .withColumnRenamed("probability", "score"), FOREST)
     scored = spark.read.parquet(scored_path).withColumn("model", F.lit(FOREST))
     counts = ev.outcome_counts(scored, ["model"])
     cum = curves.cumulative_counts(curves.score_counts(scored, ["model"]), ["model"])
     base = ["diagnosis", FOREST]
-    write_table(ev.confusion_cells(counts, ["model"]).drop("model"), output_path(spark, *base, "confusion_matrix"))
-    write_table(curves.roc_curve(cum, ["model"]).drop("model"), output_path(spark, *base, "roc_points"))
+    write_result(ev.confusion_cells(counts, ["model"]).drop("model"), output_path(spark, *base, "confusion_matrix"))
+    write_result(curves.roc_curve(cum, ["model"]).drop("model"), output_path(spark, *base, "roc_points"))
     auc = curves.trapezoid_auc(cum, ["model"]).select("model", F.col("auc").alias("auc_score"))
     report = (_held_out_report(scored, ["model"]).join(auc, "model", "left")
               .select(F.col("n_test").cast("bigint"), "tp", "fp", "fn", "tn", *REPORT_METRICS,
                       "auc_hard", "auc_score"))
-    path = write_table(report, output_path(spark, *base, "report"))
+    path = write_result(report, output_path(spark, *base, "report"))
     return spark.read.parquet(path)
 
 
@@ -228,14 +226,14 @@ def diagnosis_model_comparison(spark: SparkSession, root: str) -> DataFrame:
             F.lit(SVM).alias("model"), "label", F.col("margin").alias("score"), "prediction")
         forest = models.forest_scores(models.fit_random_forest(train), test).select(
             F.lit(FOREST).alias("model"), "label", F.col("probability").alias("score"), "prediction")
-        scored_path = write_table(svm.unionByName(forest), output_path(spark, "diagnosis_model_comparison", "scored"))
+        scored_path = write_result(svm.unionByName(forest), output_path(spark, "diagnosis_model_comparison", "scored"))
     scored = spark.read.parquet(scored_path)
     cum = curves.cumulative_counts(curves.score_counts(scored, ["model"]), ["model"])
     auc = curves.trapezoid_auc(cum, ["model"]).select("model", F.col("auc").alias("auc_score"))
     report = (_held_out_report(scored, ["model"]).join(auc, "model", "left")
               .select("model", F.col("n_test").cast("bigint"), "tp", "fp", "fn", "tn", *REPORT_METRICS,
                       "auc_hard", "auc_score"))
-    path = write_table(report, output_path(spark, "diagnosis_model_comparison", "report"))
+    path = write_result(report, output_path(spark, "diagnosis_model_comparison", "report"))
     return spark.read.parquet(path)
 
 
@@ -243,7 +241,7 @@ def diagnosis_model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def _cv_folds(spark: SparkSession, table: DataFrame) -> DataFrame:
     folds = tuning.cross_validate(_train(table))
-    path = write_table(folds, output_path(spark, "diagnosis", "cross_validation", "folds"))
+    path = write_result(folds, output_path(spark, "diagnosis", "cross_validation", "folds"))
     return spark.read.parquet(path)
 
 
@@ -279,39 +277,41 @@ def tuned_svm_diagnosis_report(spark: SparkSession, root: str) -> DataFrame:
     """
     with prepared(spark, root) as table:
         n_train = _train(table).count()
-        summary_path = write_table(tuning.summarize(_cv_folds(spark, table)),
+        summary_path = write_result(tuning.summarize(_cv_folds(spark, table)),
                                    output_path(spark, "diagnosis", "cross_validation", "candidates"))
         summary = spark.read.parquet(summary_path)
         scored = _score_winner(spark, table, summary)
     base = ["diagnosis", "tuned_linear_svm"]
-    write_table(models.first_by_key(scored, "id"), output_path(spark, *base, "preview"))
+    write_result(models.first_by_key(scored, "id"), output_path(spark, *base, "preview"))
     report = _held_out_report(scored).select(
         F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
         "tp", "fp", "fn", "tn", "auc_hard", *REPORT_METRICS)
-    write_table(report, output_path(spark, *base, "report"))
+    write_result(report, output_path(spark, *base, "report"))
     return summary.select("candidate", "reg_param", "threshold", "mean_auc", "is_best")
 
 
 
 # The seeded random split --------------------------------------------------
 
-def project_random_split_replay(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """Both models trained on a seeded random 80/20 split (``randomSplit``), held-out
-    metrics per model, to set beside the repeatable hash split.
+# Precision, recall, accuracy and F1 that this experiment was first reported with, on other samples.
+PUBLISHED = {SVM: (0.999, 0.914, 0.965, 0.955), FOREST: (0.941, 0.914, 0.942, 0.928)}
 
-    Membership of a random split depends on how the rows are partitioned, so it
-    is repeatable only for the same input layout; the hash split is not.
-    """
+
+def project_random_split_replay(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Both models trained on a seeded random 80/20 split, held-out metrics per model beside
+    the published ones. The draw depends on a sample's id alone, so both see the same split."""
     with prepared(spark, root) as table:
-        train, test = table.select("id", "label", "features").randomSplit([0.8, 0.2], seed=seed)
+        drawn = prepare.random_split(table.select("id", "label", "features"), seed=seed)
+        train, test = _train(drawn), _test(drawn)
         n_train = train.count()
         svm = models.svm_scores(models.fit_linear_svm(train), test).select(
             F.lit(SVM).alias("model"), "label", "prediction")
         forest = models.forest_scores(models.fit_random_forest(train, seed=seed), test).select(
             F.lit(FOREST).alias("model"), "label", "prediction")
+        known = F.create_map(*[x for name, values in PUBLISHED.items() for x in (F.lit(name), F.array(*map(F.lit, values)))])
         report = _held_out_report(svm.unionByName(forest), ["model"]).select(
-            "model", F.lit(f"random_seed_{seed}").alias("split_method"),
-            F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
-            "tp", "fp", "fn", "tn", *REPORT_METRICS, "auc_hard")
-        path = write_table(report, output_path(spark, "project_random_split_replay"))
+            "model", F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
+            "tp", "fp", "fn", "tn", "auc_hard", *REPORT_METRICS,
+            *[known[F.col("model")][i].alias(f"published_{m}") for i, m in enumerate(REPORT_METRICS)])
+        path = write_result(report, output_path(spark, "project_random_split_replay"))
     return spark.read.parquet(path)

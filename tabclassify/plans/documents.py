@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabclassify.functions.metrics import auc_hard_col
 from tabclassify.operators import curves, evaluation as ev, models, prepare
-from tabclassify.sources.sinks import output_path, write_table
+from tabclassify.sources.sinks import output_path, write_result
 from tabclassify.sources.tables import DOC_LABELS, DOCUMENTS, read_table
 
 DOC_FEATURES = ("log_chars", "log_words", "alpha_ratio", "digit_ratio")
@@ -59,7 +59,7 @@ def doc_quality_svm_report(spark: SparkSession, root: str) -> DataFrame:
         report = ev.metrics_table(counts.withColumn("n", F.col("n_test"))).select(
             F.lit(n_train).cast("bigint").alias("n_train"), F.col("n_test").cast("bigint"),
             "tp", "fp", "fn", "tn", *METRICS, "auc_hard")
-        path = write_table(report, output_path(spark, "doc_quality_svm_report"))
+        path = write_result(report, output_path(spark, "doc_quality_svm_report"))
     finally:
         table.unpersist()
     return spark.read.parquet(path)

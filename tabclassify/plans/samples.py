@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES, clean_class, is_finite
 from tabclassify.operators import prepare
-from tabclassify.sources.sinks import output_path, write_table
+from tabclassify.sources.sinks import output_path, write_result
 from tabclassify.sources.tables import SAMPLES, SITES, read_table
 
 DEFAULT_EXCLUDED = ("site_id", "collected_at", "received_at")
@@ -36,7 +36,7 @@ def sample_dedup(spark: SparkSession, root: str) -> DataFrame:
     Writes the deduplicated table and returns it read back.
     """
     samples = _samples(spark, root)
-    path = write_table(prepare.dedup_samples(samples), output_path(spark, "sample_dedup"))
+    path = write_result(prepare.dedup_samples(samples), output_path(spark, "sample_dedup"))
     return spark.read.parquet(path).select(*samples.columns)
 
 

@@ -19,8 +19,8 @@ from tabclassify.functions.columns import utc_month, vector_score
 from tabclassify.functions.metrics import auc_hard_col, precision_col, recall_col
 from tabclassify.operators import curves
 from tabclassify.operators import evaluation as ev
-from tabclassify.sources.sinks import output_path, write_table
-from tabclassify.sources.tables import SAMPLES, SCORES, SITES, read_table
+from tabclassify.sources.sinks import output_path, write_result
+from tabclassify.sources.tables import CONFIRMATIONS, SAMPLES, SCORES, SITES, read_table
 
 MODEL = ["model"]
 METRICS = ["precision", "recall", "accuracy", "f1"]
@@ -42,8 +42,8 @@ def _counted(spark: SparkSession, root: str, columns: list[str], where=None) ->
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     """Counted rows with their class-1 score (probability[1], else raw_prediction[1])."""
-    rows = _counted(spark, root, ["model", "probability", "raw_prediction"])
-    return rows.select("model", "label", vector_score().alias("score"))
+    log = ev.counted(read_table(spark, root, SCORES)).withColumn("score", vector_score())
+    return ev.dedup_by_key(log, "score_id", ["model", "label", "score"]).select("model", "label", "score")
 
 
 def _model_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +60,7 @@ def score_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     Writes the result as a table and returns it read back.
     """
     log = read_table(spark, root, SCORES)
-    path = write_table(log.dropDuplicates(["score_id"]), output_path(spark, "score_log_dedup"))
+    path = write_result(log.dropDuplicates(["score_id"]), output_path(spark, "score_log_dedup"))
     return spark.read.parquet(path).select(*log.columns)
 
 
@@ -85,7 +85,7 @@ def metrics_report(spark: SparkSession, root: str) -> DataFrame:
     Writes the report table and returns it read back.
     """
     report = ev.metrics_table(_model_counts(spark, root)).select("model", "auc_hard", *METRICS)
-    path = write_table(report, output_path(spark, "metrics_report"))
+    path = write_result(report, output_path(spark, "metrics_report"))
     return spark.read.parquet(path)
 
 
@@ -173,6 +173,30 @@ def monthly_metrics_report(spark: SparkSession, root: str) -> DataFrame:
     return ev.metrics_table(counts).select("model", "month", "n", "tp", "fp", "fn", "tn", *METRICS)
 
 
+def score_log_late_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and month of scoring, how many days confirmed labels take to arrive.
+
+    An entry's label arrives with its latest confirmation, as corrections change the metrics
+    too. The delays are whole days, rounded up, so each group first becomes a small histogram
+    from which the exact percentiles are read.
+    """
+    log = read_table(spark, root, SCORES).where(F.col("prediction").isNotNull())
+    entries = ev.dedup_by_key(log, "score_id", ["model", "scored_at"])
+    arrived = read_table(spark, root, CONFIRMATIONS).groupBy("score_id").agg(F.max("confirmed_at").alias("confirmed_at"))
+    waited = F.unix_micros("confirmed_at") - F.unix_micros("scored_at")
+    days = F.when(waited.isNotNull(), F.greatest(F.ceil(waited / F.lit(86_400_000_000)), F.lit(0)).cast("int"))
+    delays = (entries.join(arrived, "score_id", "left")
+              .groupBy("model", utc_month("scored_at").alias("month"), days.alias("days")).agg(F.count("*").alias("n")))
+    up_to = Window.partitionBy("model", "month").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    confirmed = F.when(F.col("days").isNotNull(), F.col("n")).otherwise(0)
+    ranked = delays.withColumn("so_far", F.sum(confirmed).over(up_to)).withColumn(
+        "confirmed", F.sum(confirmed).over(Window.partitionBy("model", "month")))
+    reached = lambda percent: F.min(F.when(100 * F.col("so_far") >= percent * F.col("confirmed"), F.col("days")))
+    return ranked.groupBy("model", "month").agg(
+        F.sum("n").alias("n"), F.max("confirmed").alias("n_confirmed"), reached(50).alias("median_days"),
+        reached(95).alias("p95_days"), F.max("days").alias("max_days"))
+
+
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Per model and distinct score t: the confusion counts, precision and recall of
     predicting malignant when score >= t."""
@@ -189,12 +213,12 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 def roc_points(spark: SparkSession, root: str) -> DataFrame:
     """Every point of each model's ROC curve, origin first. Writes the points table."""
     points = curves.roc_curve(_model_cumulative(spark, root), MODEL)
-    path = write_table(points, output_path(spark, "roc_points"))
+    path = write_result(points, output_path(spark, "roc_points"))
     return spark.read.parquet(path)
 
 
 def roc_points_reduced(spark: SparkSession, root: str) -> DataFrame:
-    """Each model's ROC curve without interior points on a straight segment."""
+    """Each model's ROC curve without interior points whose step the next point repeats."""
     return ev.reduced_points(_model_cumulative(spark, root), MODEL)
 
 
@@ -251,7 +275,7 @@ def score_log_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("n_scored"), F.lit(0)).cast("bigint").alias("n_scored"),
                       "auc_score"))
     base = "score_log_evaluation"
-    write_table(ev.confusion_cells(counts, MODEL), output_path(spark, base, "confusion_matrix"))
-    write_table(curves.roc_curve(cum, MODEL), output_path(spark, base, "roc_points"))
-    path = write_table(report, output_path(spark, base, "report"))
+    write_result(ev.confusion_cells(counts, MODEL), output_path(spark, base, "confusion_matrix"))
+    write_result(curves.roc_curve(cum, MODEL), output_path(spark, base, "roc_points"))
+    path = write_result(report, output_path(spark, base, "report"))
     return spark.read.parquet(path)

@@ -6,11 +6,17 @@ It is taken from the session: ``tabclassify.output.dir`` when set, else a
 a local session with neither set gets a fresh private folder; a cluster
 session without a shared folder is an error, because a machine-local
 folder would lose data when an executor goes away.
+
+Results of a job go to a new folder for each run, so that a frame that an
+earlier run returned stays readable. ``latest_run`` finds the newest.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +59,41 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def source_key(root: str) -> str:
+    """A short name for a folder of tables, the same in every session."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
+def new_run(path: str) -> str:
+    return f"{path}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_result(df: DataFrame, path: str) -> str:
+    """Writes ``df`` as a new run under ``path`` and returns where."""
+    return write_table(df, new_run(path), mode="errorifexists")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """The newest finished run of a table or model under ``path``, None if there is none."""
+    found, fs = _hadoop_path(spark, path)
+    if not fs.exists(found):
+        return None
+    runs = sorted((s.getPath().getName() for s in fs.listStatus(found) if s.getPath().getName().startswith("run-")), reverse=True)
+    done = (f"{path}/{run}" for run in runs
+            if path_exists(spark, f"{path}/{run}/_SUCCESS") or path_exists(spark, f"{path}/{run}/data/_SUCCESS"))
+    return next(done, None)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cuts lineage with a reliable checkpoint in the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)

@@ -16,6 +16,7 @@ from tabclassify.functions.columns import MEASURES
 SAMPLES = "tumor_samples"
 SCORES = "screening_scores"
 SITES = "sites"
+CONFIRMATIONS = "label_confirmations"
 EXPORT_FILES = "export_files"
 EXPORT_LINES = "export_lines"
 DOCUMENTS = "documents"

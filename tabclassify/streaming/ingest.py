@@ -2,15 +2,17 @@
 
 Each landed file holds one delivery: its ``file_id``, ``site_id``,
 ``file_name``, ``received_at`` and its text lines (``line_no``, ``line``).
-Every micro-batch parses its deliveries with the same rules as the batch
-ingest, after dropping re-sent copies: a batch's files are matched against a
-registry of every file seen before (name and line fingerprint), and a match
-is confirmed line by line against the archived lines of the original.
-
-A delivery whose ``file_id`` is already loaded adds nothing, so landing the
-same files again is harmless. Every write of batch ``e`` goes to an ``epoch=e`` partition with overwrite,
-and reads of earlier state take only epochs before ``e``; a batch replayed
-after a failure or restart therefore rewrites exactly what it wrote before.
+Every micro-batch parses its lines with the same rules as the batch ingest,
+after dropping re-sent copies: a registry keeps each loaded file's name and a
+digest of its lines, and a file that matches one adds no rows. A file that is
+already loaded always counts as the original; of files that land together,
+the one received first does.
+
+Lines already loaded add nothing, so landing the same files again is harmless,
+and a delivery may land in parts, as long as its header comes first. Every
+write of batch ``e`` goes to an ``epoch=e`` partition with overwrite, and
+reads of earlier state take only epochs before ``e``; a batch replayed after a
+failure or restart therefore rewrites exactly what it wrote before.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabclassify.operators import delivery
-from tabclassify.sources.sinks import write_table
+from tabclassify.sources.sinks import path_exists, write_table
 from tabclassify.streaming.jobs import read_stream
 
 DELIVERY_SCHEMA = T.StructType([
@@ -35,33 +37,41 @@ DELIVERY_SCHEMA = T.StructType([
 
 
 def _earlier(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).where(F.col("epoch") < epoch).drop("epoch")
-    except Exception:
+    """What batches before ``epoch`` wrote; nothing if none has written yet."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, epoch int").parquet(path).where(F.col("epoch") < epoch).drop("epoch")
+
+
+def _resent(meta: DataFrame, known: DataFrame) -> DataFrame:
+    """Files of this batch whose name and lines equal those of a loaded file, or of one that
+    landed with them and was received earlier."""
+    same = ["file_name", "n_lines", "h1", "h2"]
+    loaded = meta.join(known.select(*same).distinct(), same, "left_semi").select("file_id")
+    firsts = meta.groupBy(*same).agg(F.min_by("file_id", F.struct("received_at", "file_id")).alias("original"))
+    return loaded.unionAll(meta.join(firsts, same).where("file_id <> original").select("file_id")).distinct()
 
 
 def _ingest_batch(location: str):
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        known = _earlier(spark, f"{location}/files", epoch,
-                         "file_id long, file_name string, received_at timestamp, n_lines long, h1 long, h2 long")
-        archive = _earlier(spark, f"{location}/lines", epoch, "file_id long, line_no int, line string")
-        # A delivery landed again under another file name is already loaded.
-        fresh = batch.join(known.select("file_id"), "file_id", "left_anti")
+        known = _earlier(spark, f"{location}/files", epoch, "file_id long, file_name string, n_lines long, h1 long, h2 long")
+        # Only headers keep their text; of other lines the place is enough.
+        loaded = _earlier(spark, f"{location}/lines", epoch, "file_id long, line_no int, line string")
+        fresh = batch.dropDuplicates(["file_id", "line_no"]).join(loaded.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").persist()
         files = fresh.select("file_id", "file_name", "received_at").dropDuplicates(["file_id"])
-        lines = fresh.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
-        meta = delivery.file_meta(files, lines)
-        candidates = delivery.copy_candidates(known.unionByName(meta), among=files)
-        resent = delivery.confirm_copies(candidates, archive.unionByName(lines))
-        kept = lines.join(resent, "file_id", "left_anti")
-        parsed = delivery.parse_lines(kept, delivery.header_positions(kept)).persist()
+        lines = fresh.select("file_id", "line_no", "line")
+        meta = delivery.file_meta(files, lines).persist()
+        kept = lines.join(_resent(meta, known), "file_id", "left_anti")
+        headers = loaded.where("line_no = 1").unionByName(kept.where("line_no = 1"))
+        parsed = delivery.parse_lines(kept, delivery.header_positions(headers)).persist()
         part = f"epoch={epoch}"
         write_table(delivery.accepted_rows(parsed), f"{location}/samples/{part}")
         write_table(delivery.rejected_lines(parsed), f"{location}/quarantine/{part}")
-        write_table(lines, f"{location}/lines/{part}")
-        write_table(meta, f"{location}/files/{part}")
-        parsed.unpersist()
+        write_table(lines.withColumn("line", F.when(F.col("line_no") == 1, F.col("line"))), f"{location}/lines/{part}")
+        write_table(meta.drop("received_at"), f"{location}/files/{part}")
+        for table in (parsed, meta, fresh):
+            table.unpersist()
     return run
 
 
@@ -78,3 +88,8 @@ def start_delivery_ingest(spark: SparkSession, landing: str, location: str,
 def ingested_samples(spark: SparkSession, location: str) -> DataFrame:
     """All accepted rows written so far, keyed by (file_id, line_no)."""
     return spark.read.parquet(f"{location}/samples").drop("epoch")
+
+
+def quarantined_lines(spark: SparkSession, location: str) -> DataFrame:
+    """All rejected lines written so far, with the reason."""
+    return spark.read.parquet(f"{location}/quarantine").drop("epoch")

@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("sites", "tumor_samples", "screening_scores", "export_files", "export_lines",
+          "label_confirmations",
           "documents", "labels")
 
 

@@ -48,8 +48,8 @@ def test_tiny_auc(spark):
 def test_reduced_points_drop_collinear(spark):
     kept = ev.reduced_points(cum_of(tiny(spark)), ["g"]).orderBy("rank").collect()
     thresholds = [r.threshold for r in kept]
-    # 0.9 and 0.8 lie on the segment from the origin to 0.7; 0.2 and 0.1 on the last one.
-    assert thresholds == [None, 0.7, 0.6, 0.5, 0.4, 0.3, 0.05]
+    # 0.9, 0.8 and 0.7 make the same step, as do 0.2, 0.1 and 0.05; the first point always stays.
+    assert thresholds == [None, 0.9, 0.7, 0.6, 0.5, 0.4, 0.3, 0.05]
 
 
 def test_published_counts_give_published_metrics(spark):
