@@ -12,6 +12,8 @@ meet under a short posting are all compared. Under a long one each is first
 compared only with two others, the first of all and the first of its share,
 which joins large groups of copies without forming their pairs; afterwards
 only classes that are still in different groups are compared with each other.
+Most of these are set aside unseen: runs that no other class has cannot be
+common, and a class with too many of them has no link.
 Pairs whose signatures agree in too few places are dropped, and every link is
 confirmed on the full sets.
 
@@ -120,6 +122,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * F.col("common") >= SIMILAR_PERCENT * union).select("a", "b"))
 
 
+def _linkable(sets: DataFrame) -> DataFrame:
+    """(doc, n, shared) of the sets that can have a link among ``sets``: their size, and how many
+    of their runs occur in another set. No two sets have more in common than either shares."""
+    single = (sets.select("doc", F.explode("runs").alias("run")).groupBy("run")
+              .agg(F.min("doc").alias("doc"), F.count("*").alias("holders")).where("holders = 1"))
+    own = single.groupBy("doc").agg(F.count("*").alias("own"))
+    return (sets.select("doc", F.size("runs").alias("n")).join(own, "doc", "left")
+            .select("doc", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
+            .where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n")))
+
+
+def _meeting(posted: DataFrame) -> DataFrame:
+    """(a, b): classes of different groups that meet under a posting and share enough runs for a link."""
+    side = lambda name: posted.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("doc", "group", "n", "shared")])
+    common = F.least("shared_a", "shared_b")
+    return (side("a").join(side("b"), "key")
+            .where((F.col("group_a") < F.col("group_b")) & (100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)))
+            .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct())
+
+
 def _groups_of(rows: DataFrame, groups: DataFrame, doc: str, group: str) -> DataFrame:
     """``rows`` with the group of ``doc``, itself where it has no links."""
     named = groups.select(F.col("node").alias(doc), F.col("component").alias(group))
@@ -156,14 +178,13 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     long = _groups_of(posted.join(lengths.where(F.col("length") > SHORT_POSTING).select("key"), "key"), groups, "doc", "group")
     mixed = long.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     long = work.keep(long.join(mixed, "key").select("key", "doc", "group"), "long")
-    side = lambda doc, group: long.select("key", F.col("doc").alias(doc), F.col("group").alias(group))
-    met = side("a", "group_a").join(side("b", "group_b"), "key").where("group_a < group_b") \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    last = work.keep(_agreeing(met.join(pairs, ["a", "b"], "left_anti"), classes).select("a", "b"), "pairs-3")
-    if not last.isEmpty():
-        members = last.select(F.col("a").alias("doc")).unionAll(last.select(F.col("b").alias("doc"))).distinct()
-        sets = texts.join(members.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", word_runs(whole_text("text")).alias("runs"))
-        found = work.keep(_confirmed(last, work.keep(sets, "sets-3")), "links-3")
+    work.drop("sets")
+    sets = work.keep(texts.join(long.select("doc").distinct().hint("merge"), "doc", "left_semi").dropDuplicates(["doc"])
+                     .select("doc", word_runs(whole_text("text")).alias("runs")), "sets-3")
+    able = work.keep(long.join(_linkable(sets), "doc"), "able")
+    last = work.keep(_agreeing(_meeting(able).join(pairs, ["a", "b"], "left_anti"), classes).select("a", "b"), "pairs-3")
+    found = work.keep(_confirmed(last, sets), "links-3")
+    if not found.isEmpty():
         groups = connected_components(links.unionAll(rest).unionAll(found), work, "groups-3")
 
     copied = heads.where("copies > 1").select("digest", "head")

@@ -110,6 +110,19 @@ def test_long_postings_lose_no_link(spark, monkeypatch):
     assert got == plain.similar_groups(rows)
 
 
+def test_drifting_copies_stay_one_group(spark, monkeypatch):
+    draw = random.Random(8)
+    words = lambda: [str(draw.random()) for _ in range(400)]
+    old, new = words(), words()
+    ids = draw.sample(range(1000), 30)
+    rows = [(i, " ".join(new[:6 * k] + old[6 * k:])) for k, i in enumerate(ids)]
+    monkeypatch.setattr(near_duplicates, "SHORT_POSTING", 2)
+    monkeypatch.setattr(near_duplicates, "SHARES", 1)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc: (r.n, r.component) for r in near_duplicates.similar_groups(df, work(spark)).collect()}
+    assert got == plain.similar_groups(rows) and len({g for _, g in got.values()}) == 1
+
+
 def test_repeated_passages(spark, docs, none):
     cleaned = repeats.remove_repeats(docs, work(spark)).collect()
     got = {r.doc: (r.n_bytes, r.n_removed, r.n_spans, plain.sha(bytes(r.kept)) if r.n_removed else r.digest) for r in cleaned}
