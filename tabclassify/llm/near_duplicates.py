@@ -12,8 +12,8 @@ meet under a short posting are all compared. Under a long one each is first
 compared only with two others, the first of all and the first of its share,
 which joins large groups of copies without forming their pairs; afterwards
 only classes that are still in different groups are compared with each other.
-Most of these are set aside unseen: runs that no other class has cannot be
-common, and a class with too many of them has no link.
+For this they are posted anew, under the rarest runs of their sets, one of
+which any two linked classes share.
 Pairs whose signatures agree in too few places are dropped, and every link is
 confirmed on the full sets.
 
@@ -122,23 +122,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * F.col("common") >= SIMILAR_PERCENT * union).select("a", "b"))
 
 
-def _linkable(sets: DataFrame) -> DataFrame:
-    """(doc, n, shared) of the sets that can have a link among ``sets``: their size, and how many
-    of their runs occur in another set. No two sets have more in common than either shares."""
-    single = (sets.select("doc", F.explode("runs").alias("run")).groupBy("run")
-              .agg(F.min("doc").alias("doc"), F.count("*").alias("holders")).where("holders = 1"))
-    own = single.groupBy("doc").agg(F.count("*").alias("own"))
-    return (sets.select("doc", F.size("runs").alias("n")).join(own, "doc", "left")
-            .select("doc", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("shared"))
-            .where(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n")))
+def _rare_runs(sets: DataFrame) -> DataFrame:
+    """(run, doc, n, left) of each set's rarest runs, in one order for all sets: ``left`` counts the
+    run and those after it. Linked sets have one of these runs in common; runs that a single set
+    holds come first and are left out, and so a set with many of them has none here."""
+    posted = sets.select("doc", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    holders = posted.groupBy("run").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = (posted.join(holders, "run").groupBy("doc", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("shared")))
+    left = F.size("shared") - F.col("place")
+    return (ranked.select("doc", "n", "shared", F.posexplode("shared").alias("place", "item"))
+            .select(F.col("item.run").alias("run"), "doc", "n", left.alias("left"))
+            .where(100 * F.col("left") >= SIMILAR_PERCENT * F.col("n")))
 
 
 def _meeting(posted: DataFrame) -> DataFrame:
-    """(a, b): classes of different groups that meet under a posting and share enough runs for a link."""
-    side = lambda name: posted.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("doc", "group", "n", "shared")])
-    common = F.least("shared_a", "shared_b")
-    return (side("a").join(side("b"), "key")
-            .where((F.col("group_a") < F.col("group_b")) & (100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)))
+    """(a, b): classes of different groups that can be linked by the rare runs they share. Under
+    each run, the members of its largest group are compared with others only."""
+    sizes = posted.groupBy("run", "group").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("run").agg(F.max_by("group", F.struct("members", "group")).alias("largest"), F.count("*").alias("groups"))
+    posted = posted.join(largest.where("groups > 1").drop("groups"), "run")
+    side = lambda rows, name: rows.select("run", *[F.col(c).alias(f"{c}_{name}") for c in ("doc", "group", "n", "left", "largest")])
+    # At the first run that two sets share, no more than what is left of either can be common.
+    common = F.least("left_a", "left_b")
+    return (side(posted.where(F.col("group") != F.col("largest")), "a").join(side(posted, "b"), "run")
+            .where((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest_b")) | (F.col("doc_a") < F.col("doc_b")))
+                   & (100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)))
             .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct())
 
 
@@ -181,9 +190,8 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     work.drop("sets")
     sets = work.keep(texts.join(long.select("doc").distinct().hint("merge"), "doc", "left_semi").dropDuplicates(["doc"])
                      .select("doc", word_runs(whole_text("text")).alias("runs")), "sets-3")
-    able = work.keep(long.join(_linkable(sets), "doc"), "able")
-    last = work.keep(_agreeing(_meeting(able).join(pairs, ["a", "b"], "left_anti"), classes).select("a", "b"), "pairs-3")
-    found = work.keep(_confirmed(last, sets), "links-3")
+    rare = work.keep(_groups_of(_rare_runs(sets), groups, "doc", "group"), "rare")
+    found = work.keep(_confirmed(_meeting(rare), sets), "links-3")
     if not found.isEmpty():
         groups = connected_components(links.unionAll(rest).unionAll(found), work, "groups-3")
 
