@@ -162,7 +162,8 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     signed = work.keep(signatures(docs, id_col, text), "signed")
     # The least id of each class stands for it.
     heads = work.keep(signed.where("n > 0").groupBy("digest").agg(F.min("doc").alias("head"), F.count("*").alias("copies")), "heads")
-    classes = signed.where("n > 0").join(heads.select(F.col("head").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
+    classes = work.keep(signed.where("n > 0").join(heads.select(F.col("head").alias("doc")), "doc", "left_semi")
+                        .dropDuplicates(["doc"]).select("doc", "minima"), "classes")
     posted = _postings(classes)
     lengths = posted.groupBy("key").agg(F.count("*").alias("length"), F.min("doc").alias("first")).where("length > 1")
     lengths = work.keep(lengths, "lengths")
