@@ -155,16 +155,24 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The bytes of each listed segment. Of equal segments in one portion only the first is
     passed on to the index; the others are repeated throughout."""
     for rows in _texts(batches, "text"):
-        seen: dict[bytes, tuple[int, int]] = {}
-        out = []
-        for doc, text, found in sorted(zip(rows.column("doc").to_pylist(), rows.column("text").to_pylist(),
-                                           rows.column("segments").to_pylist()), key=lambda r: r[0]):
-            for s in sorted(found, key=lambda s: s["first"]):
-                piece = text[s["first"]:s["last"] + LENGTH]
-                copy = seen.setdefault(piece, (doc, s["first"])) != (doc, s["first"])
-                out.append((s["anchor"], doc, s["first"], None if copy else piece, s["last"] if copy else None))
+        found = rows.column("segments")
+        anchor, first, last = (column.to_numpy() for column in found.flatten().flatten())
+        row = np.repeat(np.arange(len(rows)), pc.list_value_length(found).to_numpy())
+        doc = rows.column("doc").to_numpy()[row]
+        order = np.lexsort((first, doc))
+        # Rows repeated with one id list their segments more than once.
+        order = order[np.concatenate([[True], (np.diff(doc[order]) != 0) | (np.diff(first[order]) != 0)])]
+        texts = rows.column("text").to_pylist()
+        seen: set[bytes] = set()
+        pieces: list[bytes | None] = []
+        for r, start, end in zip(row[order].tolist(), first[order].tolist(), (last[order] + LENGTH).tolist()):
+            piece = texts[r][start:end]
+            pieces.append(None if piece in seen else piece)
+            seen.add(piece)
+        pieces = pa.array(pieces, pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()))],
+            [pa.array(anchor[order]), pa.array(doc[order]), pa.array(first[order]), pieces,
+             pa.array(last[order], mask=pieces.is_valid().to_numpy(zero_copy_only=False))],
             names=["anchor", "doc", "first", "piece", "last"])
 
 
@@ -237,14 +245,15 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     where some were removed (else null), how many were removed, and in how many runs."""
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.encode(whole_text(text), "UTF-8").alias("text"))
-    sized = work.keep(texts.select("doc", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "sized")
+    sized = work.keep(texts.select("doc", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest"))
+                      .dropDuplicates(["doc"]), "sized")
     firsts = sized.where(F.col("n_bytes") >= LENGTH).groupBy("digest").agg(F.min("doc").alias("head"), F.count("*").alias("n")).where("n > 1")
     copies = work.keep(sized.join(firsts, "digest").where("doc > head").select("doc", "n_bytes"), "copies")
 
     found = work.keep(texts.mapInArrow(_find_segments, "anchor long, doc long, first int, last int"), "anchors")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     by_doc = found.join(shared, "anchor").join(copies.hint("merge"), "doc", "left_anti").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("segments"))
-    suspect = work.keep(texts.join(by_doc.hint("merge"), "doc"), "suspect")
+    suspect = work.keep(texts.join(by_doc.hint("merge"), "doc").dropDuplicates(["doc"]), "suspect")
     work.drop("anchors")
 
     cut = work.keep(suspect.mapInArrow(_cut_segments, "anchor long, doc long, first int, piece binary, last int"), "pieces")

@@ -130,6 +130,18 @@ def test_repeated_passages(spark, docs, none):
     assert repeats.remove_repeats(none, work(spark)).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = DOCS + DOCS[5:25] + DOCS[9:12] + [(None, PASSAGE), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    cleaned = repeats.remove_repeats(df, work(spark)).collect()
+    assert len(cleaned) == len(DOCS)
+    assert {r.doc: (r.n_bytes, r.n_removed) for r in cleaned} == {i: v[:2] for i, v in plain.without_repeats(DOCS).items()}
+    groups = near_duplicates.similar_groups(df, work(spark)).collect()
+    assert {r.doc: (r.n, r.component) for r in groups} == plain.similar_groups(DOCS)
+    kept = line_dedup.drop_repeated_lines(df, work(spark)).where("doc_id is not null").collect()
+    assert {r.doc_id: (r.lines.total, r.lines.dropped, plain.sha((r.text or "").encode())) for r in kept} == plain.kept_lines(DOCS)
+
+
 def test_pieces_equal_the_library(spark, docs, none):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
