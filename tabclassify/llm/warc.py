@@ -168,10 +168,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return pages.mapInArrow(_write(folder), "path string, n_records long")
 
 
-def _read(folder: str):
+def _read(folder: str, payloads: bool):
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("payload", pa.binary())])
+                        *([("payload", pa.binary())] if payloads else [])])
 
     def row(headers: dict[str, str], payload: bytes) -> dict:
         number = lambda name: int(headers[name]) if name in headers else None
@@ -195,11 +195,12 @@ def _read(folder: str):
     return run
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Every record of the listed archives; revisits have an empty payload."""
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """Every record of the listed archives; revisits have an empty payload. All records are
+    decoded and checked in full, and returned without their payloads if these are not wanted."""
     spread = archives.select("path").repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
-    return spread.mapInArrow(_read(folder), "page_id long, url string, record_type string, refers_to long, "
-                                            "payload_bytes long, payload_digest string, payload binary")
+    return spread.mapInArrow(_read(folder, payloads), "page_id long, url string, record_type string, refers_to long, "
+                             "payload_bytes long, payload_digest string" + ", payload binary" * payloads)
 
 
 def web_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -207,4 +208,4 @@ def web_archive(spark: SparkSession, root: str) -> DataFrame:
     work = Workspace(spark, "web_archive")
     folder = work.folder("archives")
     written = write_archives(with_record_types(read_table(spark, root, PAGES), work), folder)
-    return read_archives(work.keep(written, "list"), folder).drop("payload", "url")
+    return read_archives(work.keep(written, "list"), folder, payloads=False).drop("url")
