@@ -252,14 +252,18 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
 
     found = work.keep(texts.mapInArrow(_find_segments, "anchor long, doc long, first int, last int"), "anchors")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    by_doc = found.join(shared, "anchor").join(copies.hint("merge"), "doc", "left_anti").groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("segments"))
-    suspect = work.keep(texts.join(by_doc.hint("merge"), "doc").dropDuplicates(["doc"]), "suspect")
+    segments_found = F.collect_list(F.struct("anchor", "first", "last")).alias("segments")
+    by_doc = work.keep(found.join(shared, "anchor").join(copies.hint("merge"), "doc", "left_anti")
+                       .groupBy("doc").agg(segments_found), "segments")
     work.drop("anchors")
+    suspect = work.keep(texts.join(by_doc.hint("merge"), "doc").dropDuplicates(["doc"]), "suspect")
+    work.drop("segments")
 
     cut = work.keep(suspect.mapInArrow(_cut_segments, "anchor long, doc long, first int, piece binary, last int"), "pieces")
     pieces = cut.where("piece is not null").select("anchor", "doc", "first", "piece")
     marks = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_mark, "doc long, first int, last int")
     marks = work.keep(marks.unionAll(cut.where("piece is null").select("doc", "first", "last")), "marks")
+    work.drop("pieces")
     repeats = marks.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     cleaned = suspect.select("doc", "text").join(repeats.hint("merge"), "doc").mapInArrow(
         _remove, "doc long, kept binary, n_removed long, n_spans long")

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabclassify.sources.sinks import output_path
 
 
+# Lets Spark remove the shuffle files of a query as soon as it ends.
+_SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """The folder of one run of a job. Only what the run itself wrote is ever removed."""
 
@@ -28,9 +32,15 @@ class Workspace:
         return f"{self.path}/{name}"
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes ``df`` and returns it read back, which cuts its lineage."""
+        """Writes ``df`` and returns it read back, which cuts its lineage. What was shuffled
+        for it is not needed again and goes at once."""
         path = self.folder(name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(_SHUFFLE_CLEAN_UP)
+        self.spark.conf.set(_SHUFFLE_CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_SHUFFLE_CLEAN_UP, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
