@@ -149,6 +149,31 @@ def svm_site_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def unseen_site_validation(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """How the SVM does at sites that it has never seen, one row per fold of sites.
+
+    A site's fold is its id modulo ``folds``; each fold is tested with a model trained on
+    all the others, so samples from at least two folds are needed.
+    """
+    with prepared(spark, root) as table:
+        table = table.withColumn("site_fold", F.pmod("site_id", F.lit(folds)).cast("int"))
+        present = sorted(r.site_fold for r in table.where("site_fold is not null").select("site_fold").distinct().collect())
+        n_samples = table.count()
+        scored = None
+        for fold in present:
+            model = models.fit_linear_svm(table.where(~F.col("site_fold").eqNullSafe(fold)))
+            rows = models.svm_scores(model, table.where(F.col("site_fold") == fold), keep=("site_fold", "site_id", "label"))
+            scored = rows if scored is None else scored.unionByName(rows)
+        by_site = ev.outcome_counts(scored, ["site_fold", "site_id"])
+        counts = by_site.groupBy(F.col("site_fold").alias("fold")).agg(
+            F.count("*").alias("n_sites"), *[F.sum(c).alias(c) for c in ("n", "tp", "fp", "fn", "tn")])
+        out = ev.metrics_table(counts.withColumn("n_test", F.col("n"))).select(
+            "fold", "n_sites", (F.lit(n_samples) - F.col("n_test")).cast("bigint").alias("n_train"), "n_test",
+            "tp", "fp", "fn", "tn", *REPORT_METRICS)
+        path = write_result(out, output_path(spark, "unseen_site_validation"))
+    return spark.read.parquet(path)
+
+
 def load_svm(spark: SparkSession, root: str) -> LinearSVCModel:
     """The SVM that ``svm_diagnosis_report`` saved for these tables, fitting it first if absent."""
     path = model_path(spark, root, SVM)

@@ -120,6 +120,28 @@ def positive_score(spark: SparkSession, root: str) -> DataFrame:
                        F.try_element_at("probability", F.lit(2)).alias("score"))
 
 
+def paired_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of models, how often both, one or neither were right on the samples that
+    both have scored, to decide whether one can replace the other.
+
+    A model's latest counted entry for a sample counts. Samples on which the same models
+    gave the same outcomes are counted together before any pairs are formed.
+    """
+    right = F.max_by(F.col("prediction") == F.col("label"), F.struct("scored_at", "score_id")).alias("right")
+    latest = (_counted(spark, root, ["model", "sample_id", "scored_at"], where="sample_id is not null and model is not null")
+              .groupBy("sample_id", "model").agg(right))
+    outcomes = (latest.groupBy("sample_id").agg(F.array_sort(F.collect_list(F.struct("model", "right"))).alias("models"))
+                .groupBy("models").agg(F.count("*").alias("samples")))
+    later = lambda i: F.slice("models", i + 2, F.size("models"))
+    pairs = F.flatten(F.transform("models", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    total = lambda where: F.sum(F.when(where, F.col("samples")).otherwise(0)).cast("bigint")
+    a, b = F.col("pair.a.right"), F.col("pair.b.right")
+    return (outcomes.select(F.explode(pairs).alias("pair"), "samples")
+            .groupBy(F.col("pair.a.model").alias("model_a"), F.col("pair.b.model").alias("model_b"))
+            .agg(F.sum("samples").cast("bigint").alias("n_shared"), total(a & b).alias("both_right"),
+                 total(a & ~b).alias("only_a_right"), total(~a & b).alias("only_b_right"), total(~a & ~b).alias("both_wrong")))
+
+
 def score_sample_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per model: entries, entries matching a delivered sample, orphans, unlabelled,
     failed and NaN-score entries, and distinct matched samples.

@@ -75,3 +75,12 @@ def test_svm_scores_threshold_edge(spark):
     model = models.fit_linear_svm(table, max_iter=5)
     scored = models.svm_scores(model, table)
     assert all((r.margin > 0) == (r.prediction == 1.0) for r in scored.collect())
+
+
+def test_sites_are_tested_by_models_that_never_saw_them(spark, sf001):
+    rows = diagnosis.unseen_site_validation(spark, sf001).collect()
+    total = sum(r.n_test for r in rows)
+    assert total > 0 and len({r.fold for r in rows}) == len(rows) <= 5
+    for r in rows:
+        assert r.n_train + r.n_test == total and r.tp + r.fp + r.fn + r.tn == r.n_test
+        assert r.accuracy >= 0.85 and r.n_sites >= 1
