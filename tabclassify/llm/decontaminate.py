@@ -32,14 +32,16 @@ REACH = WINDOW - GRAM
 BENCHMARK = "benchmark"
 # A run's place and hash share 63 bits while the least hash of a window is sought.
 _PLACE_BITS = 31
+_FINGERPRINTS = "array<struct<short:boolean,size:int,h:bigint,pos:int,around:array<bigint>>>"
 
 
-def _fingerprint(words: Column, at: Column, size: int, key: Column) -> Column:
-    """A run of ``size`` words: its length, hash and place, and the hashes of the words that
-    a window over it can hold, null beyond the text's ends."""
-    reach = REACH if size == GRAM else 0
+def _fingerprint(words: Column, at: Column, size: int, key: Column, short: bool) -> Column:
+    """A run of ``size`` words: whether it stands for a whole short item, its length, hash and
+    place, and the hashes of its words. A winnowed run also has those of the words that a
+    window over it can hold, null beyond the text's ends."""
+    reach = 0 if short else REACH
     around = [F.get(words, at + j) for j in range(-reach, size + reach)]
-    return F.struct(F.lit(size).alias("size"), key.alias("h"), at.cast("int").alias("pos"),
+    return F.struct(F.lit(short).alias("short"), F.lit(size).alias("size"), key.alias("h"), at.cast("int").alias("pos"),
                     F.array(*around).alias("around"))
 
 
@@ -51,13 +53,13 @@ def winnowed(words: Column) -> Column:
         least = lambda p: F.transform(positions(F.size(p) - REACH), lambda i: F.least(*[p[i + j] for j in range(REACH + 1)]))
         places = F.transform(F.array_distinct(let(packed, least)),
                              lambda v: v.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int"))
-        return F.transform(places, lambda at: _fingerprint(words, at, GRAM, runs[at]))
+        return F.transform(places, lambda at: _fingerprint(words, at, GRAM, runs[at], short=False))
     return let(grams(words, GRAM), pick)
 
 
 def every_run(words: Column, size: int) -> Column:
-    """A fingerprint for each run of ``size`` words."""
-    return let(grams(words, size), lambda runs: F.transform(runs, lambda h, i: _fingerprint(words, i, size, h)))
+    """A fingerprint for each run of ``size`` words, to compare with short items."""
+    return let(grams(words, size), lambda runs: F.transform(runs, lambda h, i: _fingerprint(words, i, size, h, short=True)))
 
 
 def _hashed(text: str) -> Column:
@@ -65,47 +67,43 @@ def _hashed(text: str) -> Column:
 
 
 def item_fingerprints(items: DataFrame, id_col: str = "item_id", text: str = "text") -> DataFrame:
-    """(item, size, h, place, context) of every item with words, each distinct context once."""
+    """(item, short, size, h, item_around) of every item with words, each distinct run once."""
     def of(words: Column) -> Column:
-        short = F.array().cast("array<struct<size:int,h:bigint,pos:int,around:array<bigint>>>")
+        short = F.array().cast(_FINGERPRINTS)
         for size in range(1, WINDOW):
             short = F.when(F.size(words) == size, every_run(words, size)).otherwise(short)
         return F.when(F.size(words) >= WINDOW, winnowed(words)).otherwise(short)
     found = items.select(F.col(id_col).alias("item"), F.explode(let(_hashed(text), of)).alias("f"))
-    # The length of a short item keeps its runs apart from the winnowed ones of the same size.
-    whole = F.size("f.around") < WINDOW
-    return found.select("item", F.when(whole, -F.col("f.size")).otherwise(F.col("f.size")).alias("size"),
-                        "f.h", F.col("f.around").alias("item_around")).distinct()
+    return found.select("item", "f.short", "f.size", "f.h", F.col("f.around").alias("item_around")).distinct()
 
 
 def contaminated_spans(docs: DataFrame, items: DataFrame, work: Workspace, id_col: str = "doc_id",
                        text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """(doc, item, first, last): runs of a document's words, from 0, that windows of an item cover."""
     tests = work.keep(item_fingerprints(items, item_id, item_text), "items")
-    sizes = [-r["size"] for r in tests.select("size").where("size < 0").distinct().collect()]
-    none = F.array().cast("array<struct<size:int,h:bigint,pos:int,around:array<bigint>>>")
-    signed = lambda runs: F.transform(runs, lambda f: f.withField("size", -f["size"]))
+    sizes = [r["size"] for r in tests.where("short").select("size").distinct().collect()]
+    none = F.array().cast(_FINGERPRINTS)
     # The benchmark's fingerprints are a table of known size, so Spark sends them to all
     # tasks when they are few and shuffles both sides by hash when they are not.
     of = lambda words: F.concat(F.when(F.size(words) >= WINDOW, winnowed(words)).otherwise(none),
-                                *[signed(every_run(words, size)) for size in sizes])
+                                *[every_run(words, size) for size in sizes])
     found = (docs.select(F.col(id_col).alias("doc"), F.explode(let(_hashed(text), of)).alias("f"))
-             .select("doc", "f.size", "f.h", "f.pos", "f.around"))
-    hits = found.join(tests, ["size", "h"])
+             .select("doc", "f.short", "f.size", "f.h", "f.pos", "f.around"))
+    hits = found.join(tests, ["short", "size", "h"])
     same = F.zip_with("around", "item_around", lambda a, b: F.coalesce(a == b, F.lit(False)))
     # Equal words next to the run on its left and right; a short item has none around it.
     left = let(same, lambda s: F.coalesce(F.array_position(F.reverse(F.slice(s, 1, REACH)), False) - 1, F.lit(REACH)))
     right = let(same, lambda s: F.array_position(F.slice(s, REACH + GRAM + 1, REACH), False) - 1)
     reach = lambda side: F.when(side < 0, REACH).otherwise(side)
     spans = hits.select(
-        "doc", "item", "size", "pos",
-        F.when(F.col("size") > 0, reach(left)).otherwise(0).alias("left"),
-        F.when(F.col("size") > 0, reach(right)).otherwise(0).alias("right"),
+        "doc", "item", "short", "size", "pos",
+        F.when(F.col("short"), 0).otherwise(reach(left)).alias("left"),
+        F.when(F.col("short"), 0).otherwise(reach(right)).alias("right"),
         F.forall(same, lambda s: s).alias("all_same"))
-    long_enough = (F.col("size") > 0) & (F.col("left") + F.col("right") >= REACH)
-    return spans.where(long_enough | ((F.col("size") < 0) & F.col("all_same"))).select(
+    occurs = F.when(F.col("short"), F.col("all_same")).otherwise(F.col("left") + F.col("right") >= REACH)
+    return spans.where(occurs).select(
         "doc", "item", (F.col("pos") - F.col("left")).cast("int").alias("first"),
-        (F.col("pos") + F.abs("size") + F.col("right") - 1).cast("int").alias("last")).distinct()
+        (F.col("pos") + F.col("size") + F.col("right") - 1).cast("int").alias("last")).distinct()
 
 
 def mark_contaminated(docs: DataFrame, items: DataFrame, work: Workspace, id_col: str = "doc_id", text: str = "text",

@@ -94,6 +94,13 @@ def test_benchmark_overlap(spark, docs, none):
     assert clean.where("overlap_.n_hit > 0").count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark, docs):
+    items = [(f"of {n}", " ".join(PASSAGE.split()[n:2 * n])) for n in range(1, 12)]
+    marked = decontaminate.mark_contaminated(docs, spark.createDataFrame(items, "item_id string, text string"), work(spark))
+    got = {r.doc_id: (r.overlap_.n_words, r.overlap_.n_hit, len(r.overlap_["items"])) for r in marked.collect()}
+    assert got == plain.overlaps(DOCS, items) and max(v[2] for v in got.values()) == len(items)
+
+
 def test_near_duplicates(spark, docs, none):
     got = {r.doc: (r.n, r.component) for r in near_duplicates.similar_groups(docs, work(spark)).collect()}
     assert got == plain.similar_groups(DOCS)
