@@ -2,12 +2,14 @@
 
 A document's set holds the distinct runs of five words of its whole text, or
 all its words as one run if there are fewer. Documents are linked when their
-sets overlap by at least ``SIMILAR_PERCENT`` of their union, and linked
-documents, directly or through others, form a group.
+sets overlap by at least a given percentage of their union, ``SIMILAR_PERCENT``
+unless the caller names another, and linked documents, directly or through
+others, form a group.
 
 Documents with equal sets are one class and continue as one document. Each
-class gets a signature of ``MINIMA`` least hashes, three of which make one
-coordinate, and is posted under each coordinate with its value. Classes that
+class gets a signature of least hashes, three of which make one coordinate,
+and is posted under each coordinate with its value. The lower the percentage,
+the more coordinates there are, so that links are as sure to be found. Classes that
 meet under a short posting are all compared. Under a long one each is first
 compared only with two others, the first of all and the first of its share,
 which joins large groups of copies without forming their pairs; afterwards
@@ -24,7 +26,9 @@ without an id are left out; rows repeated with one id are one document.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +41,37 @@ from tabclassify.llm.text import ascii_lower, grams, let, spaced_words, whole_te
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 RUN = 5
-SIMILAR_PERCENT = 85
-# At this similarity two documents share none of the 16 coordinates once in four million cases.
-MINIMA = 48
+SIMILAR_PERCENT = 80
 PER_COORDINATE = 3
-# Of 48 minima, 41 agree on average at the least similarity, and fewer than 29 once in a hundred thousand cases.
-LEAST_AGREEING = 29
+# How often two documents of the least similarity may share no coordinate, and how often
+# too few of their minima may agree.
+MISSED = 1 / 4_000_000
+DROPPED = 1 / 100_000
 # Postings up to this length are compared all with all.
 SHORT_POSTING = 16
 SHARES = 64
 
-_FACTORS = np.random.default_rng(20240229).integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+class Likeness(NamedTuple):
+    """The least similarity of linked documents, and the signatures that find them."""
+
+    percent: int
+    minima: int
+    least_agreeing: int
+
+
+def likeness(percent: int) -> Likeness:
+    """Signatures long enough for links of ``percent``: at 85 these are 48 minima, of which 29
+    must agree, and at 80 they are 66 and 38."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"a similarity of {percent} percent is not between 1 and 100")
+    share = min(percent / 100, 0.99)
+    minima = PER_COORDINATE * math.ceil(math.log(MISSED) / math.log(1 - share ** PER_COORDINATE))
+    agreeing, fewer = 0, (1 - share) ** minima
+    while fewer <= DROPPED:
+        agreeing += 1
+        fewer += math.comb(minima, agreeing) * share ** agreeing * (1 - share) ** (minima - agreeing)
+    return Likeness(percent, minima, agreeing)
 
 
 def word_runs(text: Column) -> Column:
@@ -57,37 +81,41 @@ def word_runs(text: Column) -> Column:
                .when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>")))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(n_minima: int):
     """Adds each set's size, a digest that equal sets share, and its least hashes."""
-    for batch in batches:
-        for at in range(0, len(batch), 1000):
-            rows = batch.slice(at, 1000)
-            sets = rows.column(1)
-            sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            values = sets.flatten().to_numpy().view(np.uint64)
-            starts = np.cumsum(sizes) - sizes
-            minima = np.zeros((len(sizes), MINIMA), np.int32)
-            full = np.flatnonzero(sizes)
-            for k, factor in enumerate(_FACTORS if len(full) else ()):
-                mixed = ((values * factor) >> np.uint64(33)).astype(np.int32)
-                minima[full, k] = np.minimum.reduceat(mixed, starts[full])
-            digests = [hashlib.blake2b(np.sort(values[s:s + n]).tobytes(), digest_size=16).digest()
-                       for s, n in zip(starts.tolist(), sizes.tolist())]
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * MINIMA, pa.int32()), pa.array(minima.ravel()))
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes), pa.array(digests, pa.binary()), lists],
-                                             names=["doc", "n", "digest", "minima"])
-
-
-def signatures(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    factors = np.random.default_rng(20240229).integers(0, 2**63, n_minima, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = batch.slice(at, 1000)
+                sets = rows.column(1)
+                sizes = sets.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                values = sets.flatten().to_numpy().view(np.uint64)
+                starts = np.cumsum(sizes) - sizes
+                minima = np.zeros((len(sizes), n_minima), np.int32)
+                full = np.flatnonzero(sizes)
+                for k, factor in enumerate(factors if len(full) else ()):
+                    mixed = ((values * factor) >> np.uint64(33)).astype(np.int32)
+                    minima[full, k] = np.minimum.reduceat(mixed, starts[full])
+                digests = [hashlib.blake2b(np.sort(values[s:s + n]).tobytes(), digest_size=16).digest()
+                           for s, n in zip(starts.tolist(), sizes.tolist())]
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * n_minima, pa.int32()), pa.array(minima.ravel()))
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sizes), pa.array(digests, pa.binary()), lists],
+                                                 names=["doc", "n", "digest", "minima"])
+    return run
+
+
+def signatures(docs: DataFrame, id_col: str, text: str, n_minima: int) -> DataFrame:
     """(doc, n, digest, minima) of every document with an id."""
     sets = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), word_runs(whole_text(text)).alias("runs"))
-    return sets.mapInArrow(_sign, "doc long, n long, digest binary, minima array<int>")
+    return sets.mapInArrow(_sign(n_minima), "doc long, n long, digest binary, minima array<int>")
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, n_minima: int) -> DataFrame:
     """(key, doc, share) for each coordinate of each class, where others have the same."""
     coordinates = F.array(*[F.xxhash64(F.lit(c), *[F.col("minima")[c + k] for k in range(PER_COORDINATE)])
-                            for c in range(0, MINIMA, PER_COORDINATE)])
+                            for c in range(0, n_minima, PER_COORDINATE)])
     return classes.select(F.explode(coordinates).alias("key"), "doc",
                           F.pmod(F.hash("doc"), F.lit(SHARES)).alias("share"))
 
@@ -104,25 +132,25 @@ def _first_pairs(posted: DataFrame, lengths: DataFrame) -> DataFrame:
         .where("a < b").distinct()
 
 
-def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _agreeing(pairs: DataFrame, classes: DataFrame, least: int) -> DataFrame:
     """The pairs whose signatures agree in enough places."""
     side = lambda name: classes.select(F.col("doc").alias(name), F.col("minima").alias(f"minima_{name}"))
     same = F.zip_with("minima_a", "minima_b", lambda x, y: (x == y).cast("int"))
     agreeing = F.aggregate(same, F.lit(0), lambda n, x: n + x)
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", agreeing.alias("agreeing")).where(F.col("agreeing") >= LEAST_AGREEING))
+            .select("a", "b", agreeing.alias("agreeing")).where(F.col("agreeing") >= least))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("runs").alias(f"runs_{name}"))
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     union = F.size("runs_a") + F.size("runs_b") - F.col("common")
     return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-            .where(100 * F.col("common") >= SIMILAR_PERCENT * union).select("a", "b"))
+            .where(100 * F.col("common") >= percent * union).select("a", "b"))
 
 
-def _rare_runs(sets: DataFrame) -> DataFrame:
+def _rare_runs(sets: DataFrame, percent: int) -> DataFrame:
     """(run, doc, n, left) of each set's rarest runs, in one order for all sets: ``left`` counts the
     run and those after it. Linked sets have one of these runs in common; runs that a single set
     holds come first and are left out, and so a set with many of them has none here."""
@@ -133,10 +161,10 @@ def _rare_runs(sets: DataFrame) -> DataFrame:
     left = F.size("shared") - F.col("place")
     return (ranked.select("doc", "n", "shared", F.posexplode("shared").alias("place", "item"))
             .select(F.col("item.run").alias("run"), "doc", "n", left.alias("left"))
-            .where(100 * F.col("left") >= SIMILAR_PERCENT * F.col("n")))
+            .where(100 * F.col("left") >= percent * F.col("n")))
 
 
-def _meeting(posted: DataFrame) -> DataFrame:
+def _meeting(posted: DataFrame, percent: int) -> DataFrame:
     """(a, b): classes of different groups that can be linked by the rare runs they share. Under
     each run, the members of its largest group are compared with others only."""
     sizes = posted.groupBy("run", "group").agg(F.count("*").alias("members"))
@@ -147,7 +175,7 @@ def _meeting(posted: DataFrame) -> DataFrame:
     common = F.least("left_a", "left_b")
     return (side(posted.where(F.col("group") != F.col("largest")), "a").join(side(posted, "b"), "run")
             .where((F.col("group_a") != F.col("group_b")) & ((F.col("group_b") == F.col("largest_b")) | (F.col("doc_a") < F.col("doc_b")))
-                   & (100 * common >= SIMILAR_PERCENT * (F.col("n_a") + F.col("n_b") - common)))
+                   & (100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)))
             .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct())
 
 
@@ -157,17 +185,20 @@ def _groups_of(rows: DataFrame, groups: DataFrame, doc: str, group: str) -> Data
     return rows.join(named, doc, "left").withColumn(group, F.coalesce(group, doc))
 
 
-def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc, n, component) of every document: the size of its set and its group's least id."""
-    signed = work.keep(signatures(docs, id_col, text), "signed")
+def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text: str = "text",
+                   percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(doc, n, component) of every document: the size of its set and its group's least id.
+    Documents whose sets overlap by ``percent`` or more are linked."""
+    like = likeness(percent)
+    signed = work.keep(signatures(docs, id_col, text, like.minima), "signed")
     # The least id of each class stands for it.
     heads = work.keep(signed.where("n > 0").groupBy("digest").agg(F.min("doc").alias("head"), F.count("*").alias("copies")), "heads")
     classes = work.keep(signed.where("n > 0").join(heads.select(F.col("head").alias("doc")), "doc", "left_semi")
                         .dropDuplicates(["doc"]).select("doc", "minima"), "classes")
-    posted = _postings(classes)
+    posted = _postings(classes, like.minima)
     lengths = posted.groupBy("key").agg(F.count("*").alias("length"), F.min("doc").alias("first")).where("length > 1")
     lengths = work.keep(lengths, "lengths")
-    pairs = work.keep(_agreeing(_first_pairs(posted, lengths), classes), "pairs")
+    pairs = work.keep(_agreeing(_first_pairs(posted, lengths), classes, like.least_agreeing), "pairs")
 
     # One link with an earlier class is enough to join a group: the likeliest is tried first.
     members = pairs.select(F.col("a").alias("doc")).unionAll(pairs.select(F.col("b").alias("doc"))).distinct()
@@ -175,13 +206,13 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     sets = work.keep(texts.join(members.hint("merge"), "doc", "left_semi").dropDuplicates(["doc"])
                      .select("doc", word_runs(whole_text("text")).alias("runs")), "sets")
     likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agreeing", -F.col("a"))).alias("a")).select("a", "b")
-    links = work.keep(_confirmed(likeliest, sets), "links-1")
+    links = work.keep(_confirmed(likeliest, sets, percent), "links-1")
     groups = connected_components(links, work, "groups-1")
 
     # The other pairs matter only between different groups.
     apart = lambda rows: _groups_of(_groups_of(rows, groups, "a", "group_a"), groups, "b", "group_b") \
         .where("group_a <> group_b").select("a", "b")
-    rest = work.keep(_confirmed(apart(pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti")), sets), "links-2")
+    rest = work.keep(_confirmed(apart(pairs.select("a", "b").join(likeliest, ["a", "b"], "left_anti")), sets, percent), "links-2")
     groups = connected_components(links.unionAll(rest), work, "groups-2")
 
     # What is left of long postings: classes that met there and are still in different groups.
@@ -191,8 +222,8 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
     work.drop("sets")
     sets = work.keep(texts.join(long.select("doc").distinct().hint("merge"), "doc", "left_semi").dropDuplicates(["doc"])
                      .select("doc", word_runs(whole_text("text")).alias("runs")), "sets-3")
-    rare = work.keep(_groups_of(_rare_runs(sets), groups, "doc", "group"), "rare")
-    found = work.keep(_confirmed(_meeting(rare), sets), "links-3")
+    rare = work.keep(_groups_of(_rare_runs(sets, percent), groups, "doc", "group"), "rare")
+    found = work.keep(_confirmed(_meeting(rare, percent), sets, percent), "links-3")
     if not found.isEmpty():
         groups = connected_components(links.unionAll(rest).unionAll(found), work, "groups-3")
 
@@ -203,8 +234,8 @@ def similar_groups(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's group of near copies; the first of each group is kept."""
+    """Every document's group of near copies, alike by 85 percent or more; the first of each is kept."""
     docs = read_table(spark, root, DOCUMENTS).select("doc_id", "text")
-    groups = similar_groups(docs, Workspace(spark, "near_duplicates"))
+    groups = similar_groups(docs, Workspace(spark, "near_duplicates"), percent=85)
     return groups.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
                          (F.col("doc") == F.col("component")).alias("kept"))

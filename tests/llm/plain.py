@@ -44,7 +44,7 @@ def overlaps(docs, items, size=10):
     return out
 
 
-def similar_groups(docs):
+def similar_groups(docs, percent=80):
     sets = {}
     for i, text in docs:
         w = SPACED.findall((text or "").translate(LOWER))
@@ -54,7 +54,7 @@ def similar_groups(docs):
         for a in sets:
             for b in sets:
                 common = len(sets[a] & sets[b])
-                if common and 100 * common >= 85 * len(sets[a] | sets[b]):
+                if common and 100 * common >= percent * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
     return {i: (len(sets[i]), group[i]) for i in sets}
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabclassify.llm import (
     bit_mixing, decontaminate, language_model, licenses, line_dedup, near_duplicates, quality, repeats, sentencepieces,
     token_files, warc)
@@ -102,11 +103,24 @@ def test_short_benchmark_items_are_found_whole(spark, docs):
 
 
 def test_near_duplicates(spark, docs, none):
-    got = {r.doc: (r.n, r.component) for r in near_duplicates.similar_groups(docs, work(spark)).collect()}
-    assert got == plain.similar_groups(DOCS)
+    for percent in (80, 85):
+        got = {r.doc: (r.n, r.component) for r in near_duplicates.similar_groups(docs, work(spark), percent=percent).collect()}
+        assert got == plain.similar_groups(DOCS, percent)
     assert near_duplicates.similar_groups(none, work(spark)).count() == 0
 
 
+def test_copies_alike_by_four_fifths_are_cleaned_away(spark):
+    # 198 runs each; with k other words at the end, 198 - k of 198 + k are common.
+    rows = [(100 * g + k, " ".join([f"g{g}w{i}" for i in range(202 - k)] + [f"g{g}k{k}w{i}" for i in range(k)]))
+            for g in range(10) for k in (0, 16 + g % 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, df, "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, (_, g) in plain.similar_groups(rows).items() if i == g}
+    strict = near_duplicates.similar_groups(df, work(spark), percent=85)
+    assert {r.doc: (r.n, r.component) for r in strict.collect()} == plain.similar_groups(rows, 85)
+    assert kept.count() == 11 and strict.where("doc = component").count() == 18
+
+
 def test_long_postings_lose_no_link(spark, monkeypatch):
     draw = random.Random(2)
     base = [str(draw.random()) for _ in range(150)]
