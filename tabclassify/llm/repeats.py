@@ -16,6 +16,11 @@ place matches one byte less than the place before it. Suffixes that agree in
 ``LENGTH`` bytes or more are one string, and all but its first place are
 repeated.
 
+A passage that very many documents quote in different surroundings gives its
+anchor more segments than one task can index. Where an anchor has more than
+``CROWDED``, its strings are compared one by one instead: they are grouped by
+their digests, which spread over all tasks, to find each one's first place.
+
 Whole documents that equal an earlier one are settled first by their digest.
 Null and empty texts have no bytes. Rows without an id are left out; rows
 repeated with one id are one document.
@@ -41,6 +46,10 @@ ANCHOR = 32
 # Texts are scanned, and groups of segments indexed, in portions of about this many bytes.
 SCANNED_BYTES = 4_000_000
 INDEXED_BYTES = 3_000_000
+# Segments have at most 168 bytes, so this many fill about one index.
+CROWDED = 20_000
+# A string that most documents hold is looked up in so many shares.
+SHARES = 64
 _PLACE_BITS = 28
 
 
@@ -222,6 +231,19 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _index(waiting)
 
 
+def _repeated_strings(pieces: DataFrame) -> DataFrame:
+    """(doc, first, last) of every string in the pieces that also starts earlier, one by one."""
+    within = F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH))
+    strings = pieces.select("doc", "first", "piece", within.alias("at")).select(
+        F.unhex(F.md5(F.substring("piece", F.col("at") + 1, F.lit(LENGTH)))).alias("digest"),
+        F.pmod(F.hash("doc"), F.lit(SHARES)).alias("share"), F.struct("doc", (F.col("first") + F.col("at")).alias("first")).alias("place"))
+    by_share = strings.groupBy("digest", "share").agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
+    known = (by_share.groupBy("digest").agg(F.min("earliest").alias("earliest"), F.sum("n").alias("n"), F.collect_list("share").alias("shares"))
+             .where("n > 1").select("digest", "earliest", F.explode("shares").alias("share")))
+    return (strings.join(known.hint("merge"), ["digest", "share"]).where("place <> earliest")
+            .select("place.doc", "place.first", F.col("place.first").alias("last")))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the bytes that their repeated strings cover."""
     for rows in _texts(batches, "text"):
@@ -261,8 +283,14 @@ def remove_repeats(docs: DataFrame, work: Workspace, id_col: str = "doc_id", tex
 
     cut = work.keep(suspect.mapInArrow(_cut_segments, "anchor long, doc long, first int, piece binary, last int"), "pieces")
     pieces = cut.where("piece is not null").select("anchor", "doc", "first", "piece")
-    marks = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_mark, "doc long, first int, last int")
-    marks = work.keep(marks.unionAll(cut.where("piece is null").select("doc", "first", "last")), "marks")
+    crowded = work.keep(pieces.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("anchor"), "crowded")
+    marks = cut.where("piece is null").select("doc", "first", "last")
+    if not crowded.isEmpty():
+        # There is at most one such anchor for each CROWDED segments, so all tasks can know them.
+        marks = marks.unionAll(_repeated_strings(pieces.join(F.broadcast(crowded), "anchor", "left_semi")))
+        pieces = pieces.join(F.broadcast(crowded), "anchor", "left_anti")
+    indexed = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_mark, "doc long, first int, last int")
+    marks = work.keep(marks.unionAll(indexed), "marks")
     work.drop("pieces")
     repeats = marks.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     cleaned = suspect.select("doc", "text").join(repeats.hint("merge"), "doc").mapInArrow(

@@ -151,6 +151,25 @@ def test_repeated_passages(spark, docs, none):
     assert repeats.remove_repeats(none, work(spark)).count() == 0
 
 
+def test_passages_quoted_everywhere_fill_no_index(spark, monkeypatch):
+    draw = random.Random(4)
+    own = lambda: "".join(draw.choice("abcdefgh ") for _ in range(draw.randint(60, 200)))
+    rows = [(i, own() + PASSAGE + own()) for i in range(60)] + [(60 + i, own() + PASSAGE[40:170] * 2) for i in range(5)]
+    mark = repeats._mark
+
+    def small_groups(batches):
+        batches = list(batches)
+        anchors = [a for batch in batches for a in batch.column("anchor").to_pylist()]
+        assert all(anchors.count(a) <= 20 for a in set(anchors))
+        return mark(iter(batches))
+
+    monkeypatch.setattr(repeats, "_mark", small_groups)
+    monkeypatch.setattr(repeats, "CROWDED", 20, raising=False)
+    cleaned = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(40), work(spark)).collect()
+    got = {r.doc: (r.n_bytes, r.n_removed, r.n_spans, plain.sha(bytes(r.kept)) if r.n_removed else r.digest) for r in cleaned}
+    assert got == plain.without_repeats(rows)
+
+
 def test_repeated_rows_are_one_document(spark):
     rows = DOCS + DOCS[5:25] + DOCS[9:12] + [(None, PASSAGE), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
