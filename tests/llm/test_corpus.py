@@ -248,13 +248,29 @@ def test_language_model(spark, docs, none):
     assert len(rows) == len(DOCS) and all(r.score < 0 and r.base_score < 0 and r.n_known <= r.n_tokens for r in rows)
     assert {r.n_tokens for r in rows if r.doc in (-5, -2, 1)} == {1}
     assert language_model.score_documents(none, work(spark)).count() == 0
+    unlearned = language_model.score_documents(docs.where(language_model.held_out(F.col("doc_id"))), work(spark)).collect()
+    assert unlearned and all(r.score < 0 and r.n_known == r.train_tokens == 0 for r in unlearned)
 
 
 def test_bit_model_learns_words():
     words, times = ["the", "then", "other", "naïve"], np.array([900, 60, 30, 10])
     model = bit_mixing.MixedModel()
-    before = bit_mixing.log10_probabilities(model, words)
-    bit_mixing.count(model, words, times)
-    bit_mixing.learn(model, words, times)
-    after = bit_mixing.log10_probabilities(model, words)
+    counts = bit_mixing.count(words, times)
+    before = bit_mixing.log10_probabilities(model, words, tuple(c[:0] for c in counts))
+    bit_mixing.learn(model, words, times, counts)
+    after = bit_mixing.log10_probabilities(model, words, counts)
     assert (after > before).all() and after[0] == after.max() and (10 ** after).sum() <= 1
+
+
+def test_contexts_are_counted_apart_however_many(spark):
+    # 60,000 made-up words: far more contexts than a table of fixed size could tell apart.
+    draw = random.Random(6)
+    words = sorted({"".join(draw.choice("abcdefghijklmnop") for _ in range(9)) for _ in range(60_000)})
+    rows = spark.createDataFrame([(i % 3, w, 1 + i % 2) for i, w in enumerate(words)], "portion int, word string, learned long")
+    got = language_model.context_counts(rows, work(spark))
+    data, word = bit_mixing.word_bytes(words)
+    prefixes = {w[:k] for w in words for k in range(10)}
+    longest = {int(h) for h in bit_mixing.context_hashes(data, word)[-1].view(np.int64)}
+    assert len(longest) == len(prefixes) > 2 ** 17
+    whole = spark.createDataFrame([(h,) for h in longest], "context long")
+    assert got.join(whole, "context").where("byte = 32").dropDuplicates(["context"]).agg(F.sum("n")).first()[0] == sum(1 + i % 2 for i in range(len(words)))
