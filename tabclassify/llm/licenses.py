@@ -29,14 +29,18 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NAMES = [
     ("agpl-3.0", "affero", "(gnu )?affero general public licen[sc]e (version |v)?3 (0 )?"),
     ("agpl", "affero", "(gnu )?affero general public licen[sc]e "),
-    ("agpl-3.0", "agpl", "agpl (version |v)?3 (0 )?"),
-    ("agpl-3.0", "agplv3", "agplv3 "),
+    ("agpl-3.0", "agpl", "(gnu )?agpl (version |v)?3 (0 )?"),
+    ("agpl-3.0", "agplv3", "(gnu )?agplv3 "),
+    ("agpl", "agpl", "(gnu )?agpl "),
     ("lgpl-3.0", "lesser", "(gnu )?lesser general public licen[sc]e (version |v)?3 (0 )?"),
     ("lgpl-2.1", "lesser", "(gnu )?lesser general public licen[sc]e (version |v)?2 1 "),
     ("lgpl", "lesser", "(gnu )?lesser general public licen[sc]e "),
     ("lgpl", "library", "(gnu )?library general public licen[sc]e "),
-    ("lgpl-3.0", "lgpl", "lgpl (version |v)?3 (0 )?"),
-    ("lgpl-2.1", "lgpl", "lgpl (version |v)?2 1 "),
+    ("lgpl-3.0", "lgpl", "(gnu )?lgpl (version |v)?3 (0 )?"),
+    ("lgpl-2.1", "lgpl", "(gnu )?lgpl (version |v)?2 1 "),
+    ("lgpl-3.0", "lgplv3", "(gnu )?lgplv3 "),
+    ("lgpl-2.1", "lgplv2", "(gnu )?lgplv2 1 "),
+    ("lgpl", "lgpl", "(gnu )?lgpl "),
     ("gpl-3.0", "general", "(gnu )?general public licen[sc]e (version |v)?3 (0 )?"),
     ("gpl-2.0", "general", "(gnu )?general public licen[sc]e (version |v)?2 (0 )?"),
     ("gpl", "general", "(gnu )?general public licen[sc]e "),
@@ -44,22 +48,30 @@ NAMES = [
     ("gpl-2.0", "gpl", "(gnu )?gpl (version |v)?2 (0 )?"),
     ("gpl-3.0", "gplv3", "(gnu )?gplv3 "),
     ("gpl-2.0", "gplv2", "(gnu )?gplv2 "),
+    ("gpl", "gpl", "(gnu )?gpl "),
     ("gfdl", "documentation", "(gnu )?free documentation licen[sc]e "),
     ("gfdl", "gfdl", "gfdl (1 [123] )?"),
     ("apache-2.0", "apache", "apache (software )?(licen[sc]e )?(version |v)?2 (0 )?"),
     ("apache-1.1", "apache", "apache (software )?(licen[sc]e )?(version |v)?1 1 "),
     ("apache-2.0", "asl", "asl 2 (0 )?"),
+    ("apache", "apache", "apache (software )?licen[sc]e "),
     ("bsd-2-clause", "bsd", "bsd 2 clause "),
     ("bsd-3-clause", "bsd", "bsd 3 clause "),
     ("bsd-4-clause", "bsd", "bsd 4 clause "),
-    ("bsd-2-clause", "bsd", "(2 clause|simplified) bsd "),
-    ("bsd-3-clause", "bsd", "(3 clause|new|revised|modified) bsd "),
+    ("bsd-2-clause", "bsd", "(2 clause|simplified) bsd (licen[sc]e )?"),
+    ("bsd-3-clause", "bsd", "(3 clause|new|revised|modified) bsd (licen[sc]e )?"),
+    ("bsd-4-clause", "bsd", "(4 clause|original) bsd (licen[sc]e )?"),
+    ("bsd", "bsd", "bsd (style )?licen[sc]e "),
     ("0bsd", "0bsd", "0bsd "),
     ("mpl-2.0", "mozilla", "mozilla public licen[sc]e (version |v)?2 (0 )?"),
     ("mpl-1.1", "mozilla", "mozilla public licen[sc]e (version |v)?1 1 "),
     ("mpl-2.0", "mpl", "mpl (version |v)?2 (0 )?"),
+    ("mpl", "mozilla", "mozilla public licen[sc]e "),
     ("epl-2.0", "eclipse", "eclipse public licen[sc]e (version |v)?2 (0 )?"),
     ("epl-1.0", "eclipse", "eclipse public licen[sc]e (version |v)?1 (0 )?"),
+    ("epl-2.0", "epl", "epl (version |v)?2 0 "),
+    ("epl-1.0", "epl", "epl (version |v)?1 0 "),
+    ("epl", "eclipse", "eclipse public licen[sc]e "),
     ("cddl", "cddl", "cddl (1 [01] )?"),
     ("cddl", "distribution", "common development and distribution licen[sc]e "),
     ("eupl-1.2", "eupl", "eupl (1 2 )?"),
@@ -91,6 +103,8 @@ FORMS = [
     ("(under|subject to) (the )?(terms of )?(the )?{}", 0.8),
     ("{}", 0.6),
 ]
+# Short names that mean other things as well, and so count only after words that tell of a licence.
+AMBIGUOUS = [("mpl", "mpl", "mpl "), ("epl", "epl", "epl ")]
 # Statements that name no licence.
 NOTICES = [
     ("reserved", "reserved", "copyright ([^#|]+ ){1,8}all rights reserved ", 0.9),
@@ -129,6 +143,7 @@ def signature_rules() -> list[Rule]:
     """Every rule in order of priority: surer forms of all names first, notices last."""
     names = licence_names()
     rules = [Rule(label, keyword, form.format(name), score) for form, score in FORMS for label, keyword, name in names]
+    rules += [Rule(label, keyword, form.format(name), score) for form, score in FORMS[:-1] for label, keyword, name in AMBIGUOUS]
     return rules + [Rule(*notice) for notice in NOTICES]
 
 

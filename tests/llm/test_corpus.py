@@ -237,6 +237,8 @@ def test_damaged_records_are_refused():
     ("Licensed under the Apache License, Version 2.0.", {"apache-2.0"}),
     ("GNU Lesser General Public License v2.1 or MIT license", {"lgpl-2.1", "mit"}),
     ("SPDX-License-Identifier: CC-BY-NC-4.0", {"cc-by-nc-4.0"}),
+    ("the BSD license, GNU GPL or LGPL", {"bsd", "gpl", "lgpl"}), ("New BSD License; GNU LGPLv3; GNU AGPL v3", {"bsd-3-clause", "lgpl-3.0", "agpl-3.0"}),
+    ("Apache License and Mozilla Public License", {"apache", "mpl"}), ("under the EPL", {"epl"}), ("an EPL match", set()),
     ("a license to nothing", set()), (None, set()), ("", set())])
 def test_licences(spark, text, labels):
     row = licenses.scan_licences(spark.createDataFrame([(text,)], "text string")).first().licences
