@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import zlib
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -76,3 +77,61 @@ def repeated_words(text, size=5):
     w = SPACED.findall(text or "")
     windows = collections.Counter(tuple(w[a:a + size]) for a in range(len(w) - size + 1))
     return len({a + k for a in range(len(w) - size + 1) if windows[tuple(w[a:a + size])] > 1 for k in range(size)})
+
+
+def url_verdict(url, rules):
+    """(host, path, rule, verdict)"""
+    rest = (url or "").partition("://")[2]
+    host = re.split("[/?#]", rest)[0].translate(LOWER) if rest else ""
+    path = re.split("[?#]", rest[len(host):])[0] if rest else ""
+    fits = [(len(h + p), v, h + p) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    _, verdict, rule = max(fits, default=(0, "allow" if host else "block", None))
+    return host, path, rule, verdict
+
+
+def spelling(docs):
+    """{word: (form, root, n, n_near, form_n)}"""
+    uses = collections.Counter()
+    for i, text in docs:
+        for run in re.findall("[A-Za-z\u00C0-\u00FF]+", text or ""):
+            run = run.translate(LOWER)
+            h = zlib.crc32(f"{'' if i is None else i}:{run}".encode())
+            at = h % len(run)
+            uses[run if h % 97 else run[:at] + run[at + 1:]] += 1
+    uses = {w: n for w, n in uses.items() if len(w) >= 5 and n >= 3}
+
+    def near(a, b):
+        if len(a) > len(b):
+            a, b = b, a
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) == 1
+        return len(b) - len(a) == 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+    out = {}
+    for w, n in uses.items():
+        others = [(-m, o) for o, m in uses.items() if near(w, o)]
+        best = min(others, default=(0, None))
+        out[w] = (best[1] if -best[0] >= 2 * n else None, n, len(others), -best[0] if -best[0] >= 2 * n else None)
+    root = lambda w: w if out[w][0] is None else root(out[w][0])
+    return {w: (v[0], root(w), *v[1:]) for w, v in out.items()}
+
+
+def aligned(docs, encode_a, encode_b, bytes_a, bytes_b):
+    """{doc: (n_a, n_b, n_groups, n_links, n_best, count_sum, groups)}"""
+    found, counts = {}, collections.Counter()
+    for i, text in docs:
+        a, b = (encode_a(" " + text), encode_b(text)) if text else ([], [])
+        if text and not b"".join(map(bytes_a, a)) == b"".join(map(bytes_b, b)) == (" " + text).encode():
+            a, b = [], []
+        ends = [[sum(len(f(t)) for t in ids[:k + 1]) for k in range(len(ids))] for ids, f in ((a, bytes_a), (b, bytes_b))]
+        shared = sorted(set(ends[0]) & set(ends[1]))
+        links = [(a[ends[0].index(e)], b[ends[1].index(e)]) for e in shared]
+        counts.update(links)
+        inside = lambda ids, at, low, high: ",".join(str(t) for t, e in zip(ids, at) if low < e <= high)
+        groups = [inside(a, ends[0], x, y) + "|" + inside(b, ends[1], x, y) for x, y in zip([0, *shared], shared)]
+        found[i] = (len(a), len(b), links, ";".join(groups))
+    most = collections.defaultdict(int)
+    for (_, b), n in counts.items():
+        most[b] = max(most[b], n)
+    return {i: (n_a, n_b, len(links), len(links), sum(counts[k] == most[k[1]] for k in links), sum(counts[k] for k in links), groups)
+            for i, (n_a, n_b, links, groups) in found.items()}
