@@ -38,8 +38,8 @@ NOT_LETTERS = r"[^a-z\x{C0}-\x{FF}]+"
 LEAST_LETTERS = 5
 LEAST_USES = 3
 MISSPELT_ONE_IN = 97
-GROUPS = 16
-BRANCH_WORDS = 50_000
+GROUPS = 12
+BRANCH_WORDS = 20_000
 # What a task looks up or compares at once.
 SEARCHES_AT_ONCE = 100_000
 PAIRS_AT_ONCE = 1_000_000
@@ -63,7 +63,7 @@ def group_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """How many characters of each word fall into each group; all characters, and each word's start and length."""
     codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    places = np.repeat(np.arange(len(words)), lengths) * GROUPS + codes % GROUPS
+    places = np.repeat(np.arange(len(words)), lengths) * GROUPS + (codes - ord("a")) % GROUPS
     return np.bincount(places, minlength=len(words) * GROUPS).reshape(-1, GROUPS), codes, np.cumsum(lengths) - lengths, lengths
 
 

@@ -58,7 +58,7 @@ def word_documents():
     return docs + [(60, None), (61, ""), (62, "1 2 ÷÷÷÷÷ ××××× ÷÷÷÷÷ ÷÷÷÷÷"), (None, f"{long} {long}x {long} {long} {long}x {long}x"), (5, docs[5][1])]
 
 
-@pytest.mark.parametrize("branch_words", [50_000, 20])
+@pytest.mark.parametrize("branch_words", [20_000, 20])
 def test_spelling_groups(spark, monkeypatch, branch_words):
     monkeypatch.setattr(spelling, "BRANCH_WORDS", branch_words)
     docs = word_documents()
