@@ -46,7 +46,11 @@ from tabclassify.llm.text import whole_text
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 SPACE_SIGN = "▁"
+# How byte-level vocabularies cut a text before they join bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BYTES_AT_ONCE = 6_000_000
+# The fast encoder fails on very long runs of white space, so longer stretches take the other one.
+LONG_STRETCH = 10_000
 _IDS = 1 << 32
 
 
@@ -149,28 +153,37 @@ class Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first, self.second = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
-        self.first.encode_special_tokens = True
+        self.second = SentencePieceProcessor(model_file=piece_file)
+        self.slow_first = vocabulary = Tokenizer.from_file(byte_file)
+        vocabulary.encode_special_tokens = True
+        special = vocabulary.get_added_tokens_decoder()
         # Byte-level pieces write each printable byte as its own character, the others as those from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         value = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        first = [b""] * self.first.get_vocab_size()
-        for piece, i in self.first.get_vocab().items():
-            first[i] = bytes(value[c] for c in piece) if all(c in value for c in piece) else piece.encode()
+        first = [b""] * vocabulary.get_vocab_size()
+        for piece, i in vocabulary.get_vocab().items():
+            if i not in special:
+                first[i] = bytes(value[c] for c in piece)
+        # Pieces are numbered in the order in which they are joined, so their ids serve as ranks.
+        self.first = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                              mergeable_ranks={p: i for i, p in enumerate(first) if i not in special})
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         second = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE_SIGN, " ").encode() for i, p in enumerate(pieces)]
         self.pieces = [pa.array(p, pa.binary()) for p in (first, second)]
         self.sizes = [np.array(list(map(len, p)), np.int64) for p in (first, second)]
         self.signs = pa.array([f"{i}{sign}" for i in range(max(len(first), len(second))) for sign in (",", "|", ";", "")])
 
+    def first_ids(self, text: str) -> list[int]:
+        return self.first.encode_ordinary(text) if len(text) < LONG_STRETCH else self.slow_first.encode(text, add_special_tokens=False).ids
+
     def align(self, stretches: list[str]) -> Alignment:
         spaced = [" " + s for s in stretches]
         raw = [s.encode() for s in spaced]
         sizes, text = np.fromiter(map(len, raw), np.int64, len(raw)), b"".join(raw)
-        ids = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)], self.second.encode(stretches, num_threads=1)
+        ids = list(map(self.first_ids, spaced)), self.second.encode(stretches, num_threads=1)
         a, b = (Tokens(i, p, n, text, sizes) for i, p, n in zip(ids, self.pieces, self.sizes))
         lost = a.lost | b.lost
         a.drop(lost, sizes)

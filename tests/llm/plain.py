@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import re
 import zlib
 
@@ -123,12 +124,17 @@ def aligned(docs, encode_a, encode_b, bytes_a, bytes_b):
         a, b = (encode_a(" " + text), encode_b(text)) if text else ([], [])
         if text and not b"".join(map(bytes_a, a)) == b"".join(map(bytes_b, b)) == (" " + text).encode():
             a, b = [], []
-        ends = [[sum(len(f(t)) for t in ids[:k + 1]) for k in range(len(ids))] for ids, f in ((a, bytes_a), (b, bytes_b))]
-        shared = sorted(set(ends[0]) & set(ends[1]))
-        links = [(a[ends[0].index(e)], b[ends[1].index(e)]) for e in shared]
+        ends = [list(itertools.accumulate(len(f(t)) for t in ids)) for ids, f in ((a, bytes_a), (b, bytes_b))]
+        links, groups, waiting = [], [], ([], [])
+        at = [dict(zip(e, ids)) for e, ids in zip(ends, (a, b))]
+        for e in sorted(set(ends[0]) | set(ends[1])):
+            for side in (0, 1):
+                waiting[side].extend([str(at[side][e])] if e in at[side] else [])
+            if e in at[0] and e in at[1]:
+                links.append((at[0][e], at[1][e]))
+                groups.append("|".join(map(",".join, waiting)))
+                waiting = ([], [])
         counts.update(links)
-        inside = lambda ids, at, low, high: ",".join(str(t) for t, e in zip(ids, at) if low < e <= high)
-        groups = [inside(a, ends[0], x, y) + "|" + inside(b, ends[1], x, y) for x, y in zip([0, *shared], shared)]
         found[i] = (len(a), len(b), links, ";".join(groups))
     most = collections.defaultdict(int)
     for (_, b), n in counts.items():

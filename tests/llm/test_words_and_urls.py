@@ -72,7 +72,7 @@ def test_spelling_groups(spark, monkeypatch, branch_words):
 
 TEXTS = [None, "", " ", "  ", "a", "Hello world", "Hello  world", " x", "x ", "x \n y", "x\n y", "x \ny\n\n z  ", "it's the dogs' 's", "tab\t here \t",
          "日本語の文章です。", "naïve café 12345 ½", "<s> <|endoftext|> <0x41> </s>", "the ▁ sign", "emoji 🙂🙂 x", "a\u00a0b \u00a0 c\u2003 d", "\x1c x \x1f y",
-         "A" * 5000, "don't stop " * 300, "\r\n \r\n", "e\u0301 \u0301a", "\x00 null", "…  \u200b x", "ß ﬁ Ａ ①", "Hello world"]
+         "A" * 5000, "don't stop " * 300, "\r\n \r\n", "e\u0301 \u0301a", "\x00 null", "…  \u200b x", "ß ﬁ Ａ ①", " \n" * 300_000 + "x", "Hello world"]
 
 
 def test_token_alignment(spark):
