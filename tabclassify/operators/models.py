@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import (
     LinearSVC, LinearSVCModel, RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES
@@ -120,6 +120,24 @@ def forest_nodes(spark: SparkSession, model_path: str, measures: Sequence[str] =
     return nodes.join(level, ["tree", "node_id"])
 
 
+def feature_importance(nodes: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """(measure, importance, rank): how much of the trees' impurity the splits on each measure remove.
+
+    A split's gain counts for each row of its node. Each tree's gains are shares of its total, and
+    the trees' shares are averaged. Measures that no tree uses have importance 0.
+    """
+    gains = nodes.where(~F.col("is_leaf")).groupBy("tree", "feature").agg(F.sum(F.col("gain") * F.col("n_rows")).alias("gain"))
+    shares = gains.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree"))))
+    found = shares.groupBy(F.col("feature").alias("measure")).agg(F.sum("share").alias("share"))
+    every = nodes.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, measures))).alias("place", "measure"))
+    # One row per measure from here on.
+    share = F.coalesce("share", F.lit(0.0))
+    total = every.join(found, "measure", "left").withColumn("importance", F.coalesce(
+        F.try_divide(share, F.sum(share).over(Window.partitionBy())), F.lit(0.0)))
+    order = Window.orderBy(F.col("importance").desc(), "place")
+    return total.select("measure", "importance", F.row_number().over(order).alias("rank"))
+
+
 def tree_summary(nodes: DataFrame) -> DataFrame:
     """One row per tree: its depth, node count and the measure split at its root."""
     return nodes.groupBy("tree").agg(

@@ -15,16 +15,18 @@ session's output folder and returned read back.
 from __future__ import annotations
 
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclassify.functions.columns import MEASURES
+from tabclassify.functions.columns import MEASURES, all_finite
 from tabclassify.operators import curves, evaluation as ev, models, prepare, tuning
+from tabclassify.operators.classify import classify
 from tabclassify.sources.sinks import latest_run, new_run, output_path, source_key, write_result
-from tabclassify.sources.tables import SAMPLES, SITES, read_table
+from tabclassify.sources.tables import SAMPLES, SCORES, SITES, read_table
 
 REPORT_METRICS = ["precision", "recall", "accuracy", "f1"]
 SVM = "linear_svm"
@@ -208,6 +210,13 @@ def forest_tree_structure(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty measures, ranked by how much the fitted forest relies on them."""
+    with prepared(spark, root) as table:
+        _, path = _fit_and_save_forest(spark, root, table)
+    return models.feature_importance(models.forest_nodes(spark, path))
+
+
 def score_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Held-out samples with the forest's class-1 probability and prediction."""
     with prepared(spark, root) as table:
@@ -262,6 +271,62 @@ def diagnosis_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Deployed models ----------------------------------------------------------
+
+def _measured(spark: SparkSession, root: str) -> DataFrame:
+    """Samples with twenty finite measures, whatever their diagnosis, one row per id."""
+    return prepare.dedup_samples(read_table(spark, root, SAMPLES), MEASURES).where(all_finite())
+
+
+def deployed_model_surrogate(spark: SparkSession, root: str) -> DataFrame:
+    """How well a linear SVM imitates each deployed model, whose weights are not at hand.
+
+    It learns from the model's logged decisions, the latest for each sample. Its weights, written
+    as a table, then explain the deployed model as far as both agree on held-out samples.
+    """
+    log = ev.dedup_by_key(read_table(spark, root, SCORES).where("prediction is not null"), "score_id", ["model", "sample_id", "scored_at", "prediction"])
+    decided = log.groupBy("model", F.col("sample_id").alias("id")).agg(F.max_by("prediction", F.struct("scored_at", "score_id")).alias("label"))
+    table = prepare.assemble(prepare.with_split(decided.join(_measured(spark, root), "id"))).select("model", "id", "label", "split", "features")
+    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A handful of deployed models, each with its own fit.
+        counts = _train(table).groupBy("model").agg(F.count("*").alias("n"), F.countDistinct("label").alias("classes")).where("classes = 2").collect()
+        reports, weights = [], []
+        for name, n_train in sorted((r["model"], r["n"]) for r in counts):
+            own = table.where(F.col("model") == name)
+            model = models.fit_linear_svm(_train(own))
+            weights.append(models.svm_terms(spark, model).withColumn("model", F.lit(name)))
+            agrees = F.count_if(F.col("prediction") == F.col("label"))
+            reports.append(models.svm_scores(model, _test(own)).agg(F.count("*").alias("n_test"), agrees.alias("n_agree")).select(
+                F.lit(name).alias("model"), F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "n_agree",
+                F.try_divide("n_agree", "n_test").alias("agreement")))
+        if not reports:
+            return spark.createDataFrame([], "model string, n_train bigint, n_test bigint, n_agree bigint, agreement double")
+        base = "deployed_model_surrogate"
+        write_result(reduce(DataFrame.unionByName, weights).select("model", "term", "position", "coefficient"), output_path(spark, base, "weights"))
+        return spark.read.parquet(write_result(reduce(DataFrame.unionByName, reports), output_path(spark, base, "report")))
+    finally:
+        table.unpersist()
+
+
+def second_reading_triage(spark: SparkSession, root: str) -> DataFrame:
+    """The risk that a deployed model misjudges a sample, for all samples that did not teach it.
+
+    A forest learns from the measures which samples some model got wrong. Samples without a judged
+    entry are scored too. Without both kinds among the training samples there is nothing to learn,
+    and the result is empty.
+    """
+    log = ev.counted(read_table(spark, root, SCORES)).select(F.col("sample_id").alias("id"), (F.col("label") != F.col("prediction")).alias("wrong"))
+    judged = log.groupBy("id").agg(F.max("wrong").cast("double").alias("misjudged"))
+    table = _measured(spark, root).join(judged, "id", "left")
+    known = prepare.with_split(table.where("misjudged is not null")).where("split = 'train'").select("misjudged").distinct().count()
+    if known < 2:
+        return spark.createDataFrame([], "id bigint, misjudged double, risk double")
+    result = classify(table, "misjudged", "id", models.random_forest(), features=MEASURES, positive_label=1.0)
+    rows = result.scored.select("id", F.col("label").alias("misjudged"), F.col("score").alias("risk"))
+    return spark.read.parquet(write_result(rows, output_path(spark, "second_reading_triage")))
+
+
 # Cross-validated SVM ------------------------------------------------------
 
 def _cv_folds(spark: SparkSession, table: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclassify.functions.columns import MEASURES, clean_class, is_finite
-from tabclassify.operators import prepare
+from tabclassify.functions.columns import MEASURES, clean_class, is_finite, split_hash, split_side
+from tabclassify.operators import curves, prepare, twins
 from tabclassify.sources.sinks import output_path, write_result
-from tabclassify.sources.tables import SAMPLES, SITES, read_table
+from tabclassify.sources.tables import CONFIRMATIONS, SAMPLES, SCORES, SITES, read_table
 
 DEFAULT_EXCLUDED = ("site_id", "collected_at", "received_at")
 
@@ -179,3 +179,54 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     merges them, so the table is never sorted as a whole.
     """
     return _samples(spark, root).orderBy(F.col("id").asc()).limit(n)
+
+
+def site_measure_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each site's distribution of each measure lies from that of all other sites together.
+
+    The distance is the largest difference between the shares of values up to any point. It is
+    reached at one of the site's own values or just beside it, so running counts there suffice:
+    those of the site, and those of all sites, which both come from ranges of sorted values.
+    """
+    rows = prepare.dedup_samples(_samples(spark, root), ["site_id", *MEASURES])
+    measures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("score")) for m in MEASURES])).alias("m")
+    counts = (rows.select("site_id", measures).where(is_finite("m.score"))
+              .groupBy("site_id", "m.measure", (F.col("m.score") + 0.0).alias("score")).agg(F.count("*").alias("here")))
+    own = curves.cumulative_counts(counts, ["measure", "site_id"], ["here"])
+    every = curves.cumulative_counts(counts.groupBy("measure", "score").agg(F.sum("here").alias("here")), ["measure"], ["here"])
+    # One row per site and measure, and one per measure: small whatever the number of samples.
+    n_site = own.groupBy("site_id", "measure").agg(F.sum("here").alias("n_site"))
+    n_all = every.groupBy("measure").agg(F.sum("here").alias("n_all"))
+    met = (own.join(every.select("measure", "score", F.col("here").alias("all_here"), F.col("cum_here").alias("all_cum")), ["measure", "score"])
+           .join(F.broadcast(n_site), ["site_id", "measure"]).join(F.broadcast(n_all), "measure"))
+    apart = lambda site, total: F.abs(F.try_divide(site, F.col("n_site")) - F.try_divide(total - site, F.col("n_all") - F.col("n_site")))
+    at, beside = apart(F.col("cum_here"), F.col("all_cum")), apart(F.col("cum_here") - F.col("here"), F.col("all_cum") - F.col("all_here"))
+    shifts = met.groupBy("site_id", "measure").agg(F.max(F.greatest(at, beside)).alias("shift"))
+    base = rows.select("site_id").distinct().select("site_id", F.explode(F.array(*map(F.lit, MEASURES))).alias("measure"))
+    n = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return (base.join(n_site, ["site_id", "measure"], "left").join(shifts, ["site_id", "measure"], "left").join(F.broadcast(n_all), "measure", "left")
+            .select("site_id", "measure", n("n_site").alias("n_site"), (n("n_all") - n("n_site")).alias("n_other"), "shift"))
+
+
+def training_label_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each sample's class as delivered and as pathology confirmed it last, and which one to train on.
+
+    Confirmations are folded to one per log entry, then to one per sample, before they meet the samples.
+    """
+    latest = lambda rows, key: rows.groupBy(key).agg(F.max(F.struct("confirmed_at", "confirmation_id", "confirmed")).alias("last")).select(key, "last.*")
+    arrived = read_table(spark, root, CONFIRMATIONS).select("score_id", "confirmed_at", "confirmation_id", F.col("label").alias("confirmed"))
+    entries = read_table(spark, root, SCORES).select("score_id", F.col("sample_id").alias("id")).distinct()
+    confirmed = latest(latest(arrived, "score_id").join(entries, "score_id"), "id").select("id", "confirmed")
+    kind = clean_class("diagnosis")
+    delivered = prepare.dedup_samples(_samples(spark, root), ["diagnosis"]).select(
+        "id", F.when(kind == "M", 1.0).when(kind == "B", 0.0).alias("delivered"))
+    return delivered.groupBy("id").agg(F.max("delivered").alias("delivered")).join(confirmed, "id", "left").select(
+        "id", "delivered", "confirmed", F.coalesce("confirmed", "delivered").alias("label"),
+        F.coalesce(F.col("confirmed") != F.col("delivered"), F.lit(False)).alias("conflict"))
+
+
+def leak_free_split(spark: SparkSession, root: str) -> DataFrame:
+    """The training and test sides of all valid samples, with every biopsy on one side only, even if
+    it was registered under several ids."""
+    found = twins.biopsy_ids(prepare.valid_samples(_samples(spark, root)))
+    return found.select("id", "biopsy_id", split_side(split_hash("biopsy_id")).alias("split"))

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from compare import assert_same
-from tabclassify.plans import documents, reference_sql, reference_sql_names, samples, score_log
+from tabclassify.plans import documents, monitoring, reference_sql, reference_sql_names, samples, score_log
 
-MODULES = (score_log, samples, documents)
+MODULES = (score_log, monitoring, samples, documents)
 
 
 def _job(name):

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabclassify.operators import delivery
+from tabclassify.operators import delivery, models
 from tabclassify.operators.classify import classify
 from tabclassify.plans import diagnosis, ingest, samples, score_log
 from tabclassify.sources.csv import read_csv, write_csv
@@ -47,14 +47,40 @@ def test_classify_from_csv(spark, tmp_path):
     table = table.select(F.upper(F.trim("diagnosis")).alias("diagnosis"), "radius_mean", "concavity_mean", "texture_mean") \
         .where("diagnosis in ('B', 'M')")
     loaded = read_csv(spark, write_csv(table, str(tmp_path / "csv")))
-    row = classify(loaded, target="diagnosis").first()
+    row = classify(loaded, target="diagnosis").report.first()
     assert row.positive_class == "M" and row.tp + row.fp + row.fn + row.tn == row.n_test and row.accuracy > 0.8
-    other = classify(loaded, target="diagnosis", positive_label="B").first()
+    other = classify(loaded, target="diagnosis", positive_label="B").report.first()
     assert other.positive_class == "B" and other.n_test == row.n_test
     with pytest.raises(ValueError, match="exactly two classes"):
         classify(loaded.where("diagnosis = 'B'"), target="diagnosis")
 
 
+def made_up_classes(spark, n=400):
+    """Two numbers that tell nothing, and a class drawn at random."""
+    noise = lambda salt: (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1000)) / 1000.0)
+    return spark.range(n).select(F.col("id").alias("Sample"), noise(1).alias("a.b"), noise(2).alias("c"), (noise(3) < 0.3).cast("double").alias("Label"))
+
+
+def test_classify_never_learns_from_the_target_or_the_id(spark):
+    table = made_up_classes(spark)
+    result = classify(table, target="label", id_col="sample")
+    assert result.model.numFeatures == 2 and result.report.first().accuracy < 0.9
+    scored = result.scored.collect()
+    assert result.scored.columns == ["Sample", "label", "score", "prediction"] and len(scored) == result.report.first().n_test
+    assert result.report.first().n_train + len(scored) == 400
+    assert all(r.prediction == float(r.score > 0) for r in scored)
+
+
+def test_classify_names_bad_features_and_scores_rows_without_a_class(spark):
+    table = made_up_classes(spark)
+    holes = table.withColumn("c", F.when(F.col("Sample") % 2 == 0, F.col("c")))
+    with pytest.raises(ValueError, match=r"c \(200 rows\)"):
+        classify(holes, target="Label", id_col="Sample")
+    open_rows = table.withColumn("Label", F.when(F.col("Sample") >= 100, F.col("Label")))
+    result = classify(open_rows, target="Label", id_col="Sample", estimator=models.random_forest())
+    assert result.scored.where("label is null").count() == 100 and result.report.first().n_test == result.scored.where("label is not null").count()
+
+
 def test_delivery_jobs(spark):
     root = _root("sf0.01")
     row = ingest.delivery_svm_report(spark, root).first()
