@@ -18,6 +18,7 @@ from tabclassify.llm.near_duplicates import similar_groups
 from tabclassify.llm.quality import judge_documents
 from tabclassify.llm.sentencepieces import encode_documents
 from tabclassify.llm.storage import Workspace
+from tabclassify.llm.text import unused
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 
@@ -29,8 +30,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that many of them repeat."""
-    shorter = drop_repeated_lines(docs, Workspace(spark, "line_dedup")).select(*docs.columns)
+    """The documents without lines that many of them repeat. A document that consisted of such
+    lines to four fifths or more was a copy, and goes."""
+    before = unused(docs, "chars_before")
+    shorter = drop_repeated_lines(docs.withColumn(before, F.length("text")), Workspace(spark, "line_dedup"))
+    copied = (F.length("text") < F.col(before)) & (5 * F.length("text") <= F.col(before))
+    shorter = shorter.where(~F.coalesce(copied, F.lit(False))).select(*docs.columns)
     return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
