@@ -118,12 +118,6 @@ def cumulative_counts(counts: DataFrame, keys: Sequence[str], values: Sequence[s
                     *[(F.col(f"lcum_{v}") + F.col(f"o_{v}")).alias(f"cum_{v}") for v in values]))
 
 
-def group_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """P, N and the number of distinct scores per group."""
-    return counts.groupBy(*keys).agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count("*").alias("n_distinct"))
-
-
 def _rate(num: str, den: str) -> Column:
     return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
 
@@ -138,7 +132,8 @@ def roc_curve(cum: DataFrame, keys: Sequence[str], kept: DataFrame | None = None
         F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
     origin = totals.select(*keys, F.lit(0).alias("rank"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"))
-    return (points.unionByName(origin).join(totals, keys)
+    # One row per group, so the points never move.
+    return (points.unionByName(origin).join(F.broadcast(totals), keys)
             .select(*keys, "rank", "threshold", "tp", "fp",
                     _rate("tp", "P").alias("tpr"), _rate("fp", "N").alias("fpr")))
 
@@ -172,7 +167,7 @@ def binned_points(cum: DataFrame, keys: Sequence[str], num_bins: int = 1000) ->
     bin_of = lambda r: F.floor(r.cast("double") * F.lit(float(num_bins)) / F.col("rows").cast("double"))
     keep = ((F.col("n_distinct") <= num_bins) | (F.col("rank") == F.col("n_distinct"))
             | (bin_of(rows_incl) != bin_of(rows_excl)))
-    return cum.join(totals, keys).where(keep).drop("rows", "n_distinct")
+    return cum.join(F.broadcast(totals), keys).where(keep).drop("rows", "n_distinct")
 
 
 def polyline_auc(points: DataFrame, keys: Sequence[str]) -> DataFrame:

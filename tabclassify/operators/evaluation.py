@@ -55,10 +55,6 @@ def confusion_wide(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "r.label", "r.predicted_0", "r.predicted_1"))
 
 
-def score_curve_counts(df: DataFrame, keys: Sequence[str], score: str = "score") -> DataFrame:
-    return curves.score_counts(df, keys, score=score)
-
-
 def score_auc(df: DataFrame, keys: Sequence[str], score: str = "score") -> DataFrame:
     """(keys, n_scored, P, N, auc): exact trapezoid ROC area of ``score`` per group."""
     cum = curves.cumulative_counts(curves.score_counts(df, keys, score=score), keys)

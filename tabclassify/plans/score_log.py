@@ -224,7 +224,7 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     predicting malignant when score >= t."""
     cum = _model_cumulative(spark, root)
     totals = cum.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    rows = cum.join(totals, "model").select(
+    rows = cum.join(F.broadcast(totals), "model").select(
         "model", F.col("score").alias("threshold"),
         F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
         (F.col("P") - F.col("cum_pos")).alias("fn"), (F.col("N") - F.col("cum_neg")).alias("tn"))

@@ -94,6 +94,12 @@ def latest_run(spark: SparkSession, path: str) -> str | None:
     return next(done, None)
 
 
+def remove_run(spark: SparkSession, path: str) -> None:
+    """Removes a table that the caller itself wrote with ``write_result``."""
+    found, fs = _hadoop_path(spark, path)
+    fs.delete(found, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cuts lineage with a reliable checkpoint in the session's checkpoint folder."""
     checkpoint_root(df.sparkSession)

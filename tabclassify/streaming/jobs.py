@@ -5,8 +5,9 @@ folder are picked up in later micro-batches. Copies of a key (a re-logged
 score, a re-sent sample) are dropped by streaming deduplication, whose state
 of seen keys lives in the checkpoint, so a copy arriving in a later batch or
 after a restart still counts once. Aggregates are kept as streaming state
-too; after each batch the complete aggregate replaces the result table, so a
-replayed batch after a failure writes the same table again.
+too; after each batch the complete aggregate is written as a new table beside
+the ones before, so readers always find one, and a replayed batch after a
+failure writes the same table again. ``read_result`` reads the newest.
 
 Seen-key state grows with the number of distinct keys. Where the session has
 not chosen a state store, the RocksDB store is used so that state lives on
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tabclassify.functions.columns import MEASURES, all_finite, vector_score
 from tabclassify.functions.metrics import outcome_aggs, with_metrics
 from tabclassify.operators import curves, prepare
-from tabclassify.sources.sinks import output_path, write_table
+from tabclassify.sources.sinks import latest_run, output_path, remove_run, write_result
 from tabclassify.sources.tables import SAMPLES, SAMPLES_SCHEMA, SCORES, SCORES_SCHEMA
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+KEPT_RESULTS = 3
+
+# A model's first days set its usual share of errors; later days are compared with it.
+BASELINE_DAYS = 180
+SLACK, ALARM_ABOVE = 0.5, 5.0
 
 
 def table_stream_path(root: str, name: str) -> str:
@@ -53,12 +61,23 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
 
 
-def _overwrite_each_batch(transform, result_path: str):
+def _publish_each_batch(transform, result_path: str):
+    """Writes a new table for each batch. Of those that this query wrote, the last ones stay."""
+    own = []
+
     def write(batch: DataFrame, _epoch: int) -> None:
-        write_table(transform(batch), result_path)
+        own.append(write_result(transform(batch), result_path))
+        while len(own) > KEPT_RESULTS:
+            remove_run(batch.sparkSession, own.pop(0))
     return write
 
 
+def read_result(spark: SparkSession, location: str) -> DataFrame:
+    """The newest result of the stream job at ``location``."""
+    result = f"{location}/result"
+    return spark.read.parquet(latest_run(spark, result) or result)
+
+
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and result folder of a stream job, one per source."""
     return output_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:12])
@@ -79,7 +98,7 @@ def start_score_log_metrics(spark: SparkSession, source: str, location: str,
         "model", "n", "tp", "fp", "fn", "tn", "precision", "recall", "accuracy", "f1")
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{location}/checkpoint")
-              .foreachBatch(_overwrite_each_batch(report, f"{location}/result")))
+              .foreachBatch(_publish_each_batch(report, f"{location}/result")))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -106,7 +125,45 @@ def start_model_auc(spark: SparkSession, source: str, location: str,
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{location}/checkpoint")
-              .foreachBatch(_overwrite_each_batch(report, f"{location}/result")))
+              .foreachBatch(_publish_each_batch(report, f"{location}/result")))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def decline_alarms(days: pd.DataFrame) -> pd.DataFrame:
+    """One model's days after its first ``BASELINE_DAYS``, with the errors above its usual share summed
+    up. Each day adds its excess in standard deviations, less some slack; an alarm starts anew."""
+    days = days.sort_values("day")
+    age = (pd.to_datetime(days["day"]) - pd.to_datetime(days["day"].iloc[0])).dt.days
+    base, later = days[age < BASELINE_DAYS], days[age >= BASELINE_DAYS]
+    usual = (base["n_wrong"].sum() + 1) / (base["n"].sum() + 2)
+    above, excess = (later["n_wrong"] - later["n"] * usual) / np.sqrt(later["n"] * usual * (1 - usual)), []
+    for x in above:
+        before = excess[-1] if excess and excess[-1] <= ALARM_ABOVE else 0.0
+        excess.append(max(0.0, before + x - SLACK))
+    return later.assign(excess=excess, alarm=[x > ALARM_ABOVE for x in excess])
+
+
+def start_model_decline_alarm(spark: SparkSession, source: str, location: str,
+                              max_files_per_trigger: int | None = None,
+                              available_now: bool = True) -> StreamingQuery:
+    """Alarms for models that err more than in their first months, over the score log stream.
+
+    State holds seen score_ids and two counts for each model and day. After each batch the days are
+    gone through again, so a late row changes its own day and all that follow.
+    """
+    _use_disk_state(spark)
+    log = read_stream(spark, source, SCORES_SCHEMA, max_files_per_trigger)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("scored_at") / F.lit(86_400_000_000)).cast("int"))
+    counts = (log.select("score_id", "model", "scored_at", "label", "prediction")
+              .dropDuplicates(["score_id"])
+              .where(F.col("label").isNotNull() & F.col("prediction").isNotNull())
+              .groupBy("model", day.alias("day"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("label") != F.col("prediction")).alias("n_wrong")))
+    report = lambda batch: batch.groupBy("model").applyInPandas(
+        decline_alarms, "model string, day date, n bigint, n_wrong bigint, excess double, alarm boolean")
+    writer = (counts.writeStream.outputMode("complete")
+              .option("checkpointLocation", f"{location}/checkpoint")
+              .foreachBatch(_publish_each_batch(report, f"{location}/result")))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -127,7 +184,7 @@ def start_site_class_counts(spark: SparkSession, source: str, location: str,
         F.count_if(~valid).alias("n_invalid"))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{location}/checkpoint")
-              .foreachBatch(_overwrite_each_batch(lambda b: b, f"{location}/result")))
+              .foreachBatch(_publish_each_batch(lambda b: b, f"{location}/result")))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -163,7 +220,7 @@ def _run(spark: SparkSession, start, name: str, root: str, table: str, **kwargs)
     location = stream_location(spark, name, source)
     query = start(spark, source, location, **kwargs)
     query.awaitTermination()
-    return spark.read.parquet(f"{location}/result")
+    return read_result(spark, location)
 
 
 def stream_score_log_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +233,11 @@ def stream_model_auc(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, start_model_auc, "model_auc", root, SCORES)
 
 
+def stream_model_decline_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which deployed models erred more than they used to, kept current while the log streams in."""
+    return _run(spark, start_model_decline_alarm, "model_decline_alarm", root, SCORES)
+
+
 def stream_site_class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-site benign, malignant and invalid sample counts while samples stream in."""
     return _run(spark, start_site_class_counts, "site_class_counts", root, SAMPLES)

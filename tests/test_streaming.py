@@ -34,7 +34,7 @@ def _run_in_two_sittings(spark, start, table, tmp_path, **kwargs):
     copies = parts[0].head(25)
     _land(table, landing, parts[3:] + [copies], start=3)
     start(spark, landing, location, max_files_per_trigger=2, **kwargs).awaitTermination()
-    return spark.read.parquet(f"{location}/result")
+    return jobs.read_result(spark, location)
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +87,24 @@ def test_stream_sample_scoring_matches_report_model(spark, sf001_path, samples_t
     joined = got.join(scored.withColumnRenamed("margin", "m2").withColumnRenamed("prediction", "p2"), "id")
     assert joined.count() == scored.count()
     assert joined.where("abs(margin - m2) > 1e-9 or prediction != p2").count() == 0
+
+
+def test_stream_alarms_equal_a_plain_sum_over_days(spark, sf001_path, scores_table, tmp_path):
+    # Made-up errors: from 2025 on, every third decision of one model is turned round.
+    table = scores_table.copy()
+    turned = (table["model"] == "linsvc-2024.1") & (table["scored_at"] >= pd.Timestamp("2025-01-01", tz=table["scored_at"].dt.tz)) & (table["score_id"] % 3 == 0)
+    table.loc[turned, "prediction"] = 1 - table.loc[turned, "prediction"]
+    got = {(r.model, str(r.day)): (r.n, r.n_wrong, round(r.excess, 6), r.alarm)
+           for r in _run_in_two_sittings(spark, jobs.start_model_decline_alarm, table, tmp_path).collect()}
+    rows = table.drop_duplicates("score_id").dropna(subset=["label", "prediction"])
+    want = {}
+    for model, own in rows.groupby("model"):
+        day = pd.to_datetime(own["scored_at"], utc=True).dt.floor("D")
+        first = own[day < day.min() + pd.Timedelta(days=180)]
+        p, excess = ((first["label"] != first["prediction"]).sum() + 1) / (len(first) + 2), 0.0
+        for date, part in own[day >= day.min() + pd.Timedelta(days=180)].groupby(day):
+            n, wrong = len(part), int((part["label"] != part["prediction"]).sum())
+            excess = max(0.0, excess + (wrong - n * p) / (n * p * (1 - p)) ** 0.5 - 0.5)
+            want[(model, str(date.date()))] = (n, wrong, round(excess, 6), excess > 5)
+            excess = 0.0 if excess > 5 else excess
+    assert got == want and any(v[3] for v in want.values())
