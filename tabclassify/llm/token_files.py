@@ -27,6 +27,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,7 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 # A file is closed once it holds this many ids, so a writer's memory has a bound.
 IDS_PER_FILE = 2_000_000
 TEXTS_AT_ONCE = 3000
+REMEMBERED_WORDS = 500_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
     ids = ids.astype(np.uint64)
     need = np.ones(n + COUNTS[0], np.uint8)
-    need[:n] = np.maximum(1, np.ceil(np.log2(ids.astype(np.float64) + 1)))
+    need[:n] = np.maximum(1, np.frexp(ids.astype(np.float64))[1])
     # For each place, the selector that takes most ids from there on.
     selector = np.full(n, len(COUNTS) - 1, np.uint8)
     widest, span = need, 1  # the greatest width among the next `span` ids
@@ -118,7 +120,8 @@ class WordEncoder:
 
     The tokenizer ignores case, drops white space and never joins words across
     it, so a text's ids are those of its lower-cased words in turn, and each
-    distinct word needs encoding only once. Nor does it join letters with the
+    distinct word needs encoding only once; words met before are remembered,
+    up to ``REMEMBERED_WORDS`` of them. Nor does it join letters with the
     signs after them. Words of letters alone are encoded together, as each of
     them ends in a token of its own kind; for plain letters the tokenizer's
     clean-up is left out, as it would not change them.
@@ -136,6 +139,10 @@ class WordEncoder:
         vocabulary = self.full.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.known_ids, self.known_lengths = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and how many there are up to each text's end."""
@@ -184,19 +191,33 @@ class WordEncoder:
         """All ids of the texts, an end id after each, and where each text ends."""
         words, last = self.words(texts)
         words = words.dictionary_encode()
-        ids, lengths = self.distinct_ids(words.dictionary)
-        number = words.indices.to_numpy()
-        starts, lengths = np.cumsum(lengths) - lengths, lengths[number]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        place = pc.index_in(words.dictionary, self.known)
+        new = words.dictionary.filter(place.is_null())
+        ids, lengths = self.distinct_ids(new)
+        number = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        number[number < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_ids, self.known_lengths = np.append(self.known_ids, ids.astype(np.uint32)), np.append(self.known_lengths, lengths)
+        number = number[words.indices.to_numpy()]
+        starts, lengths = np.cumsum(self.known_lengths) - self.known_lengths, self.known_lengths[number]
         ends = np.concatenate([[0], np.cumsum(lengths)])[last]
-        found = ids.astype(np.uint32)[runs(starts[number], lengths)]
+        found = self.known_ids[runs(starts[number], lengths)]
         return np.insert(found, ends, END_ID), ends + np.arange(1, len(texts) + 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(tokenizer_file)
+
+
 def _write(folder: str, tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, plain = file_system(folder)
         fs.create_dir(plain, recursive=True)
-        part, encoder, waiting, size, number = TaskContext.get().partitionId(), WordEncoder(tokenizer_file), [], 0, 0
+        part, encoder, waiting, size, number = TaskContext.get().partitionId(), _encoder(tokenizer_file), [], 0, 0
 
         def flush() -> pa.RecordBatch:
             ids = np.concatenate([w[2] for w in waiting])
