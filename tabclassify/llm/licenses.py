@@ -3,9 +3,10 @@
 Texts are read as lower-cased words of letters and digits, so punctuation and
 line breaks never hide a name. An ordered list of signature rules, regular
 expressions over these words, is tried on each document; a rule runs only
-where its keyword occurs, and only on the words around such keywords. When one match lies inside another, the longer one counts; of rules that
-match the same words, the earlier in the list. A few plain phrases are also
-counted at every place, whatever the rules make of them.
+where its keyword occurs, and only on the words around such keywords. When one
+match lies inside another, the longer one counts; of rules that match the same
+words, the earlier in the list. A few plain phrases are also counted at every
+place, whatever the rules make of them.
 
 Null and empty texts have no words, no labels and a score of 0. Every row is
 scanned by itself, so repeated rows give equal results.
@@ -22,6 +23,8 @@ from tabclassify.llm.text import alnum_words, let, unused, whole_text
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+# The rarest word of each phrase.
+PHRASE_KEYWORDS = {"cc", "general", "reserved"}
 
 # Licence names as written in prose and identifiers: label, keyword that must occur, pattern.
 # Each word of a pattern ends with a space, [^#|]+ stands for any word, and hyphens and dots
@@ -105,6 +108,15 @@ FORMS = [
 ]
 # Short names that mean other things as well, and so count only after words that tell of a licence.
 AMBIGUOUS = [("mpl", "mpl", "mpl "), ("epl", "epl", "epl ")]
+# Identifiers that are common words or letters elsewhere.
+IDENTIFIERS = [("mit", "mit "), ("isc", "isc "), ("zlib", "zlib "), ("boost-1.0", "bsl 1 0 "), ("artistic-2.0", "artistic 2 0 ")]
+# Sentences of licence texts that do not name themselves.
+TEXTS = [
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy ", 0.9),
+    ("isc", "permission", "permission to use copy modify and (or )?distribute this software for any purpose with or without fee ", 0.9),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted ", 0.9),
+    ("bsd-3-clause", "endorse", "neither the name ([^#|]+ ){1,16}may be used to endorse or promote products ", 0.9),
+]
 # Statements that name no licence.
 NOTICES = [
     ("reserved", "reserved", "copyright ([^#|]+ ){1,8}all rights reserved ", 0.9),
@@ -144,7 +156,8 @@ def signature_rules() -> list[Rule]:
     names = licence_names()
     rules = [Rule(label, keyword, form.format(name), score) for form, score in FORMS for label, keyword, name in names]
     rules += [Rule(label, keyword, form.format(name), score) for form, score in FORMS[:-1] for label, keyword, name in AMBIGUOUS]
-    return rules + [Rule(*notice) for notice in NOTICES]
+    rules += [Rule(label, "spdx", FORMS[0][0].format(name), FORMS[0][1]) for label, name in IDENTIFIERS]
+    return rules + [Rule(*sentence) for sentence in TEXTS + NOTICES]
 
 
 def over_places(pattern: str) -> str:
@@ -200,7 +213,7 @@ def licence_findings(text: Column, rules: list[Rule] | None = None) -> Column:
     """A struct for one text: ``n_words``; ``phrases``, the places of each plain phrase's first
     words; ``matches`` of the rules; and the ``labels`` and ``score`` that remain of these."""
     rules = signature_rules() if rules is None else rules
-    keywords = sorted({r.keyword for r in rules} | {phrase.split()[-1] for phrase in PHRASES} | {"cc"})
+    keywords = sorted({r.keyword for r in rules} | PHRASE_KEYWORDS)
 
     def of(words: Column) -> Column:
         hits = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(keywords), i)))
