@@ -15,7 +15,7 @@ def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], column: str | int, size: int) -> Iterator[pa.RecordBatch]:
     """The rows in portions of about ``size`` bytes of a text column; a longer text is one of its own."""
     for batch in batches:
         if len(batch):

@@ -14,6 +14,9 @@ the border, which follows from how each of them was merged. Exactly one
 encoding of a text passes this test at every border, and it is the one that
 merging gives. Characters outside the vocabulary become byte pieces.
 
+Words of more than ``LONG_WORD`` characters, as in texts without spaces, are
+encoded by the library itself, with the same result.
+
 Null and empty texts have no pieces and decode to the empty text. A text that
 itself holds the sign for a space decodes with a space in its place.
 """
@@ -30,15 +33,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclassify.llm.ragged import runs
+from tabclassify.llm.ragged import portions, runs
 from tabclassify.llm.text import unused, whole_text
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 SPACE_SIGN = "▁"
-# Words of a batch are matched in groups of about this many characters.
-MATCHED_CHARS = 1_500_000
-REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 2000
+# Words are matched in groups of about this many characters, which bounds the edges at hand.
+MATCHED_CHARS = 250_000
+# Matching goes through a word place by place, so words longer than this are left to the library.
+LONG_WORD = 2000
+REMEMBERED_WORDS = 200_000
+REMEMBERED_CHARS = 4_000_000
+BYTES_AT_ONCE = 4_000_000
 _NONE, _START, _UNKNOWN = -1, -2, -3
 _LAST = np.iinfo(np.int64).max
 
@@ -61,7 +67,7 @@ class Vocabulary:
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=model_file)
-        every = range(model.get_piece_size())
+        self.model, every = model, range(model.get_piece_size())
         self.byte_ids = np.zeros(256, np.int64)
         for i in every:
             if model.is_byte(i):
@@ -225,21 +231,30 @@ class Encoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.chars = 0
         self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
 
     def learn(self, words: list[str]) -> None:
         new = list(set(words).difference(self.known))
+        self.chars += sum(map(len, new))
+        if long := [w for w in new if len(w) > LONG_WORD]:
+            # The library puts the first sign for a space itself.
+            found = self.vocabulary.model.encode([w.removeprefix(SPACE_SIGN) for w in long], num_threads=1)
+            self._add(long, np.array([i for ids in found for i in ids], np.int64), np.array(list(map(len, found)), np.int64))
+            new = [w for w in new if len(w) <= LONG_WORD]
         sizes = np.cumsum([len(w) for w in new]) // MATCHED_CHARS if new else []
         for group in np.split(np.arange(len(new)), np.flatnonzero(np.diff(sizes)) + 1) if new else []:
             part = [new[i] for i in group]
-            ids, lengths = encode_words(part, self.vocabulary)
-            self.known.update(zip(part, range(len(self.lengths), len(self.lengths) + len(part))))
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
-            self.flat, self.lengths = np.concatenate([self.flat, ids]), np.concatenate([self.lengths, lengths])
+            self._add(part, *encode_words(part, self.vocabulary))
+
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
+        self.flat, self.lengths = np.concatenate([self.flat, ids]), np.concatenate([self.lengths, lengths])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text ends."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
             self.forget()
         split = [self.WORD.findall(SPACE_SIGN + t.replace(" ", SPACE_SIGN)) if t else [] for t in texts]
         coded = pa.array([w for s in split for w in s], pa.string()).dictionary_encode()
@@ -265,14 +280,13 @@ def _encoder(model_file: str) -> Encoder:
 def _codec(model_file: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                ids, ends = encoder.encode(rows.column(rows.num_columns - 1).to_pylist())
-                plain, offsets = ids.tolist(), [0, *ends.tolist()]
-                texts = [decode(plain[a:b], encoder.vocabulary) for a, b in zip(offsets[:-1], offsets[1:])]
-                pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pieces, pa.array(texts, pa.string())], schema=schema)
+        source = len(schema) - 2
+        for rows in portions(batches, source, BYTES_AT_ONCE):
+            ids, ends = encoder.encode(rows.column(source).to_pylist())
+            plain, offsets = ids.tolist(), [0, *ends.tolist()]
+            texts = [decode(plain[a:b], encoder.vocabulary) for a, b in zip(offsets[:-1], offsets[1:])]
+            pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pieces, pa.array(texts, pa.string())], schema=schema)
     return run
 
 
