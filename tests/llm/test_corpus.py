@@ -239,6 +239,9 @@ def test_damaged_records_are_refused():
     ("SPDX-License-Identifier: CC-BY-NC-4.0", {"cc-by-nc-4.0"}),
     ("the BSD license, GNU GPL or LGPL", {"bsd", "gpl", "lgpl"}), ("New BSD License; GNU LGPLv3; GNU AGPL v3", {"bsd-3-clause", "lgpl-3.0", "agpl-3.0"}),
     ("Apache License and Mozilla Public License", {"apache", "mpl"}), ("under the EPL", {"epl"}), ("an EPL match", set()),
+    ("SPDX-License-Identifier: MIT", {"mit"}), ("# SPDX-License-Identifier: ISC\n", {"isc"}), ("at MIT, by the ISC", set()),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", {"mit"}),
+    ("Redistribution and use in source and binary forms, with or without\n modification, are permitted provided", {"bsd"}),
     ("a license to nothing", set()), (None, set()), ("", set())])
 def test_licences(spark, text, labels):
     row = licenses.scan_licences(spark.createDataFrame([(text,)], "text string")).first().licences
