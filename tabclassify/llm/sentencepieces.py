@@ -39,11 +39,11 @@ from tabclassify.sources.tables import DOCUMENTS, read_table
 
 SPACE_SIGN = "▁"
 # Words are matched in groups of about this many characters, which bounds the edges at hand.
-MATCHED_CHARS = 250_000
+MATCHED_CHARS = 500_000
 # Matching goes through a word place by place, so words longer than this are left to the library.
 LONG_WORD = 2000
-REMEMBERED_WORDS = 200_000
-REMEMBERED_CHARS = 4_000_000
+REMEMBERED_WORDS = 500_000
+REMEMBERED_CHARS = 6_000_000
 BYTES_AT_ONCE = 4_000_000
 _NONE, _START, _UNKNOWN = -1, -2, -3
 _LAST = np.iinfo(np.int64).max
@@ -180,7 +180,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     length = np.where(piece == _UNKNOWN, 1, vocabulary.lengths[piece])
 
     # Edges in order of their place within a word, so all words advance together.
-    offset = place - np.repeat(starts, sizes + 1)[place]
+    offset = (place - np.repeat(starts, sizes + 1)[place]).astype(np.int32 if sizes.max(initial=0) > 30_000 else np.int16)
     by_place = np.argsort(offset, kind="stable")
     place, piece, length = place[by_place], piece[by_place], length[by_place]
     bounds = np.searchsorted(offset[by_place], np.arange(int(sizes.max(initial=0)) + 1))
@@ -207,7 +207,7 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     if not found:
         return np.zeros(0, np.int64), np.zeros(len(words), np.int64)
     at, word, now = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(at)
+    order = np.argsort(at, kind="stable")
     at, word, now = at[order], word[order], now[order]
     ids, count = vocabulary.ids[now], np.ones(len(now), np.int64)
     if len(odd := np.flatnonzero(now == _UNKNOWN)):
@@ -234,8 +234,8 @@ class Encoder:
         self.chars = 0
         self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
 
-    def learn(self, words: list[str]) -> None:
-        new = list(set(words).difference(self.known))
+    def learn(self, words: set[str]) -> None:
+        new = list(words.difference(self.known))
         self.chars += sum(map(len, new))
         if long := [w for w in new if len(w) > LONG_WORD]:
             # The library puts the first sign for a space itself.
@@ -257,10 +257,9 @@ class Encoder:
         if len(self.known) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
             self.forget()
         split = [self.WORD.findall(SPACE_SIGN + t.replace(" ", SPACE_SIGN)) if t else [] for t in texts]
-        coded = pa.array([w for s in split for w in s], pa.string()).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self.learn(distinct)
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        words = [w for s in split for w in s]
+        self.learn(set(words))
+        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         ends = np.concatenate([[0], np.cumsum(self.lengths[number])])
         return (self.flat[runs(self.starts[number], self.lengths[number])],
                 ends[np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))])
