@@ -39,11 +39,11 @@ from tabclassify.sources.tables import DOCUMENTS, read_table
 
 SPACE_SIGN = "▁"
 # Words are matched in groups of about this many characters, which bounds the edges at hand.
-MATCHED_CHARS = 500_000
+MATCHED_CHARS = 800_000
 # Matching goes through a word place by place, so words longer than this are left to the library.
 LONG_WORD = 2000
-REMEMBERED_WORDS = 500_000
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_WORDS = 900_000
+REMEMBERED_CHARS = 9_000_000
 BYTES_AT_ONCE = 4_000_000
 _NONE, _START, _UNKNOWN = -1, -2, -3
 _LAST = np.iinfo(np.int64).max
@@ -94,7 +94,7 @@ class Vocabulary:
             self.codes[row, :len(p)] = list(map(ord, p))
         self.numbers = np.array([n for _, n in self.pieces], np.int64)
         self.decoded = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                        else b"" if model.is_control(i) else model.id_to_piece(i).encode() for i in every]
+                        else b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE_SIGN, " ").encode() for i in every]
 
     def _merged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * len(self.ids) + b
@@ -266,8 +266,7 @@ class Encoder:
 
 
 def decode(ids: list[int], vocabulary: Vocabulary) -> str:
-    text = b"".join(map(vocabulary.decoded.__getitem__, ids)).decode("utf-8", "replace")
-    return text.replace(SPACE_SIGN, " ").removeprefix(" ")
+    return b"".join(map(vocabulary.decoded.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
