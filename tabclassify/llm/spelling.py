@@ -26,7 +26,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclassify.llm.ragged import runs
@@ -192,7 +193,7 @@ def near_pairs(entries: list[str], searches: list[str]) -> tuple[np.ndarray, np.
 
 def _search(rows: pa.Table) -> pa.Table:
     search = rows.column("search").combine_chunks()
-    entries, searches = rows.filter(pa.compute.invert(search)), rows.filter(search)
+    entries, searches = rows.filter(pc.invert(search)), rows.filter(search)
     a, b = near_pairs(entries.column("word").to_pylist(), searches.column("word").to_pylist()) \
         if len(entries) and len(searches) else (np.zeros(0, np.int64),) * 2
     a, b = searches.take(pa.array(a)), entries.take(pa.array(b))
