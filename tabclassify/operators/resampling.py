@@ -10,7 +10,6 @@ by what the draws change in the area over the ranges.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
