@@ -24,12 +24,12 @@ itself holds the sign for a space decodes with a space in its place.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,8 +93,8 @@ class Vocabulary:
         for row, (p, _) in enumerate(self.pieces):
             self.codes[row, :len(p)] = list(map(ord, p))
         self.numbers = np.array([n for _, n in self.pieces], np.int64)
-        self.decoded = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                        else b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE_SIGN, " ").encode() for i in every]
+        self.decoded = pa.array([bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
+                                 else model.id_to_piece(i).replace(SPACE_SIGN, " ").encode() for i in every], pa.binary())
 
     def _merged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * len(self.ids) + b
@@ -220,11 +220,24 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.bincount(word, count, len(words)).astype(np.int64)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, each with the signs for the spaces before it, and the number of
+    words in each text. Spaces at a text's end are a word of their own."""
+    split = pc.split_pattern(pc.replace_substring(texts, SPACE_SIGN, " "), " ")
+    fields, sizes = split.flatten(), split.value_lengths().to_numpy()
+    word = pc.not_equal(fields, "").to_numpy(zero_copy_only=False)
+    word[np.cumsum(sizes) - 1] = True
+    at, owner = np.flatnonzero(word), np.repeat(np.arange(len(texts)), sizes)
+    signs = np.diff(at, prepend=-1)
+    full = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)[owner[at]]
+    at, signs = at[full], signs[full]
+    words = pc.binary_join_element_wise(pc.binary_repeat(SPACE_SIGN, pa.array(signs)), fields.take(pa.array(at)), "")
+    return words.dictionary_encode(), np.bincount(owner[at], minlength=len(texts))
+
+
 class Encoder:
     """Encodes texts, remembering the words it has met."""
 
-    WORD = re.compile(f"{SPACE_SIGN}*[^{SPACE_SIGN}]+|{SPACE_SIGN}+")
-
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.forget()
@@ -234,8 +247,8 @@ class Encoder:
         self.chars = 0
         self.flat, self.starts, self.lengths = (np.zeros(0, np.int64) for _ in range(3))
 
-    def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.known))
+    def learn(self, words: list[str]) -> None:
+        new = [w for w in words if w not in self.known]
         self.chars += sum(map(len, new))
         if long := [w for w in new if len(w) > LONG_WORD]:
             # The library puts the first sign for a space itself.
@@ -252,21 +265,30 @@ class Encoder:
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
         self.flat, self.lengths = np.concatenate([self.flat, ids]), np.concatenate([self.lengths, lengths])
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text ends."""
         if len(self.known) > REMEMBERED_WORDS or self.chars > REMEMBERED_CHARS:
             self.forget()
-        split = [self.WORD.findall(SPACE_SIGN + t.replace(" ", SPACE_SIGN)) if t else [] for t in texts]
-        words = [w for s in split for w in s]
-        self.learn(set(words))
-        number = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        words, sizes = split_words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(distinct)
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         ends = np.concatenate([[0], np.cumsum(self.lengths[number])])
-        return (self.flat[runs(self.starts[number], self.lengths[number])],
-                ends[np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))])
+        return self.flat[runs(self.starts[number], self.lengths[number])], ends[np.cumsum(sizes)]
 
 
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
-    return b"".join(map(vocabulary.decoded.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+def decode(ids: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> pa.Array:
+    """The texts that ``ids`` give back; each text's ids end at one of ``ends``."""
+    parts = vocabulary.decoded.take(pa.array(ids))
+    # The bytes of all pieces lie side by side, so texts only need the places where they end.
+    _, places, data = parts.buffers()
+    bounds = np.frombuffer(places, np.int32)[np.concatenate([[0], ends])] if len(ids) else np.zeros(len(ends) + 1, np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), data])
+    texts = pc.if_else(pc.starts_with(texts, b" "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # byte pieces that form no character
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -280,11 +302,10 @@ def _codec(model_file: str, schema: pa.Schema):
         encoder = _encoder(model_file)
         source = len(schema) - 2
         for rows in portions(batches, source, BYTES_AT_ONCE):
-            ids, ends = encoder.encode(rows.column(source).to_pylist())
-            plain, offsets = ids.tolist(), [0, *ends.tolist()]
-            texts = [decode(plain[a:b], encoder.vocabulary) for a, b in zip(offsets[:-1], offsets[1:])]
-            pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pieces, pa.array(texts, pa.string())], schema=schema)
+            ids, ends = encoder.encode(rows.column(source))
+            offsets = np.concatenate([[0], ends]).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pieces, decode(ids, ends, encoder.vocabulary)], schema=schema)
     return run
 
 
