@@ -9,7 +9,10 @@ already loaded always counts as the original; of files that land together,
 the one received first does.
 
 Lines already loaded add nothing, so landing the same files again is harmless,
-and a delivery may land in parts, as long as its header comes first. Every
+and a delivery may land in parts, as long as its header comes first. The
+registry tells which batches brought earlier parts of a file; only their lines
+are read again, so a batch of new files costs the same however many were
+loaded before, but for one registry row per file. Every
 write of batch ``e`` goes to an ``epoch=e`` partition with overwrite, and
 reads of earlier state take only epochs before ``e``; a batch replayed after a
 failure or restart therefore rewrites exactly what it wrote before.
@@ -36,11 +39,26 @@ DELIVERY_SCHEMA = T.StructType([
 ])
 
 
-def _earlier(spark: SparkSession, path: str, epoch: int, schema: str) -> DataFrame:
-    """What batches before ``epoch`` wrote; nothing if none has written yet."""
+FILES = "file_id long, file_name string, n_lines long, h1 long, h2 long, epoch int"
+LINES = "file_id long, line_no int, line string, epoch int"
+
+
+def _known_files(spark: SparkSession, location: str, epoch: int) -> DataFrame:
+    """The registry as batches before ``epoch`` left it; empty if none has written yet."""
+    path = f"{location}/files"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, epoch int").parquet(path).where(F.col("epoch") < epoch).drop("epoch")
+        return spark.createDataFrame([], FILES)
+    return spark.read.schema(FILES).parquet(path).where(F.col("epoch") < epoch)
+
+
+def _loaded_lines(spark: SparkSession, location: str, files: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines of ``files`` that earlier batches loaded, read from the folders of those batches alone."""
+    epochs = [r["epoch"] for r in known.join(files, "file_id", "left_semi").select("epoch").distinct().collect()]
+    if not epochs:
+        return spark.createDataFrame([], LINES)
+    path = f"{location}/lines"
+    return (spark.read.schema(LINES).option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in sorted(epochs)])
+            .join(files, "file_id", "left_semi"))
 
 
 def _resent(meta: DataFrame, known: DataFrame) -> DataFrame:
@@ -55,15 +73,15 @@ def _resent(meta: DataFrame, known: DataFrame) -> DataFrame:
 def _ingest_batch(location: str):
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        known = _earlier(spark, f"{location}/files", epoch, "file_id long, file_name string, n_lines long, h1 long, h2 long")
+        known = _known_files(spark, location, epoch)
         # Only headers keep their text; of other lines the place is enough.
-        loaded = _earlier(spark, f"{location}/lines", epoch, "file_id long, line_no int, line string")
+        loaded = _loaded_lines(spark, location, batch.select("file_id").distinct(), known)
         fresh = batch.dropDuplicates(["file_id", "line_no"]).join(loaded.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").persist()
         files = fresh.select("file_id", "file_name", "received_at").dropDuplicates(["file_id"])
         lines = fresh.select("file_id", "line_no", "line")
         meta = delivery.file_meta(files, lines).persist()
         kept = lines.join(_resent(meta, known), "file_id", "left_anti")
-        headers = loaded.where("line_no = 1").unionByName(kept.where("line_no = 1"))
+        headers = loaded.where("line_no = 1").select(*kept.columns).unionByName(kept.where("line_no = 1"))
         parsed = delivery.parse_lines(kept, delivery.header_positions(headers)).persist()
         part = f"epoch={epoch}"
         write_table(delivery.accepted_rows(parsed), f"{location}/samples/{part}")

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tabclassify.functions.columns import MEASURES
 from tabclassify.plans import diagnosis, samples, score_log
-from tabclassify.streaming import jobs
+from tabclassify.streaming import ingest, jobs
 
 
 def _land(table: pd.DataFrame, folder: str, parts: list[pd.DataFrame], start: int = 0) -> None:
@@ -108,3 +109,26 @@ def test_stream_alarms_equal_a_plain_sum_over_days(spark, sf001_path, scores_tab
             want[(model, str(date.date()))] = (n, wrong, round(excess, 6), excess > 5)
             excess = 0.0 if excess > 5 else excess
     assert got == want and any(v[3] for v in want.values())
+
+
+def test_new_deliveries_need_no_lines_of_other_files(spark, tmp_path):
+    # Made-up deliveries. The lines stored by the first batch are damaged on purpose once it is done.
+    landing, location = str(tmp_path / "landing"), str(tmp_path / "job")
+    row = lambda i: f"{i},B," + ",".join(["1.5"] * len(MEASURES))
+    header = "id,diagnosis," + ",".join(MEASURES)
+
+    def land(wave, file_id, lines):
+        rows = [(file_id, 1, f"{file_id}.csv", None, no, line) for no, line in lines]
+        spark.createDataFrame(rows, ingest.DELIVERY_SCHEMA).write.parquet(f"{landing}/wave={wave}")
+        ingest.start_delivery_ingest(spark, f"{landing}/wave=*", location).awaitTermination()
+        return {(r.file_id, r.line_no, r.id) for r in ingest.ingested_samples(spark, location).collect()}
+
+    first = land(0, 1, [(1, header), (2, row(11))])
+    assert first == {(1, 2, 11)}
+    stored = [p for p in (tmp_path / "job" / "lines" / "epoch=0").iterdir() if p.name.startswith("part-")]
+    for part in stored:
+        part.write_bytes(b"damaged")
+    assert land(1, 2, [(1, header), (2, row(21))]) == first | {(2, 2, 21)}
+    # The rest of the second delivery, with a line that is already loaded.
+    assert land(2, 2, [(2, row(21)), (3, row(22)), (4, "x")]) == first | {(2, 2, 21), (2, 3, 22)}
+    assert [(r.file_id, r.line_no) for r in ingest.quarantined_lines(spark, location).collect()] == [(2, 4)]
