@@ -82,7 +82,7 @@ def classify(table: DataFrame, target: str, id_col: str | None = None, estimator
         packed = VectorAssembler(inputCols=[f"f{i}" for i in range(len(features))], outputCol="features").transform(spread)
         packed = packed.select("key", "split", "label", "features")
         train = packed.where("split = 'train' and label is not null")
-        model, n_train = (estimator or models.linear_svm()).fit(train), train.count()
+        model, n_train = (estimator or models.linear_svm()).fit(models.in_full_partitions(train)), train.count()
         judged = model.transform(packed.where("split <> 'train' or label is null"))
         values = "probability" if "probability" in judged.columns else "rawPrediction"
         scored = judged.select(F.col("key").alias(id_col or "key"), "label", vector_to_array(values)[1].alias("score"), "prediction")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tabclassify.functions.columns import MEASURES
 from tabclassify.operators import prepare
 
+ROWS_PER_TASK = 250_000
+
 
 def training_table(samples: DataFrame, extra: Sequence[str] = (), measures: Sequence[str] = MEASURES,
                    train_percent: int = 80, num_folds: int = 5) -> DataFrame:
@@ -39,9 +41,19 @@ def linear_svm(reg_param: float = 0.0, max_iter: int = 50, tol: float = 1e-6,
                      tol=tol, threshold=threshold, fitIntercept=True, standardization=True)
 
 
+def in_full_partitions(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions of about ``ROWS_PER_TASK`` rows, never more than they have.
+
+    An iterative fit passes over its rows dozens of times, and on small partitions each pass
+    mostly starts tasks. Counting also fills the cache of a persisted table in parallel first.
+    """
+    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+
+
 def fit_linear_svm(train: DataFrame, reg_param: float = 0.0, max_iter: int = 50,
                    threshold: float = 0.0) -> LinearSVCModel:
-    return linear_svm(reg_param, max_iter, threshold=threshold).fit(train)
+    """Fits the SVM on ``train``, which should be persisted."""
+    return linear_svm(reg_param, max_iter, threshold=threshold).fit(in_full_partitions(train))
 
 
 def svm_scores(model: LinearSVCModel, rows: DataFrame, keep: Sequence[str] = ("id", "label"),
