@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,37 +150,38 @@ def trapezoid_auc(cum: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("area2"))
 
 
-def binned_points(cum: DataFrame, keys: Sequence[str], num_bins: int = 1000) -> DataFrame:
-    """Keeps at most ``num_bins + 1`` points of each group's curve, each exactly on it.
+def binned_counts(scored: DataFrame, keys: Sequence[str], num_bins: int = 1000) -> DataFrame:
+    """``cumulative_counts`` over at most ``num_bins`` score ranges of each group, without its whole curve.
 
-    Groups with ``num_bins`` or fewer distinct scores keep every point. Otherwise a
-    point is kept when the rows at or above it cross into a new ``1/num_bins`` share
-    of the group's rows, and the lowest score's point is always kept; so consecutive
-    kept points skip at most a ``1/num_bins`` share of the rows plus one distinct score.
+    ``scored`` holds ``keys``, ``label`` and ``score``. A range starts at a score of the group, given as
+    ``score``, so its sums are exactly those of the full curve at that score. Ranges hold about equal
+    numbers of rows, by a sketch of the scores, and a group with ``num_bins`` or fewer distinct scores
+    has one for each. Only sketches and counts per range move between machines.
     """
-    keys = list(keys)
-    totals = cum.groupBy(*keys).agg(
-        (F.sum("pos") + F.sum("neg")).alias("rows"), F.count("*").alias("n_distinct"))
-    rows_incl = F.col("cum_pos") + F.col("cum_neg")
-    rows_excl = rows_incl - F.col("pos") - F.col("neg")
-    bin_of = lambda r: F.floor(r.cast("double") * F.lit(float(num_bins)) / F.col("rows").cast("double"))
-    keep = ((F.col("n_distinct") <= num_bins) | (F.col("rank") == F.col("n_distinct"))
-            | (bin_of(rows_incl) != bin_of(rows_excl)))
-    return cum.join(F.broadcast(totals), keys).where(keep).drop("rows", "n_distinct")
-
-
-def polyline_auc(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Trapezoid area under a subset of ROC points (origin implied), via a self-join of
-    each kept point to the kept point before it."""
-    keys = list(keys)
-    numbered = points.withColumn(
-        "k", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("threshold").desc())))
-    prev = numbered.select(*keys, (F.col("k") + 1).alias("k"),
-                           F.col("tp").alias("tp0"), F.col("fp").alias("fp0"))
-    seg = numbered.join(prev, [*keys, "k"], "left").fillna(0, subset=["tp0", "fp0"])
-    width = (F.col("fp") - F.col("fp0")).cast("double")
-    height2 = (F.col("tp") + F.col("tp0")).cast("double")
-    return (seg.groupBy(*keys).agg(F.sum(width * height2).alias("area2"),
-                                   F.max("tp").alias("P"), F.max("fp").alias("N"))
-            .withColumn("auc", F.try_divide(F.col("area2"), F.lit(2.0) * F.col("P") * F.col("N")))
-            .drop("area2"))
+    keys, score = list(keys), F.col("score")
+    usable = score.isNotNull() & ~F.isnan(score) & F.col("label").isNotNull()
+    # Adding 0.0 makes the two zeros one.
+    rows = scored.where(usable).select(*keys, "label", (score + F.lit(0.0)).alias("score")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shares = [i / num_bins for i in range(1, num_bins)]
+        sketches = rows.groupBy(*keys).agg(
+            F.min("score").alias("lowest"), F.approx_count_distinct("score").alias("n_distinct"),
+            F.percentile_approx("score", shares, 20 * num_bins).alias("quantiles"))
+        # The distinct count is itself a sketch, so groups near the limit are looked at as well.
+        few = sketches.where(F.col("n_distinct") <= 2 * num_bins).select(*keys)
+        every = rows.join(F.broadcast(few), keys, "left_semi").groupBy(*keys).agg(F.collect_set("score").alias("every"))
+        starts = F.when(F.size("every") <= num_bins, F.col("every")).otherwise(
+            F.array_distinct(F.concat(F.array("lowest"), "quantiles")))
+        ranges = sketches.join(every, keys, "left").select(*keys, F.array_sort(starts).alias("starts"))
+        # Binary search for the last start at or below the score.
+        steps = F.array(*[F.lit(1 << b) for b in reversed(range(num_bins.bit_length()))])
+        place = F.aggregate(steps, F.lit(0), lambda i, step: F.when(
+            F.coalesce(F.get("starts", i + step) <= F.col("score"), F.lit(False)), i + step).otherwise(i))
+        placed = rows.join(F.broadcast(ranges), keys).select(*keys, "label", F.get("starts", place).alias("score"))
+        counts = materialize(score_counts(placed, keys))
+    finally:
+        rows.unpersist()
+    # At most num_bins rows per group from here on.
+    above = Window.partitionBy(*keys).orderBy(F.col("score").desc())
+    return counts.select(*keys, "score", "pos", "neg", F.row_number().over(above).alias("rank"),
+                         F.sum("pos").over(above).alias("cum_pos"), F.sum("neg").over(above).alias("cum_neg"))

@@ -246,9 +246,7 @@ def roc_points_reduced(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_points_binned(spark: SparkSession, root: str, num_bins: int = 1000) -> DataFrame:
     """At most about ``num_bins`` points per model, each exactly on the full curve."""
-    cum = _model_cumulative(spark, root)
-    kept = curves.binned_points(cum, MODEL, num_bins)
-    return curves.roc_curve(cum, MODEL, kept=kept).drop("rank")
+    return curves.roc_curve(curves.binned_counts(_scored(spark, root), MODEL, num_bins), MODEL).drop("rank")
 
 
 def auc_trapezoid(spark: SparkSession, root: str) -> DataFrame:
@@ -269,11 +267,8 @@ def auc_margin(spark: SparkSession, root: str) -> DataFrame:
 
 def auc_margin_binned(spark: SparkSession, root: str, num_bins: int = 1000) -> DataFrame:
     """ROC area of each model's score over at most ``num_bins`` thresholds."""
-    cum = _model_cumulative(spark, root)
-    points = curves.roc_curve(cum, MODEL, kept=curves.binned_points(cum, MODEL, num_bins))
-    area = curves.polyline_auc(points.where(F.col("threshold").isNotNull()), MODEL)
-    return (area.where(F.col("auc").isNotNull())
-            .select("model", (F.col("P") + F.col("N")).cast("bigint").alias("n_scored"), "auc"))
+    area = curves.trapezoid_auc(curves.binned_counts(_scored(spark, root), MODEL, num_bins), MODEL)
+    return area.where(F.col("auc").isNotNull()).select("model", F.col("n_scored").cast("bigint"), "auc")
 
 
 def model_auc_ranking(spark: SparkSession, root: str) -> DataFrame:

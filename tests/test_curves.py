@@ -132,11 +132,25 @@ def test_binned_points_lie_on_curve_and_keep_area(spark):
     rows = [("m", float(rng.random() < 0.3), float(rng.random())) for _ in range(5000)]
     df = spark.createDataFrame(rows, "g string, label double, score double")
     cum = cum_of(df)
-    full = {r.rank: (r.cum_pos, r.cum_neg) for r in cum.collect()}
-    kept = curves.binned_points(cum, ["g"], num_bins=100).collect()
-    assert len(kept) <= 101
-    assert all(full[r.rank] == (r.cum_pos, r.cum_neg) for r in kept)
-    exact = curves.trapezoid_auc(cum, ["g"]).first().auc
-    approx_points = curves.roc_curve(cum, ["g"], kept=curves.binned_points(cum, ["g"], 100)).drop("rank")
-    approx = curves.polyline_auc(approx_points.where(F.col("threshold").isNotNull()), ["g"]).first().auc
+    full = {r.score: (r.cum_pos, r.cum_neg) for r in cum.collect()}
+    binned = curves.binned_counts(df, ["g"], num_bins=100)
+    kept = binned.collect()
+    assert 95 <= len(kept) <= 101
+    assert all(full[r.score] == (r.cum_pos, r.cum_neg) for r in kept)
+    rows_at = [0, *sorted(r.cum_pos + r.cum_neg for r in kept)]
+    assert rows_at[-1] == 5000 and max(b - a for a, b in zip(rows_at, rows_at[1:])) <= 5000 / 100 + 10
+    exact, approx = (curves.trapezoid_auc(c, ["g"]).first().auc for c in (cum, binned))
     assert abs(approx - exact) < 1e-2
+
+
+def test_groups_with_few_scores_keep_their_whole_curve(spark):
+    # One score makes up nearly all rows; others occur once. Both zeros are one score.
+    few = [("few", float(i % 3 == 0), 0.5) for i in range(3000)] + [("few", 1.0, x) for x in (0.0, -0.0, 0.9, float("inf"))]
+    odd = [("few", 1.0, float("nan")), ("few", None, 0.1), ("one", 0.0, 2.0), ("none", 1.0, None)]
+    crowd = [("crowd", float(i % 2), float(i % 150)) for i in range(1500)]
+    df = spark.createDataFrame(few + odd + crowd, "g string, label double, score double")
+    cols = ["g", "score", "rank", "pos", "neg", "cum_pos", "cum_neg"]
+    row_set = lambda c, g: sorted(map(tuple, c.where(F.col("g").isin(*g)).select(*cols).collect()))
+    binned, cum = curves.binned_counts(df, ["g"], num_bins=100), cum_of(df)
+    assert row_set(binned, ["few", "one", "none"]) == row_set(cum, ["few", "one", "none"])
+    assert len(row_set(binned, ["crowd"])) <= 101
