@@ -56,7 +56,7 @@ def delivered_samples(spark: SparkSession, root: str, valid_only: bool = False)
 def delivery_svm_report(spark: SparkSession, root: str) -> DataFrame:
     """From delivered CSV files to a held-out evaluation of the linear SVM, in one run."""
     samples = delivered_samples(spark, root, valid_only=True).select("id", "class", *MEASURES)
-    return classify(samples, target="class", id_col="id")
+    return classify(samples, target="class", id_col="id").report
 
 
 def sample_table_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -91,6 +91,15 @@ def test_delivery_jobs(spark):
     assert refreshed.where("origin = 'stored'").select(*stored.columns).exceptAll(stored).count() == 0
 
 
+def test_delivery_report_is_a_table_that_can_be_written(spark, tmp_path):
+    report = ingest.delivery_svm_report(spark, _root("sf0.001"))
+    report.write.parquet(str(tmp_path / "report"))
+    written = spark.read.parquet(str(tmp_path / "report"))
+    assert written.columns == ["positive_class", "n_train", "n_test", "tp", "fp", "fn", "tn", "auc_hard", "precision", "recall", "accuracy", "f1"]
+    row = written.first()
+    assert row.positive_class in ("B", "M") and row.tp + row.fp + row.fn + row.tn == row.n_test > 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.001"])
 def test_random_split_replay_laws(spark, scale):
     rows = diagnosis.project_random_split_replay(spark, _root(scale)).collect()
