@@ -122,7 +122,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame, measures: Sequence[str] =
             .where(F.col("text") != "")
             .join(headers, "file_id", "left"))
     value = lambda c: F.when(F.col(f"pos_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"pos_{c}")))
-    parsed = (data.withColumn("fields", split_fields(F.col("text")))
+    # Generated once per line: a plain column would be split again for every value taken from it.
+    parsed = (data.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
               .withColumn("id_text", F.trim(value("id")))
               .withColumn("id", F.when(F.col("id_text").rlike(_INTEGER), F.col("id_text").try_cast("bigint")))
               .withColumn("diagnosis", F.nullif(value("diagnosis"), F.lit(""))))

@@ -41,6 +41,17 @@ def test_long_quoted_field_and_missing_header(spark):
     assert got[(1, 3)][1] == "unclosed quote" and got[(2, 2)][1] == "file without a readable header"
 
 
+def test_each_line_is_split_once_for_all_its_values(spark):
+    # Made-up lines with an id alone.
+    lines = spark.range(2, 5).select(F.lit(1).cast("long").alias("file_id"), F.col("id").cast("int").alias("line_no"), F.concat("id", F.lit(",B")).alias("line"))
+    places = {"id": 1, "diagnosis": 2}
+    headers = spark.range(1, 2).select(F.col("id").alias("file_id"), F.lit(2).alias("n_fields"),
+                                       *[(F.col("id") - 1 + places.get(c, 0)).cast("int").alias(f"pos_{c}") for c in delivery.TARGET_COLUMNS])
+    rows = delivery.accepted_rows(delivery.parse_lines(lines, headers))
+    assert sorted((r.id, r.diagnosis, r.radius_mean) for r in rows.collect()) == [(i, "B", None) for i in (2, 3, 4)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") <= 4
+
+
 def test_classify_from_csv(spark, tmp_path):
     table = samples.split_train_test(spark, _root("sf0.001")).select("id").join(
         spark.read.parquet(_root("sf0.001") + "/tumor_samples.parquet").dropDuplicates(["id"]), "id")
