@@ -43,8 +43,13 @@ def _alike(measure: str) -> Column:
     return F.abs(a - b) <= TOLERANCE * F.greatest(F.abs(a), F.abs(b))
 
 
+def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and a 128-bit hash of the measures, which moves at a fraction of their size."""
+    return rows.select(*columns, F.xxhash64(*MEASURES).alias("key"), F.xxhash64(F.lit("second"), *MEASURES).alias("key2"))
+
+
 def biopsy_ids(samples: DataFrame) -> DataFrame:
-    """(id, biopsy_id) of samples with distinct ids and finite measures: the least id among a
+    """(id, biopsy_id) of samples with finite measures, repeated rows once: the least id among a
     sample, its twins, their twins and so on."""
     samples = samples.select("id", *[(F.col(m) + 0.0).alias(m) for m in MEASURES])
     equal = materialize(samples.groupBy(*MEASURES).agg(F.min("id").alias("first"), F.count("*").alias("n")))
@@ -52,6 +57,6 @@ def biopsy_ids(samples: DataFrame) -> DataFrame:
     reached = equal.select(F.struct("first", *MEASURES).alias("y"), F.explode(_cells(-math.log1p(-TOLERANCE) * 1.001)).alias("cell"))
     pairs = own.join(reached, "cell").where("x.first < y.first").where(reduce(lambda p, q: p & q, map(_alike, MEASURES)))
     groups = linked_groups(pairs.select(F.col("x.first").alias("a"), F.col("y.first").alias("b")))
-    named = materialize(equal.join(groups.select(F.col("node").alias("first"), F.col("first").alias("least")), "first", "left")
-                        .select(*MEASURES, F.coalesce("least", "first").alias("biopsy_id"), "n"))
-    return join_groups(samples, named, MEASURES).select("id", "biopsy_id")
+    named = materialize(_keyed(equal, "first", "n").join(groups.select(F.col("node").alias("first"), F.col("first").alias("least")), "first", "left")
+                        .select("key", "key2", F.coalesce("least", "first").alias("biopsy_id"), "n"))
+    return join_groups(_keyed(samples, "id").distinct(), named, ["key", "key2"]).select("id", "biopsy_id")

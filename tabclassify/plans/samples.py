@@ -228,5 +228,5 @@ def training_label_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def leak_free_split(spark: SparkSession, root: str) -> DataFrame:
     """The training and test sides of all valid samples, with every biopsy on one side only, even if
     it was registered under several ids."""
-    found = twins.biopsy_ids(prepare.valid_samples(_samples(spark, root)))
+    found = twins.biopsy_ids(prepare.with_class(_samples(spark, root)).where(prepare.validity()))
     return found.select("id", "biopsy_id", split_side(split_hash("biopsy_id")).alias("split"))

@@ -38,6 +38,13 @@ def test_biopsy_ids_equal_a_comparison_of_all_pairs(spark):
     assert len(links) > 200 and len(set(first.values())) > 100
 
 
+def test_repeated_rows_count_once(spark):
+    rows = made_up_samples()[:60]
+    table = spark.createDataFrame([(i, *map(float, x)) for i, x in rows], ["id", *MEASURES])
+    once, twice = (sorted(map(tuple, twins.biopsy_ids(t).collect())) for t in (table, table.unionAll(table)))
+    assert once == twice and len(once) == len(rows)
+
+
 def test_linked_groups_of_long_chains(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001), (1001, 1000), (999, 1001), (5, 5)]
     got = {r.node: r.first for r in groups.linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
