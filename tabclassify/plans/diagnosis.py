@@ -318,13 +318,19 @@ def second_reading_triage(spark: SparkSession, root: str) -> DataFrame:
     """
     log = ev.counted(read_table(spark, root, SCORES)).select(F.col("sample_id").alias("id"), (F.col("label") != F.col("prediction")).alias("wrong"))
     judged = log.groupBy("id").agg(F.max("wrong").cast("double").alias("misjudged"))
-    table = _measured(spark, root).join(judged, "id", "left")
-    known = prepare.with_split(table.where("misjudged is not null")).where("split = 'train'").select("misjudged").distinct().count()
+    measured = read_table(spark, root, SAMPLES).where(all_finite()).select("id")
+    known = prepare.with_split(judged.where("misjudged is not null").join(measured, "id", "left_semi")).where("split = 'train'") \
+        .select("misjudged").distinct().count()
     if known < 2:
         return spark.createDataFrame([], "id bigint, misjudged double, risk double")
-    result = classify(table, "misjudged", "id", models.random_forest(), features=MEASURES, positive_label=1.0)
-    rows = result.scored.select("id", F.col("label").alias("misjudged"), F.col("score").alias("risk"))
-    return spark.read.parquet(write_result(rows, output_path(spark, "second_reading_triage")))
+    # Read again to score the samples, so that dropping copies and joining them happens once.
+    table = _measured(spark, root).join(judged, "id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = classify(table, "misjudged", "id", models.random_forest(), features=MEASURES, positive_label=1.0)
+        rows = result.scored.select("id", F.col("label").alias("misjudged"), F.col("score").alias("risk"))
+        return spark.read.parquet(write_result(rows, output_path(spark, "second_reading_triage")))
+    finally:
+        table.unpersist()
 
 
 # Cross-validated SVM ------------------------------------------------------

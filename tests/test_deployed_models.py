@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES
 from tabclassify.operators import evaluation as ev, models
+from tabclassify.operators.classify import classify
 from tabclassify.plans import diagnosis
 from tabclassify.sources.sinks import latest_run, output_path
 
@@ -54,3 +55,14 @@ def test_importance_of_the_fitted_forest(spark, root):
     assert abs(sum(r.importance for r in rows) - 1) < 1e-9 and len(rows) == 20
     used = {r.feature for r in diagnosis.forest_tree_structure(spark, root).collect() if r.feature}
     assert {r.measure for r in rows if r.importance > 0} <= used
+
+
+def test_samples_are_joined_with_the_log_once_to_learn_and_to_score(spark, root, monkeypatch):
+    kept = []
+
+    def watched(table, *args, **options):
+        kept.append(table.is_cached)
+        return classify(table, *args, **options)
+
+    monkeypatch.setattr(diagnosis, "classify", watched)
+    assert diagnosis.second_reading_triage(spark, root).count() > 0 and kept == [True]
