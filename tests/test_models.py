@@ -70,6 +70,11 @@ def test_cross_validation_laws(spark):
     assert len(best) == 1 and best[0].threshold == 0.0
 
 
+def test_large_fits_run_one_at_a_time():
+    # Each fit keeps its rows in memory; one that fills all cores gains nothing from company.
+    assert [tuning.fits_at_once(n, 12, 5) for n in (0, 100_000, 1_500_000, 3_000_000, 60_000_000)] == [5, 5, 4, 2, 1]
+
+
 def test_svm_scores_threshold_edge(spark):
     # A margin exactly at the threshold predicts 0.
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0)], "id long, label double, x double")
