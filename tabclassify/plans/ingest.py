@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabclassify.functions.columns import MEASURES
 from tabclassify.operators import delivery, prepare
 from tabclassify.operators.classify import classify
-from tabclassify.sources.sinks import output_path, write_result
+from tabclassify.sources.sinks import materialize, output_path, write_result
 from tabclassify.sources.tables import EXPORT_FILES, EXPORT_LINES, SAMPLES, read_table
 
 
@@ -55,7 +55,8 @@ def delivered_samples(spark: SparkSession, root: str, valid_only: bool = False)
 
 def delivery_svm_report(spark: SparkSession, root: str) -> DataFrame:
     """From delivered CSV files to a held-out evaluation of the linear SVM, in one run."""
-    samples = delivered_samples(spark, root, valid_only=True).select("id", "class", *MEASURES)
+    # The fit passes over the samples dozens of times; its tasks need not know how files are parsed.
+    samples = materialize(delivered_samples(spark, root, valid_only=True).select("id", "class", *MEASURES))
     return classify(samples, target="class", id_col="id").report
 
 
