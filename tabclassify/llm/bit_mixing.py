@@ -1,131 +1,121 @@
-"""A language model of words that predicts bit by bit and mixes several contexts.
-
-A word is coded as its UTF-8 bytes and a space, each byte from its highest
-bit down. Five contexts within the word, from none to everything before the
-byte, each know how often every byte followed them. These counts are no part
-of the model: they grow with the corpus, lie in a table with a row for each
-context and byte, and are handed in for the words at hand. Their predictions
-are combined in the logistic domain by weights that depend on how often the
-longest context was seen, and a last table corrects the mixed probability by
-what happened when it was predicted before.
-
-Contexts end at a word's start, so a word costs the same wherever it stands
-and each distinct word is coded once. All learning takes a word out of the
-counts before it is predicted, so words seen once teach the model what new
-words are like.
+"""A language model of whole texts that predicts bit by bit and mixes several contexts.
+
+A text is coded as its UTF-8 bytes and an end, each byte from its highest bit
+down. Seven contexts, from none to the six bytes before, each know how often
+every byte followed them. They reach across words, spaces and lines, back to
+the text's start. Their predictions are combined in the logistic domain by
+weights that depend on how often the longest and a middle context were seen,
+and a last table corrects the mixed probability by what happened when it was
+predicted before.
+
+All that the contexts see of a place is the run of seven bytes that ends
+there, so equal runs cost the same and each distinct one is coded once. The
+counts of runs are no part of the model: they grow with the corpus and are
+handed in for the runs at hand. All learning takes a run out of the counts
+before it is predicted, so runs seen once teach the model what new ones are
+like.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 
-CONTEXTS = 5
-GATES = 16
+CONTEXTS = 7
+# Contexts of up to two bytes, with the byte after them: so few that their counts fit anywhere.
+SHORT_RUN = 3
+LEVELS = 6
+GATES = LEVELS * LEVELS
 STEPS = 33  # of the correcting table, between predictions of -8 and 8
-RATE = 0.02
-BATCH_BYTES = 20_000
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+RATE = 0.2
+BATCH_RUNS = 10_000
+RUNS_AT_ONCE = 4_000_000
+# Ends every text and fills the contexts before its start; no byte of UTF-8.
+_END = b"\xff"
+
+# Runs, and how often each was seen.
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def distinct_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and the place of each value among them. Most values are
-    repeated, so they are told apart by hashing and only the distinct ones are sorted."""
-    coded = pa.array(values).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    order = np.argsort(distinct)
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    return distinct[order], rank[coded.indices.to_numpy()]
-
-
 @dataclass
 class MixedModel:
     """Mixing weights, and corrections of what they give."""
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, CONTEXTS), 0.3))
+    weights: np.ndarray = field(default_factory=lambda: np.full((GATES, CONTEXTS), 0.2))
     hits: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS)))
     tries: np.ndarray = field(default_factory=lambda: np.zeros((GATES, STEPS)))
 
 
-def word_bytes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all words, a space after each, and the word that each byte belongs to."""
-    raw = [w.encode("utf-8", "surrogatepass") + b" " for w in words]
-    sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-    return np.frombuffer(b"".join(raw), np.uint8), np.repeat(np.arange(len(words)), sizes)
-
-
-def context_hashes(data: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """For each byte, a hash of what each context sees of the bytes before it."""
-    n = len(data)
-    start = np.flatnonzero(np.diff(word, prepend=-1))[word]
-    age = np.arange(n) - start
-    out = np.zeros((CONTEXTS, n), np.uint64)
-    for k in range(1, CONTEXTS - 1):
-        shifted = np.concatenate([np.zeros(k, np.uint64), data[:-k].astype(np.uint64) + np.uint64(1)])[:n]
-        out[k] = out[k - 1] * np.uint64(257) + np.where(age >= k, shifted, np.uint64(0))
-    # Everything since the word's start: a difference of running sums, freed of its place.
-    power = np.cumprod(np.full(n, _BASE)) * pow(int(_BASE), -1, 1 << 64)
-    inverse = np.cumprod(np.full(n, np.uint64(pow(int(_BASE), -1, 1 << 64)))) * _BASE
-    total = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power)])
-    out[-1] = (total[:-1] - total[start]) * inverse[start]
-    out += np.arange(CONTEXTS, dtype=np.uint64)[:, None] * np.uint64(0x632BE59BD9B4E019)
-    out ^= out >> np.uint64(31)
-    out *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return out ^ (out >> np.uint64(32))
-
-
-def count(words: list[str], times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context, byte, n): how often each byte follows each context in words seen ``times`` times."""
-    data, word = word_bytes(words)
-    contexts, which = distinct_sorted(context_hashes(data, word).ravel())
-    pairs, place = distinct_sorted((which.reshape(CONTEXTS, -1) * 256 + data).ravel())
-    n = np.bincount(place, np.tile(times[word], CONTEXTS), len(pairs))
-    return contexts[pairs // 256], (pairs % 256).astype(np.int32), n.astype(np.int64)
+def last_bytes(runs: np.ndarray, n: int) -> np.ndarray:
+    return runs & ((1 << 8 * n) - 1)
+
+
+def text_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The run that ends at each byte and at the end of every text, as a number, and the text it
+    belongs to; in pieces, so that a text may be long."""
+    raw = [t.encode("utf-8", "surrogatepass") for t in texts]
+    between = _END * (CONTEXTS - 1)
+    data = _END * 7 + between.join(raw) + between
+    starts = np.cumsum([0] + [len(r) + len(between) for r in raw])
+    padding = (starts[1:, None] - np.arange(1, len(between))).ravel()
+    for a in range(0, starts[-1], RUNS_AT_ONCE):
+        b = min(a + RUNS_AT_ONCE, starts[-1])
+        runs = np.ndarray((b - a,), ">i8", data, a, (1,)).astype(np.int64)
+        real = np.ones(b - a, bool)
+        real[padding[(padding >= a) & (padding < b)] - a] = False
+        owner = np.repeat(np.arange(len(raw)), np.diff(np.clip(starts, a, b)))
+        yield last_bytes(runs[real], CONTEXTS), owner[real]
+
+
+def count(texts: list[str], times: np.ndarray) -> Counts:
+    """How often each run occurs in texts seen ``times`` times."""
+    runs, owner = (np.concatenate(parts) for parts in zip(*text_runs(texts)))
+    distinct, place = np.unique(runs, return_inverse=True)
+    return distinct, np.bincount(place, times[owner], len(distinct)).astype(np.int64)
 
 
 class Predictions:
-    """What each context predicts for the bits of ``words``, from the counts (context, byte, n).
+    """What each context predicts for the bits of the last byte of ``runs``.
 
-    ``left_out`` predicts each bit as if it had been seen once less.
+    ``counts`` holds all runs seen that agree with one of ``runs`` in more than ``SHORT_RUN`` last bytes,
+    ``short`` all runs of that length. ``left_out`` predicts each bit as if it had been seen once less.
     """
 
-    def __init__(self, words: list[str], counts: tuple[np.ndarray, np.ndarray, np.ndarray], left_out: bool = False):
-        self.data, self.word = word_bytes(words)
-        own = context_hashes(self.data, self.word)
-        context, byte, n = counts
-        _, which = distinct_sorted(np.concatenate([own.ravel(), context]))
-        pairs, place = distinct_sorted(which * 256 + np.concatenate([np.tile(self.data, CONTEXTS), byte]))
-        self.place = place[:own.size].reshape(own.shape)
-        times = np.bincount(place[own.size:], n, len(pairs))
-        # Pairs are in order, so those that agree in the first k bits of the byte are neighbours.
-        agree = []
-        for k in range(9):
-            starts = np.flatnonzero(np.diff(pairs >> (8 - k), prepend=-1))
-            agree.append(np.repeat(np.add.reduceat(times, starts), np.diff(starts, append=len(pairs))) if len(pairs) else times)
+    def __init__(self, runs: np.ndarray, counts: Counts, short: Counts, left_out: bool = False):
+        self.byte = last_bytes(runs, 1)
+        self.places, self.odds, self.seen = [], [], []
         less = 1 if left_out else 0
-        # The log odds of the byte's own next bit against the other one.
-        self.odds = [np.log((np.maximum(same - less, 0) + 0.05) / (seen - same + 0.05)).astype(np.float32)
-                     for seen, same in zip(agree, agree[1:])]
-        self.gates = [np.clip(np.log2(np.maximum(seen - less, 0) + 1), 0, GATES - 1).astype(np.int8) for seen in agree[:8]]
+        for size in range(1, CONTEXTS + 1):
+            known, n = short if size <= SHORT_RUN else counts
+            own = last_bytes(runs, size)
+            distinct, place = np.unique(np.concatenate([own, last_bytes(known, size)]), return_inverse=True)
+            times = np.bincount(place[len(own):], n, len(distinct))
+            # Runs are in order, so those that agree up to the first k bits of the last byte are neighbours.
+            agree = []
+            for k in range(9):
+                starts = np.flatnonzero(np.diff(distinct >> (8 - k), prepend=-1))
+                agree.append(np.repeat(np.add.reduceat(times, starts), np.diff(starts, append=len(distinct))) if len(distinct) else times)
+            self.places.append(place[:len(own)])
+            # The log odds of the byte's own next bit against the other one.
+            self.odds.append([np.log((np.maximum(same - less, 0) + 0.05) / (seen - same + 0.05)).astype(np.float32)
+                              for seen, same in zip(agree, agree[1:])])
+            self.seen.append([np.clip(np.log2(np.maximum(seen - less, 0) + 1), 0, LEVELS - 1).astype(np.int8) for seen in agree[:8]])
 
     def mix(self, model: MixedModel, part: slice):
-        """(bit, inputs, gate, mixed prediction of a one) for each of the eight bits of every byte."""
-        place = self.place[:, part]
+        """(bit, inputs, gate, mixed prediction of a one) for each of the eight bits of every last byte."""
+        places, middle = [p[part] for p in self.places], CONTEXTS // 2 + 1
         for k in range(8):
-            bit = (self.data[part] >> (7 - k)) & 1
-            gate = self.gates[k].take(place[-1]).astype(np.int64)
-            inputs = self.odds[k].take(place) * np.where(bit == 1, np.float32(1), np.float32(-1))
-            mixed = np.zeros(len(bit))
-            for x, weights in zip(inputs, model.weights.T):
-                mixed += x * weights.take(gate)
-            yield bit, inputs, gate, mixed
+            bit = (self.byte[part] >> (7 - k)) & 1
+            gate = self.seen[-1][k][places[-1]].astype(np.int64) * LEVELS + self.seen[middle][k][places[middle]]
+            sign = np.where(bit == 1, np.float32(1), np.float32(-1))
+            inputs = [odds[k][place] * sign for odds, place in zip(self.odds, places)]
+            yield bit, inputs, gate, sum(x * weights[gate] for x, weights in zip(inputs, model.weights.T))
 
 
 def _corrected(model: MixedModel, mixed: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,14 +127,17 @@ def _corrected(model: MixedModel, mixed: np.ndarray, gate: np.ndarray) -> tuple[
     return np.clip((1 - trust / 2) * plain + trust / 2 * known, 1e-7, 1 - 1e-7), step
 
 
-def learn(model: MixedModel, words: list[str], times: np.ndarray, counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
-    """One pass over words that refines the weights and then, with these, the corrections."""
-    predictions = Predictions(words, counts, left_out=True)
-    word = predictions.word
-    # A frequent word teaches more, but not in proportion: one batch must not be all its own.
-    weight = np.sqrt(times[word])
-    for a in range(0, len(word), BATCH_BYTES):
-        part = slice(a, a + BATCH_BYTES)
+def learn_runs(model: MixedModel, seen: Counts, counts: Counts, short: Counts) -> None:
+    """One pass over the runs ``seen`` that refines the weights and then, with these, the corrections."""
+    runs, times = seen
+    # Mixed up, always in the same way: neighbours are too much alike to learn from in turn.
+    order = np.argsort(runs)[np.random.default_rng(0).permutation(len(runs))]
+    runs, times = runs[order], times[order]
+    predictions = Predictions(runs, counts, short, left_out=True)
+    # A frequent run teaches more, but not in proportion: one batch must not be all its own.
+    weight = np.sqrt(times)
+    for a in range(0, len(runs), BATCH_RUNS):
+        part = slice(a, a + BATCH_RUNS)
         for bit, inputs, gate, mixed in predictions.mix(model, part):
             error = (bit - squash(np.clip(mixed, -14, 14))) * weight[part]
             size = np.bincount(gate, weight[part], GATES) + 50
@@ -152,15 +145,29 @@ def learn(model: MixedModel, words: list[str], times: np.ndarray, counts: tuple[
                 model.weights[:, c] += RATE * np.bincount(gate, error * inputs[c], GATES) / size
             _, step = _corrected(model, mixed, gate)
             flat = gate * STEPS + step
-            model.tries += np.bincount(flat, times[word[part]], GATES * STEPS).reshape(GATES, STEPS)
-            model.hits += np.bincount(flat, times[word[part]] * bit, GATES * STEPS).reshape(GATES, STEPS)
-
-
-def log10_probabilities(model: MixedModel, words: list[str], counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-    """The model's log10 probability of each word."""
-    predictions = Predictions(words, counts)
-    total = np.zeros(len(predictions.word))
-    for bit, _, gate, mixed in predictions.mix(model, slice(None)):
-        one, _ = _corrected(model, mixed, gate)
-        total += np.log10(np.where(bit == 1, one, 1 - one))
-    return np.bincount(predictions.word, total, len(words))
+            model.tries += np.bincount(flat, times[part], GATES * STEPS).reshape(GATES, STEPS)
+            model.hits += np.bincount(flat, times[part] * bit, GATES * STEPS).reshape(GATES, STEPS)
+
+
+def score_runs(model: MixedModel, runs: np.ndarray, counts: Counts, short: Counts) -> np.ndarray:
+    """The model's log10 probability of each run's last byte after the others."""
+    predictions, total = Predictions(runs, counts, short), np.zeros(len(runs))
+    for a in range(0, len(runs), BATCH_RUNS):
+        part = slice(a, a + BATCH_RUNS)
+        for bit, _, gate, mixed in predictions.mix(model, part):
+            one, _ = _corrected(model, mixed, gate)
+            total[part] += np.log10(np.where(bit == 1, one, 1 - one))
+    return total
+
+
+def learn(model: MixedModel, texts: list[str], times: np.ndarray, counts: Counts) -> None:
+    """Learns from a few texts, each seen ``times`` times; ``counts`` are those of all texts."""
+    learn_runs(model, count(texts, times), counts, counts)
+
+
+def log10_probabilities(model: MixedModel, texts: list[str], counts: Counts) -> np.ndarray:
+    """The model's log10 probability of each of a few texts."""
+    total = np.zeros(len(texts))
+    for runs, owner in text_runs(texts):
+        total += np.bincount(owner, score_runs(model, runs, counts, counts), len(texts))
+    return total

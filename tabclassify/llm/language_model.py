@@ -3,17 +3,17 @@
 A document's tokens are its lower-cased words and one end. Nine in ten
 documents, chosen by a checksum of their id, are learned from; all are
 scored, so the others show how the model does on new text. Two scores come
-out: that of plain word frequencies, and that of the mixing bit model. The
-latter spells every word; words seen before also have their own frequency,
-and the share of words seen once says how much to expect of the unseen.
-
-The corpus is reduced to a table of its distinct words with their counts,
-from which everything is learned and in which each word gets its scores. What
-followed each context is counted in a second table, which grows with the
-corpus. The words, in portions of neighbours, fetch from it the contexts that
-they need, so no task holds it whole. The
-most frequent words, up to ``FREQUENT_WORDS``, are sent to all tasks, so only
-rare words are looked up by a shuffle and no word can crowd one task.
+out: that of plain word frequencies, and that of the mixing bit model, which
+codes the whole lower-cased text with its white space, every byte in the
+context of those before it.
+
+For the first, the corpus is reduced to a table of its distinct words with
+their counts; for the second, to one of its distinct runs of seven bytes,
+from which the model learns and in which each run gets its score. Runs that
+share a context lie in one portion, so no task holds the table whole. The most
+frequent words and runs, up to ``FREQUENT_WORDS`` and ``FREQUENT_RUNS``, are
+sent to all tasks, so only rare ones are looked up by a shuffle and none can
+crowd one task.
 
 Null and empty texts consist of the end alone. Rows without an id are left
 out; rows repeated with one id are scored together. An empty table, or one
@@ -42,7 +42,8 @@ FREQUENT_WORDS = 100_000
 # Stands for the end of a document; no word is a line break.
 END = "\n"
 TEXTS_AT_ONCE = 4000
-WORDS_AT_ONCE = 50_000
+FREQUENT_RUNS = 2_000_000
+RUNS_IN_PORTION = 400_000
 
 
 def held_out(doc: Column) -> Column:
@@ -74,54 +75,43 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "uses", "learned"])
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        context, byte, n = mixing.count(rows.column("word").to_pylist(), rows.column("learned").to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(byte), pa.array(n)], names=["context", "byte", "n"])
-
-
-def _wanted_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        portion = rows.column("portion").to_numpy()
-        for p in np.unique(portion):
-            words = rows.column("word").filter(pa.array(portion == p)).to_pylist()
-            contexts = np.unique(mixing.context_hashes(*mixing.word_bytes(words)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(contexts), p)), pa.array(contexts.view(np.int64))], names=["portion", "context"])
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _portions(batches, TEXTS_AT_ONCE):
+        learned = rows.column("learned").to_numpy(zero_copy_only=False)
+        for runs, owner in mixing.text_runs(rows.column("text").to_pylist()):
+            distinct, uses = np.unique(runs * 2 + learned[owner], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct >> 1), pa.array(uses), pa.array(uses * (distinct & 1))],
+                                             names=["run", "uses", "learned"])
 
 
-def context_counts(portions: DataFrame, work: Workspace) -> DataFrame:
-    """(portion, context, byte, n): how often each byte followed each context in the words learned
-    from, for all contexts that occur in a portion of (portion, word, learned)."""
-    counts = portions.where("learned > 0").select("word", "learned").mapInArrow(_count_contexts, "context long, byte int, n long")
-    counts = counts.groupBy("context", "byte").agg(F.sum("n").alias("n"))
-    wanted = portions.select("portion", "word").mapInArrow(_wanted_contexts, "portion int, context long").distinct()
-    return work.keep(wanted.join(counts, "context").select("portion", "context", "byte", "n"), "contexts")
+def count_runs(texts: DataFrame) -> DataFrame:
+    """(run, uses, learned): how often each run of bytes occurs in (text, learned), and in texts to learn from."""
+    counted = texts.select("text", "learned").mapInArrow(_count_runs, "run long, uses long, learned long")
+    return counted.groupBy("run").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned"))
 
 
-def _counts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    context, byte, n = (rows.column(c).to_numpy() for c in ("context", "byte", "n"))
-    return context.view(np.uint64), byte, n
+def _counts(rows: pa.Table) -> mixing.Counts:
+    return rows.column("run").to_numpy(), rows.column("learned").to_numpy()
 
 
-def _learn_mixing(words: pa.Table, counts: pa.Table) -> pa.Table:
-    model = mixing.MixedModel()
-    if len(words):
-        # In the order of their hashes: neighbours are too much alike to learn from in turn.
-        words = words.sort_by("order")
-        mixing.learn(model, words.column("word").to_pylist(), words.column("learned").to_numpy(), _counts(counts))
-    learned = np.concatenate([model.weights.ravel(), model.hits.ravel(), model.tries.ravel()])
-    return pa.table({"size": [float(len(words))], "learned": pa.array([learned.tobytes()], pa.binary())})
+def _learn_runs(short: mixing.Counts):
+    def run(rows: pa.Table) -> pa.Table:
+        model = mixing.MixedModel()
+        counts = _counts(rows)
+        mixing.learn_runs(model, counts, counts, short)
+        learned = np.concatenate([model.weights.ravel(), model.hits.ravel(), model.tries.ravel()])
+        return pa.table({"size": [float(len(rows))], "learned": pa.array([learned.tobytes()], pa.binary())})
+    return run
 
 
-def fit_mixed_model(portions: DataFrame, counts: DataFrame) -> mixing.MixedModel:
-    """The model learned from (portion, word, learned), the number of times each word was seen.
+def fit_mixed_model(portions: DataFrame, short: mixing.Counts) -> mixing.MixedModel:
+    """The model learned from (portion, run, learned), the number of times each run was seen.
 
-    Every portion learns by itself, with the counts of the whole corpus. The weights are averaged.
+    Every portion learns by itself, and the weights are averaged.
     """
     model = mixing.MixedModel()
-    shares = portions.where("learned > 0").select("portion", "word", "learned", F.xxhash64("word").alias("order"))
-    parts = shares.groupBy("portion").cogroup(counts.groupBy("portion")).applyInArrow(
-        _learn_mixing, "size double, learned binary").where("size > 0").collect()
+    parts = portions.where("learned > 0").select("portion", "run", "learned").groupBy("portion").applyInArrow(
+        _learn_runs(short), "size double, learned binary").collect()
     if parts:
         sizes = np.array([p["size"] for p in parts])
         learned = np.stack([np.frombuffer(p["learned"]) for p in parts])
@@ -132,36 +122,74 @@ def fit_mixed_model(portions: DataFrame, counts: DataFrame) -> mixing.MixedModel
     return model
 
 
-def _score_words(model: mixing.MixedModel):
-    def run(words: pa.Table, counts: pa.Table) -> pa.Table:
-        known = _counts(counts) if len(counts) else (np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))
-        scores = mixing.log10_probabilities(model, words.column("word").to_pylist(), known)
-        return words.select(["word", "uses", "learned"]).append_column("score", pa.array(scores))
+def _score_runs(model: mixing.MixedModel, short: mixing.Counts):
+    def run(rows: pa.Table) -> pa.Table:
+        runs, learned = _counts(rows)
+        return rows.select(["run", "uses"]).append_column("score", pa.array(mixing.score_runs(model, runs, (runs, learned), short)))
     return run
 
 
-def _score_texts(frequent: pa.Table):
-    """Each text's sums over frequent words, with a null word, and its rare words one by one."""
-    known = frequent.column("word").combine_chunks()
-    values = np.stack([frequent.column(c).to_numpy().astype(np.float64) for c in ("known", "base_score", "score")])
+def score_runs(texts: DataFrame, work: Workspace) -> DataFrame:
+    """(run, uses, score): the mixing model's log10 probability of the last byte of each run in (text, learned)."""
+    runs = work.keep(count_runs(texts), "runs")
+    # Runs that agree in the three bytes before the last share all longer contexts too.
+    context = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 24) - 1))
+    portions = runs.withColumn("portion", F.pmod(F.xxhash64(context), F.lit(math.ceil((runs.count() + 1) / RUNS_IN_PORTION))))
+    # At most a few hundred thousand: what stands in three bytes of text.
+    short = _counts(runs.where("learned > 0").groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * mixing.SHORT_RUN) - 1)).alias("run"))
+                    .agg(F.sum("learned").alias("learned")).toArrow())
+    model = fit_mixed_model(portions, short)
+    return work.keep(portions.groupBy("portion").applyInArrow(_score_runs(model, short), "run long, uses long, score double"), "scored_runs")
+
+
+def _frequent_from(scored: DataFrame, most: int) -> int:
+    """The least number of uses that at most ``most`` rows reach."""
+    rows = 0
+    for uses, n in scored.groupBy("uses").count().orderBy(F.col("uses").desc()).toLocalIterator():
+        rows += n
+        if rows > most:
+            return uses + 1
+    return 0
+
+
+def _score_texts(words: pa.Table, runs: pa.Table):
+    """Each text's sums over frequent words and runs, without a word or run, and its rare ones one by one."""
+    known = words.column("word").combine_chunks()
+    values = np.stack([words.column(c).to_numpy().astype(np.float64) for c in ("known", "base_score")])
+    runs = runs.sort_by("run")
+    known_runs, run_scores = runs.column("run").to_numpy(), runs.column("score").to_numpy()
+
+    def rare(owner: np.ndarray, index: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pairs, times = np.unique(owner * distinct + index, return_counts=True)
+        return pairs // max(distinct, 1), pairs % max(distinct, 1), times
+
+    def batch(doc: pa.Array, **columns) -> pa.RecordBatch:
+        types = {"word": pa.string(), "run": pa.int64(), "times": pa.int64()} | dict.fromkeys(("known", "base_score", "score"), pa.float64())
+        return pa.RecordBatch.from_arrays(
+            [doc] + [pa.array(columns[c], t) if c in columns else pa.nulls(len(doc), t) for c, t in types.items()], names=["doc", *types])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _portions(batches, TEXTS_AT_ONCE):
+            doc, n = rows.column("doc"), len(rows)
             words, owner = _tokens(rows.column("text"))
-            index, n = words.indices.to_numpy(), len(rows)
+            index = words.indices.to_numpy()
             place = pc.fill_null(pc.index_in(words.dictionary, known), -1).to_numpy()[index]
             often = place >= 0
             sums = [np.bincount(owner[often], v[place[often]], n) for v in values]
-            distinct = len(words.dictionary)
-            pairs, times = np.unique(owner[~often] * distinct + index[~often], return_counts=True)
-            rare = words.dictionary.take(pa.array(pairs % max(distinct, 1)))
-            doc, none = rows.column("doc"), np.zeros(len(pairs))
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([doc, doc.take(pa.array(pairs // max(distinct, 1)))]),
-                pa.concat_arrays([pa.nulls(n, pa.string()), rare]),
-                pa.array(np.concatenate([np.bincount(owner, minlength=n), times]).astype(np.int64)),
-                *[pa.array(np.concatenate([s, none])) for s in sums]],
-                names=["doc", "word", "tokens", "known", "base_score", "score"])
+            text, word, times = rare(owner[~often], index[~often], len(words.dictionary))
+            yield batch(doc.take(pa.array(text)), word=words.dictionary.take(pa.array(word)), times=times)
+
+            score = np.zeros(n)
+            for found, text_of in mixing.text_runs(rows.column("text").to_pylist()):
+                coded = pa.array(found).dictionary_encode()
+                distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+                place = np.searchsorted(known_runs, distinct)
+                often = np.append(known_runs, -1)[place] == distinct
+                score += np.bincount(text_of, np.where(often, np.append(run_scores, 0)[place], 0)[index], n)
+                seldom = ~often[index]
+                text, which, times = rare(text_of[seldom], index[seldom], len(distinct))
+                yield batch(doc.take(pa.array(text)), run=distinct[which], times=times)
+            yield batch(doc, times=np.bincount(owner, minlength=n), known=sums[0], base_score=sums[1], score=score)
     return run
 
 
@@ -169,40 +197,35 @@ def score_documents(docs: DataFrame, work: Workspace, id_col: str = "doc_id", te
     """(doc, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), ascii_lower(whole_text(text)).alias("text"))
-    counted = texts.select("text", (~held_out(F.col("doc"))).alias("learned")) \
-        .mapInArrow(_count_words, "word string, uses long, learned long")
+    learning = texts.select("text", (~held_out(F.col("doc"))).alias("learned"))
+    counted = learning.mapInArrow(_count_words, "word string, uses long, learned long")
     words = work.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned")), "words")
-    totals = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("n"), F.count_if(F.col("learned") > 0).alias("v"),
-                       F.count_if(F.col("learned") == 1).alias("once"), F.count("*").alias("words")).first()
+    totals = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("n"), F.count_if(F.col("learned") > 0).alias("v")).first()
     train_tokens, space = totals["n"], totals["n"] + SMOOTHING * (totals["v"] + 1)
-
-    portions = work.keep(words.repartitionByRange(math.ceil((totals["words"] + 1) / WORDS_AT_ONCE), "word")
-                         .withColumn("portion", F.spark_partition_id()), "portions")
-    counts = context_counts(portions, work)
-    model = fit_mixed_model(portions, counts)
-    scored = portions.groupBy("portion").cogroup(counts.groupBy("portion")).applyInArrow(
-        _score_words(model), "word string, uses long, learned long, score double")
-    base = F.log10((F.col("learned") + SMOOTHING) / F.lit(space))
-    # The share of words seen once estimates how often a word is new and must be spelled.
-    new = min(0.5, max(totals["once"], 1) / train_tokens) if train_tokens else 1.0
-    own = (1 - new) * F.col("learned") / F.lit(max(train_tokens, 1))
-    score = F.when(F.col("learned") > 0, F.log10(own + new * F.pow(F.lit(10.0), "score"))).otherwise(math.log10(new) + F.col("score"))
-    scored = work.keep(scored.withColumn("score", score).select("word", "uses", (F.col("learned") > 0).cast("long").alias("known"), base.alias("base_score"), "score"), "scored")
-    end = scored.where(F.col("word") == END).first()
-    frequent = scored.where(F.col("word") != END).orderBy(F.col("uses").desc(), "word").limit(FREQUENT_WORDS)
-    parts = work.keep(texts.mapInArrow(_score_texts(frequent.drop("uses").toArrow()),
-                                       "doc long, word string, tokens long, known double, base_score double, score double"), "parts")
-
-    sums = [F.sum(c).alias(c) for c in ("known", "base_score", "score")]
-    often = parts.where("word is null").select("doc", "tokens", "known", "base_score", "score")
-    rare = parts.where("word is not null").select("doc", "word", "tokens").join(scored.drop("uses"), "word").select(
-        "doc", F.lit(0).cast("long").alias("tokens"), *[(F.col("tokens") * F.col(c)).alias(c) for c in ("known", "base_score", "score")])
-    totals = often.unionAll(rare).groupBy("doc").agg(F.sum("tokens").alias("tokens"), *sums)
-    known, base_end, end_score = (end["known"], end["base_score"], end["score"]) if end else (0, 0.0, 0.0)
+    words = words.select("word", "uses", (F.col("learned") > 0).cast("long").alias("known"),
+                         F.log10((F.col("learned") + SMOOTHING) / F.lit(space)).alias("base_score"))
+    end = words.where(F.col("word") == END).first()
+    frequent = words.where(F.col("word") != END).orderBy(F.col("uses").desc(), "word").limit(FREQUENT_WORDS)
+
+    runs = score_runs(learning, work)
+    often = F.col("uses") >= _frequent_from(runs, FREQUENT_RUNS)
+    parts = work.keep(texts.mapInArrow(
+        _score_texts(frequent.drop("uses").toArrow(), runs.where(often).select("run", "score").toArrow()),
+        "doc long, word string, run long, times long, known double, base_score double, score double"), "parts")
+
+    none = F.lit(0.0)
+    sums = parts.where("word is null and run is null").select("doc", F.col("times").alias("tokens"), "known", "base_score", "score")
+    rare_words = parts.where("word is not null").select("doc", "word", "times").join(words, "word").select(
+        "doc", F.lit(0).cast("long"), F.col("times") * F.col("known").cast("double"), F.col("times") * F.col("base_score"), none)
+    rare_runs = parts.where("run is not null").select("doc", "run", "times").join(runs.where(~often), "run").select(
+        "doc", F.lit(0).cast("long"), none, none, F.col("times") * F.col("score"))
+    totals = sums.unionAll(rare_words).unionAll(rare_runs).groupBy("doc").agg(
+        *[F.sum(c).alias(c) for c in ("tokens", "known", "base_score", "score")])
+    known, base_end = (end["known"], end["base_score"]) if end else (0, 0.0)
     return totals.select(
         "doc", held_out(F.col("doc")).alias("held_out"), (F.col("tokens") + 1).alias("n_tokens"),
         (F.col("known").cast("long") + known).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + base_end).alias("base_score"), (F.col("score") + end_score).alias("score"))
+        (F.col("base_score") + base_end).alias("base_score"), "score")
 
 
 def bits_per_byte(score: Column, n_bytes: Column) -> Column:

@@ -5,6 +5,9 @@ All documents here are made up for the tests.
 
 import os
 import random
+import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -271,11 +274,37 @@ def test_contexts_are_counted_apart_however_many(spark):
     # 60,000 made-up words: far more contexts than a table of fixed size could tell apart.
     draw = random.Random(6)
     words = sorted({"".join(draw.choice("abcdefghijklmnop") for _ in range(9)) for _ in range(60_000)})
-    rows = spark.createDataFrame([(i % 3, w, 1 + i % 2) for i, w in enumerate(words)], "portion int, word string, learned long")
-    got = language_model.context_counts(rows, work(spark))
-    data, word = bit_mixing.word_bytes(words)
-    prefixes = {w[:k] for w in words for k in range(10)}
-    longest = {int(h) for h in bit_mixing.context_hashes(data, word)[-1].view(np.int64)}
-    assert len(longest) == len(prefixes) > 2 ** 17
-    whole = spark.createDataFrame([(h,) for h in longest], "context long")
-    assert got.join(whole, "context").where("byte = 32").dropDuplicates(["context"]).agg(F.sum("n")).first()[0] == sum(1 + i % 2 for i in range(len(words)))
+    texts = [" ".join(words[i::3000]) for i in range(3000)]
+    rows = spark.createDataFrame([(t, i % 4 > 0) for i, t in enumerate(texts)], "text string, learned boolean")
+    uses, learned = Counter(), Counter()
+    for i, text in enumerate(texts):
+        data = b"\xff" * 6 + text.encode() + b"\xff"
+        runs = [int.from_bytes(data[k:k + 7], "big") for k in range(len(text) + 1)]
+        uses.update(runs)
+        learned.update(runs if i % 4 else ())
+    assert len({r >> 8 for r in uses}) > 2 ** 17
+    assert {(r.run, r.uses, r.learned) for r in language_model.count_runs(rows).collect()} == {(r, n, learned[r]) for r, n in uses.items()}
+
+
+def test_text_scores_depend_on_the_order_of_words(spark):
+    # Made-up sentences whose words always follow each other in one order.
+    sentence = "a cat and a dog saw the red fox run up the old hill"
+    backwards = " ".join(reversed(sentence.split()))
+    rows = [(i, sentence) for i in range(200)] + [(1000, backwards)]
+    got = {r.doc: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), work(spark)).collect()}
+    assert got[0].base_score == pytest.approx(got[1000].base_score)
+    assert got[0].score > got[1000].score + 5
+
+
+def test_rare_and_frequent_runs_score_alike(spark, docs, monkeypatch):
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    texts = [(text or "").translate(lower) for _, text in DOCS]
+    learned = [text for (i, _), text in zip(DOCS, texts) if zlib.crc32(str(i).encode()) % 10]
+    times = np.ones(len(learned), np.int64)
+    model, counts = bit_mixing.MixedModel(), bit_mixing.count(learned, times)
+    bit_mixing.learn(model, learned, times, counts)
+    plainly = bit_mixing.log10_probabilities(model, texts, counts)
+    for frequent in (language_model.FREQUENT_RUNS, 50, 0):
+        monkeypatch.setattr(language_model, "FREQUENT_RUNS", frequent)
+        got = {r.doc: r.score for r in language_model.score_documents(docs, work(spark)).collect()}
+        assert [got[i] for i, _ in DOCS] == pytest.approx(plainly.tolist(), rel=1e-9)
