@@ -44,6 +44,7 @@ END = "\n"
 TEXTS_AT_ONCE = 4000
 FREQUENT_RUNS = 2_000_000
 RUNS_IN_PORTION = 400_000
+SLOT_BITS = 22
 
 
 def held_out(doc: Column) -> Column:
@@ -75,13 +76,27 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "uses", "learned"])
 
 
+def _merged_counts(parts: list[mixing.Counts]) -> pa.RecordBatch:
+    """One row for each distinct run and whether it is learned from, which is its key's last bit."""
+    keys, uses = (np.concatenate(p) for p in zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, uses = keys[starts], np.add.reduceat(uses[order], starts)
+    return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(uses), pa.array(uses * (keys & 1))], names=["run", "uses", "learned"])
+
+
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts: list[mixing.Counts] = []
     for rows in _portions(batches, TEXTS_AT_ONCE):
         learned = rows.column("learned").to_numpy(zero_copy_only=False)
         for runs, owner in mixing.text_runs(rows.column("text").to_pylist()):
-            distinct, uses = np.unique(runs * 2 + learned[owner], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct >> 1), pa.array(uses), pa.array(uses * (distinct & 1))],
-                                             names=["run", "uses", "learned"])
+            parts.append(np.unique(runs * 2 + learned[owner], return_counts=True))
+            if sum(len(keys) for keys, _ in parts) > mixing.RUNS_AT_ONCE:
+                yield _merged_counts(parts)
+                parts = []
+    if parts:
+        yield _merged_counts(parts)
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
@@ -152,12 +167,39 @@ def _frequent_from(scored: DataFrame, most: int) -> int:
     return 0
 
 
+class _KnownRuns:
+    """Finds the scores of known runs, given with the most used last, which are found fastest."""
+
+    def __init__(self, runs: np.ndarray, scores: np.ndarray):
+        # The first is no run and stands for unknown ones.
+        self.runs, self.scores = np.append(-1, runs), np.append(0.0, scores)
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots = self._slot(self.runs)
+        self.slots[slots] = np.arange(len(self.runs))
+        # Those whose slot a more used run has taken are searched for in order.
+        others = np.flatnonzero(self.slots[slots] != np.arange(len(self.runs)))
+        self.others = np.append(others[np.argsort(self.runs[others])], 0)
+
+    @staticmethod
+    def _slot(runs: np.ndarray) -> np.ndarray:
+        return ((runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each run, 0 if it is unknown, and the places of the unknown."""
+        place = self.slots[self._slot(runs)]
+        missed = np.flatnonzero(self.runs[place] != runs)
+        other = self.others[np.searchsorted(self.runs[self.others[:-1]], runs[missed])]
+        found = self.runs[other] == runs[missed]
+        place[missed] = np.where(found, other, 0)
+        return self.scores[place], missed[~found]
+
+
 def _score_texts(words: pa.Table, runs: pa.Table):
     """Each text's sums over frequent words and runs, without a word or run, and its rare ones one by one."""
     known = words.column("word").combine_chunks()
     values = np.stack([words.column(c).to_numpy().astype(np.float64) for c in ("known", "base_score")])
-    runs = runs.sort_by("run")
-    known_runs, run_scores = runs.column("run").to_numpy(), runs.column("score").to_numpy()
+    runs = runs.sort_by("uses")
+    known_runs = _KnownRuns(runs.column("run").to_numpy(), runs.column("score").to_numpy())
 
     def rare(owner: np.ndarray, index: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pairs, times = np.unique(owner * distinct + index, return_counts=True)
@@ -181,14 +223,11 @@ def _score_texts(words: pa.Table, runs: pa.Table):
 
             score = np.zeros(n)
             for found, text_of in mixing.text_runs(rows.column("text").to_pylist()):
-                coded = pa.array(found).dictionary_encode()
-                distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-                place = np.searchsorted(known_runs, distinct)
-                often = np.append(known_runs, -1)[place] == distinct
-                score += np.bincount(text_of, np.where(often, np.append(run_scores, 0)[place], 0)[index], n)
-                seldom = ~often[index]
-                text, which, times = rare(text_of[seldom], index[seldom], len(distinct))
-                yield batch(doc.take(pa.array(text)), run=distinct[which], times=times)
+                scores, unknown = known_runs.find(found)
+                score += np.bincount(text_of, scores, n)
+                coded = pa.array(found[unknown]).dictionary_encode()
+                text, which, times = rare(text_of[unknown], coded.indices.to_numpy(), len(coded.dictionary))
+                yield batch(doc.take(pa.array(text)), run=coded.dictionary.take(pa.array(which)), times=times)
             yield batch(doc, times=np.bincount(owner, minlength=n), known=sums[0], base_score=sums[1], score=score)
     return run
 
@@ -210,7 +249,7 @@ def score_documents(docs: DataFrame, work: Workspace, id_col: str = "doc_id", te
     runs = score_runs(learning, work)
     often = F.col("uses") >= _frequent_from(runs, FREQUENT_RUNS)
     parts = work.keep(texts.mapInArrow(
-        _score_texts(frequent.drop("uses").toArrow(), runs.where(often).select("run", "score").toArrow()),
+        _score_texts(frequent.drop("uses").toArrow(), runs.where(often).toArrow()),
         "doc long, word string, run long, times long, known double, base_score double, score double"), "parts")
 
     none = F.lit(0.0)
