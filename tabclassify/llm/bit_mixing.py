@@ -31,7 +31,7 @@ GATES = LEVELS * LEVELS
 STEPS = 33  # of the correcting table, between predictions of -8 and 8
 RATE = 0.2
 BATCH_RUNS = 10_000
-RUNS_AT_ONCE = 4_000_000
+RUNS_AT_ONCE = 250_000
 # Ends every text and fills the contexts before its start; no byte of UTF-8.
 _END = b"\xff"
 

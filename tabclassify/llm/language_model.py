@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tabclassify.llm import bit_mixing as mixing
 from tabclassify.llm.storage import Workspace
-from tabclassify.llm.text import ascii_lower, whole_text
+from tabclassify.llm.text import whole_text
 from tabclassify.sources.tables import DOCUMENTS, read_table
 
 HELD_OUT_ONE_IN = 10
@@ -42,8 +42,15 @@ FREQUENT_WORDS = 100_000
 # Stands for the end of a document; no word is a line break.
 END = "\n"
 TEXTS_AT_ONCE = 4000
+# Where every byte of a text becomes a run.
+RUN_TEXTS_AT_ONCE = 1000
 FREQUENT_RUNS = 2_000_000
 RUNS_IN_PORTION = 400_000
+# Runs that a task gathers before it merges them, distinct ones it holds before it passes them on,
+# and rows it passes on at once.
+RUNS_GATHERED = 500_000
+RUNS_HELD = 3_000_000
+ROWS_AT_ONCE = 100_000
 SLOT_BITS = 22
 
 
@@ -51,6 +58,11 @@ def held_out(doc: Column) -> Column:
     return F.crc32(doc.cast("string").cast("binary")) % HELD_OUT_ONE_IN == 0
 
 
+def _lowered(rows: pa.RecordBatch) -> pa.Array:
+    """The texts with A-Z lower-cased and every other character left alone."""
+    return pc.ascii_lower(rows.column("text"))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words, numbered by their distinct ones, and the text each belongs to."""
     split = pc.ascii_split_whitespace(texts)
@@ -67,7 +79,7 @@ def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _portions(batches, TEXTS_AT_ONCE):
         learned = rows.column("learned").to_numpy(zero_copy_only=False)
-        words, owner = _tokens(rows.column("text"))
+        words, owner = _tokens(_lowered(rows))
         index, n = words.indices.to_numpy(), len(words.dictionary)
         yield pa.RecordBatch.from_arrays([
             pa.concat_arrays([words.dictionary, pa.array([END])]),
@@ -76,33 +88,57 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["word", "uses", "learned"])
 
 
-def _merged_counts(parts: list[mixing.Counts]) -> pa.RecordBatch:
-    """One row for each distinct run and whether it is learned from, which is its key's last bit."""
+def _merged(parts: list[mixing.Counts]) -> mixing.Counts:
+    """The distinct keys in order, with the sums of their counts."""
     keys, uses = (np.concatenate(p) for p in zip(*parts))
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    keys, uses = keys[starts], np.add.reduceat(uses[order], starts)
-    return pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(uses), pa.array(uses * (keys & 1))], names=["run", "uses", "learned"])
+    return keys[starts], np.add.reduceat(uses[order], starts)
+
+
+def _added(held: mixing.Counts | None, more: mixing.Counts) -> mixing.Counts:
+    """The sums of both counts, whose keys are distinct and in order; ``held`` is changed."""
+    if held is None:
+        return more
+    place = np.searchsorted(held[0], more[0])
+    same = held[0].take(place, mode="clip") == more[0]
+    held[1][place[same]] += more[1][same]
+    return tuple(np.insert(h, place[~same], m[~same]) for h, m in zip(held, more))
+
+
+def _counted_runs(held: mixing.Counts) -> Iterator[pa.RecordBatch]:
+    """Rows of runs and their uses; a key is a run and, as its last bit, whether it is learned from."""
+    for a in range(0, len(held[0]), ROWS_AT_ONCE):
+        keys, uses = (h[a:a + ROWS_AT_ONCE] for h in held)
+        runs = keys >> 1
+        starts = np.flatnonzero(np.diff(runs, prepend=-1))
+        columns = runs[starts], np.add.reduceat(uses, starts), np.add.reduceat(uses * (keys & 1), starts)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "uses", "learned"])
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts: list[mixing.Counts] = []
-    for rows in _portions(batches, TEXTS_AT_ONCE):
+    held, parts = None, []
+    for rows in _portions(batches, RUN_TEXTS_AT_ONCE):
         learned = rows.column("learned").to_numpy(zero_copy_only=False)
-        for runs, owner in mixing.text_runs(rows.column("text").to_pylist()):
+        for runs, owner in mixing.text_runs(_lowered(rows).to_pylist()):
             parts.append(np.unique(runs * 2 + learned[owner], return_counts=True))
-            if sum(len(keys) for keys, _ in parts) > mixing.RUNS_AT_ONCE:
-                yield _merged_counts(parts)
-                parts = []
+            if sum(len(keys) for keys, _ in parts) > RUNS_GATHERED:
+                held, parts = _added(held, _merged(parts)), []
+                if len(held[0]) > RUNS_HELD:
+                    yield from _counted_runs(held)
+                    held = None
     if parts:
-        yield _merged_counts(parts)
+        held = _added(held, _merged(parts))
+    if held:
+        yield from _counted_runs(held)
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
     """(run, uses, learned): how often each run of bytes occurs in (text, learned), and in texts to learn from."""
     counted = texts.select("text", "learned").mapInArrow(_count_runs, "run long, uses long, learned long")
-    return counted.groupBy("run").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned"))
+    # Tasks have merged their runs already, so Spark need not try that again before the shuffle.
+    return counted.repartition("run").groupBy("run").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned"))
 
 
 def _counts(rows: pa.Table) -> mixing.Counts:
@@ -146,7 +182,7 @@ def _score_runs(model: mixing.MixedModel, short: mixing.Counts):
 
 def score_runs(texts: DataFrame, work: Workspace) -> DataFrame:
     """(run, uses, score): the mixing model's log10 probability of the last byte of each run in (text, learned)."""
-    runs = work.keep(count_runs(texts), "runs")
+    runs = work.keep(count_runs(texts), "runs", RUN_TEXTS_AT_ONCE)
     # Runs that agree in the three bytes before the last share all longer contexts too.
     context = F.shiftright("run", 8).bitwiseAND(F.lit((1 << 24) - 1))
     portions = runs.withColumn("portion", F.pmod(F.xxhash64(context), F.lit(math.ceil((runs.count() + 1) / RUNS_IN_PORTION))))
@@ -175,10 +211,12 @@ class _KnownRuns:
         self.runs, self.scores = np.append(-1, runs), np.append(0.0, scores)
         self.slots = np.zeros(1 << SLOT_BITS, np.int32)
         slots = self._slot(self.runs)
-        self.slots[slots] = np.arange(len(self.runs))
+        places = np.arange(len(self.runs), dtype=np.int32)
+        self.slots[slots] = places
         # Those whose slot a more used run has taken are searched for in order.
-        others = np.flatnonzero(self.slots[slots] != np.arange(len(self.runs)))
+        others = np.flatnonzero(self.slots[slots] != places)
         self.others = np.append(others[np.argsort(self.runs[others])], 0)
+        self.other_runs = self.runs[self.others[:-1]]
 
     @staticmethod
     def _slot(runs: np.ndarray) -> np.ndarray:
@@ -188,7 +226,7 @@ class _KnownRuns:
         """The score of each run, 0 if it is unknown, and the places of the unknown."""
         place = self.slots[self._slot(runs)]
         missed = np.flatnonzero(self.runs[place] != runs)
-        other = self.others[np.searchsorted(self.runs[self.others[:-1]], runs[missed])]
+        other = self.others[np.searchsorted(self.other_runs, runs[missed])]
         found = self.runs[other] == runs[missed]
         place[missed] = np.where(found, other, 0)
         return self.scores[place], missed[~found]
@@ -199,7 +237,7 @@ def _score_texts(words: pa.Table, runs: pa.Table):
     known = words.column("word").combine_chunks()
     values = np.stack([words.column(c).to_numpy().astype(np.float64) for c in ("known", "base_score")])
     runs = runs.sort_by("uses")
-    known_runs = _KnownRuns(runs.column("run").to_numpy(), runs.column("score").to_numpy())
+    run_scores = runs.column("run").to_numpy(), runs.column("score").to_numpy()
 
     def rare(owner: np.ndarray, index: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pairs, times = np.unique(owner * distinct + index, return_counts=True)
@@ -211,9 +249,11 @@ def _score_texts(words: pa.Table, runs: pa.Table):
             [doc] + [pa.array(columns[c], t) if c in columns else pa.nulls(len(doc), t) for c, t in types.items()], names=["doc", *types])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _portions(batches, TEXTS_AT_ONCE):
+        # Built here, as it is larger than what it is built from.
+        known_runs = _KnownRuns(*run_scores)
+        for rows in _portions(batches, RUN_TEXTS_AT_ONCE):
             doc, n = rows.column("doc"), len(rows)
-            words, owner = _tokens(rows.column("text"))
+            words, owner = _tokens(_lowered(rows))
             index = words.indices.to_numpy()
             place = pc.fill_null(pc.index_in(words.dictionary, known), -1).to_numpy()[index]
             often = place >= 0
@@ -222,7 +262,7 @@ def _score_texts(words: pa.Table, runs: pa.Table):
             yield batch(doc.take(pa.array(text)), word=words.dictionary.take(pa.array(word)), times=times)
 
             score = np.zeros(n)
-            for found, text_of in mixing.text_runs(rows.column("text").to_pylist()):
+            for found, text_of in mixing.text_runs(_lowered(rows).to_pylist()):
                 scores, unknown = known_runs.find(found)
                 score += np.bincount(text_of, scores, n)
                 coded = pa.array(found[unknown]).dictionary_encode()
@@ -235,10 +275,10 @@ def _score_texts(words: pa.Table, runs: pa.Table):
 def score_documents(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, held_out, n_tokens, n_known, train_tokens, base_score, score)."""
     texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), ascii_lower(whole_text(text)).alias("text"))
+        F.col(id_col).cast("long").alias("doc"), whole_text(text).alias("text"))
     learning = texts.select("text", (~held_out(F.col("doc"))).alias("learned"))
     counted = learning.mapInArrow(_count_words, "word string, uses long, learned long")
-    words = work.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned")), "words")
+    words = work.keep(counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("learned").alias("learned")), "words", TEXTS_AT_ONCE)
     totals = words.agg(F.coalesce(F.sum("learned"), F.lit(0)).alias("n"), F.count_if(F.col("learned") > 0).alias("v")).first()
     train_tokens, space = totals["n"], totals["n"] + SMOOTHING * (totals["v"] + 1)
     words = words.select("word", "uses", (F.col("learned") > 0).cast("long").alias("known"),
@@ -250,7 +290,7 @@ def score_documents(docs: DataFrame, work: Workspace, id_col: str = "doc_id", te
     often = F.col("uses") >= _frequent_from(runs, FREQUENT_RUNS)
     parts = work.keep(texts.mapInArrow(
         _score_texts(frequent.drop("uses").toArrow(), runs.where(often).toArrow()),
-        "doc long, word string, run long, times long, known double, base_score double, score double"), "parts")
+        "doc long, word string, run long, times long, known double, base_score double, score double"), "parts", RUN_TEXTS_AT_ONCE)
 
     none = F.lit(0.0)
     sums = parts.where("word is null and run is null").select("doc", F.col("times").alias("tokens"), "known", "base_score", "score")

@@ -6,10 +6,13 @@ All documents here are made up for the tests.
 import os
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -286,6 +289,24 @@ def test_contexts_are_counted_apart_however_many(spark):
     assert {(r.run, r.uses, r.learned) for r in language_model.count_runs(rows).collect()} == {(r, n, learned[r]) for r, n in uses.items()}
 
 
+def test_runs_are_counted_in_little_memory():
+    # Made-up texts of random letters, in which nearly every run is new.
+    letters = np.random.default_rng(5).integers(97, 123, 6_000_000, np.uint8).tobytes().decode()
+    texts = [letters[a:a + 3000] for a in range(0, len(letters), 3000)]
+    rows = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([i % 4 > 0 for i in range(len(texts))])], names=["text", "learned"])
+    uses = learned = largest = 0
+    tracemalloc.start()
+    try:
+        for batch in language_model._count_runs(iter([rows])):
+            uses, learned = uses + pc.sum(batch["uses"]).as_py(), learned + pc.sum(batch["learned"]).as_py()
+            largest = max(largest, len(batch))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (uses, learned) == (3001 * 2000, 3001 * 1500)
+    assert largest <= 100_000 and peak < 200e6, (largest, peak)
+
+
 def test_text_scores_depend_on_the_order_of_words(spark):
     # Made-up sentences whose words always follow each other in one order.
     sentence = "a cat and a dog saw the red fox run up the old hill"
