Compare site measures in one pass over ranges (site_measure_shift)

Symptom: site_measure_shift moved about twenty times the size of its input between machines.
Evidence: Over 0.09 GB of samples it wrote 1696 MB of shuffle data and read 2188 MB. The samples were made distinct twice, their values were counted twice, and each site's running counts were then joined with those of all sites on every value.
Fix: Values are counted once and cut into score ranges. Each range starts from the counts of the ranges above it, so windows over one range give both running counts and the join on values is gone. Measures travel as a number, not as a name.
Effect: at 1 GB of input CPU 1780 -> 881 s, shuffle 10.88 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.68 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 755 -> 688 MB; at 6 GB of input CPU 7285 -> 2886 s, shuffle 61.33 -> 26.06 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 4.08 GB, longest task 51 -> 20 s, peak JVM execution memory of a task 755 -> 688 MB; with hot keys, at 1 GB of input CPU 1588 -> 994 s, shuffle 10.88 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.68 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 755 -> 688 MB.

@@ -150,6 +150,27 @@ def trapezoid_auc(cum: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("area2"))
 
 
+def _last_start(most: int) -> Column:
+    """Place of the last of at most ``most`` sorted ``starts`` at or below ``score``, 0 if none is; by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda i, step: F.when(
+        F.coalesce(F.get("starts", i + step) <= F.col("score"), F.lit(False)), i + step).otherwise(i))
+
+
+def with_ranges(counts: DataFrame, keys: Sequence[str], num_ranges: int | None = None) -> DataFrame:
+    """Adds ``range``, which numbers up to ``num_ranges`` score ranges of each group in ascending order.
+
+    Ranges hold about equal numbers of rows, by a sketch of the scores, and equal scores share one. There
+    should be few groups, since the starts of their ranges are sent to all tasks. Scores must not be null or NaN.
+    """
+    keys = list(keys)
+    n = num_ranges or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = F.percentile_approx("score", [i / n for i in range(n)], 20 * n)
+    # Sketches can differ from run to run, so they are kept: every use of the result has the same ranges.
+    starts = materialize(counts.groupBy(*keys).agg(F.array_distinct(quantiles).alias("starts")))
+    return counts.join(F.broadcast(starts), keys).withColumn("range", _last_start(n)).drop("starts")
+
+
 def binned_counts(scored: DataFrame, keys: Sequence[str], num_bins: int = 1000) -> DataFrame:
     """``cumulative_counts`` over at most ``num_bins`` score ranges of each group, without its whole curve.
 
@@ -173,11 +194,7 @@ def binned_counts(scored: DataFrame, keys: Sequence[str], num_bins: int = 1000)
         starts = F.when(F.size("every") <= num_bins, F.col("every")).otherwise(
             F.array_distinct(F.concat(F.array("lowest"), "quantiles")))
         ranges = sketches.join(every, keys, "left").select(*keys, F.array_sort(starts).alias("starts"))
-        # Binary search for the last start at or below the score.
-        steps = F.array(*[F.lit(1 << b) for b in reversed(range(num_bins.bit_length()))])
-        place = F.aggregate(steps, F.lit(0), lambda i, step: F.when(
-            F.coalesce(F.get("starts", i + step) <= F.col("score"), F.lit(False)), i + step).otherwise(i))
-        placed = rows.join(F.broadcast(ranges), keys).select(*keys, "label", F.get("starts", place).alias("score"))
+        placed = rows.join(F.broadcast(ranges), keys).select(*keys, "label", F.get("starts", _last_start(num_bins)).alias("score"))
         counts = materialize(score_counts(placed, keys))
     finally:
         rows.unpersist()

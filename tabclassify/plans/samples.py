@@ -10,12 +10,12 @@ labelled and split training table, and check its balance.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclassify.functions.columns import MEASURES, clean_class, is_finite, split_hash, split_side
 from tabclassify.operators import curves, prepare, twins
-from tabclassify.sources.sinks import output_path, write_result
+from tabclassify.sources.sinks import materialize, output_path, write_result
 from tabclassify.sources.tables import CONFIRMATIONS, SAMPLES, SCORES, SITES, read_table
 
 DEFAULT_EXCLUDED = ("site_id", "collected_at", "received_at")
@@ -184,27 +184,47 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def site_measure_shift(spark: SparkSession, root: str) -> DataFrame:
     """How far each site's distribution of each measure lies from that of all other sites together.
 
-    The distance is the largest difference between the shares of values up to any point. It is
+    The distance is the largest difference between the shares of values from any point on. It is
     reached at one of the site's own values or just beside it, so running counts there suffice:
-    those of the site, and those of all sites, which both come from ranges of sorted values.
+    those of the site, and those of all sites. Values are cut into ranges, and each range starts
+    from the counts of those above, so both are taken in one pass over the values of a range.
     """
     rows = prepare.dedup_samples(_samples(spark, root), ["site_id", *MEASURES])
-    measures = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("score")) for m in MEASURES])).alias("m")
-    counts = (rows.select("site_id", measures).where(is_finite("m.score"))
-              .groupBy("site_id", "m.measure", (F.col("m.score") + 0.0).alias("score")).agg(F.count("*").alias("here")))
-    own = curves.cumulative_counts(counts, ["measure", "site_id"], ["here"])
-    every = curves.cumulative_counts(counts.groupBy("measure", "score").agg(F.sum("here").alias("here")), ["measure"], ["here"])
+    # A measure goes by its place in the list until the end, which moves less than its name.
+    values = rows.select("site_id", F.posexplode(F.array(*MEASURES)).alias("place", "score")).where(is_finite("score"))
+    counts = materialize(values.groupBy("place", "site_id", (F.col("score") + 0.0).alias("score")).agg(F.count("*").alias("here")))
+    ranged = curves.with_ranges(counts, ["place"])
+
+    # One row per site, measure and range at most.
+    sums = materialize(ranged.groupBy("place", "site_id", F.col("range").cast("double").alias("score")).agg(F.sum("here").alias("here")))
+    own = curves.cumulative_counts(sums, ["place", "site_id"], ["here"])
+    every = curves.cumulative_counts(sums.groupBy("place", "score").agg(F.sum("here").alias("here")), ["place"], ["here"])
+    top, above, none = F.lit(float("inf")), F.col("cum_here") - F.col("here"), F.lit(0).cast("bigint")
+    start = lambda table, site, here, total: table.select(
+        "place", F.col("score").cast("int").alias("range"), site.alias("site_id"), top.alias("score"), here.alias("here"), total.alias("total"))
+    started = (ranged.withColumn("total", F.col("here"))
+               .unionByName(start(own, F.col("site_id"), above, none))
+               .unionByName(start(every, F.lit(None).cast("int"), none, above)))
+
+    # Both windows keep to one range, so rows move once.
+    down = Window.partitionBy("place", "range").orderBy(F.desc("score"))
+    # The first of equal scores has only higher ones before it, and hands their count on to the others.
+    first = F.row_number().over(down) == F.rank().over(down)
+    running = (started.withColumn("all_cum", F.sum("total").over(down))
+               .withColumn("higher", F.when(first, F.sum("total").over(down.rowsBetween(Window.unboundedPreceding, -1))))
+               .withColumn("all_above", F.max("higher").over(down))
+               .withColumn("cum_here", F.sum("here").over(Window.partitionBy("place", "range", "site_id").orderBy(F.desc("score")))))
+
     # One row per site and measure, and one per measure: small whatever the number of samples.
-    n_site = own.groupBy("site_id", "measure").agg(F.sum("here").alias("n_site"))
-    n_all = every.groupBy("measure").agg(F.sum("here").alias("n_all"))
-    met = (own.join(every.select("measure", "score", F.col("here").alias("all_here"), F.col("cum_here").alias("all_cum")), ["measure", "score"])
-           .join(F.broadcast(n_site), ["site_id", "measure"]).join(F.broadcast(n_all), "measure"))
+    n_site = sums.groupBy("site_id", "place").agg(F.sum("here").alias("n_site"))
+    n_all = sums.groupBy("place").agg(F.sum("here").alias("n_all"))
+    met = running.where(F.col("score") < top).join(F.broadcast(n_site), ["site_id", "place"]).join(F.broadcast(n_all), "place")
     apart = lambda site, total: F.abs(F.try_divide(site, F.col("n_site")) - F.try_divide(total - site, F.col("n_all") - F.col("n_site")))
-    at, beside = apart(F.col("cum_here"), F.col("all_cum")), apart(F.col("cum_here") - F.col("here"), F.col("all_cum") - F.col("all_here"))
-    shifts = met.groupBy("site_id", "measure").agg(F.max(F.greatest(at, beside)).alias("shift"))
-    base = rows.select("site_id").distinct().select("site_id", F.explode(F.array(*map(F.lit, MEASURES))).alias("measure"))
+    at, beside = apart(F.col("cum_here"), F.col("all_cum")), apart(F.col("cum_here") - F.col("here"), F.col("all_above"))
+    shifts = met.groupBy("site_id", "place").agg(F.max(F.greatest(at, beside)).alias("shift"))
+    base = rows.select("site_id").distinct().select("site_id", F.posexplode(F.array(*map(F.lit, MEASURES))).alias("place", "measure"))
     n = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return (base.join(n_site, ["site_id", "measure"], "left").join(shifts, ["site_id", "measure"], "left").join(F.broadcast(n_all), "measure", "left")
+    return (base.join(n_site, ["site_id", "place"], "left").join(shifts, ["site_id", "place"], "left").join(F.broadcast(n_all), "place", "left")
             .select("site_id", "measure", n("n_site").alias("n_site"), (n("n_all") - n("n_site")).alias("n_other"), "shift"))
 
 
