Find shared cells before comparing samples (leak_free_split)

Symptom: leak_free_split moved about ten times the size of its input between machines.
Evidence: Over 0.09 GB of samples it wrote 849 MB of shuffle data and read 1382 MB. Most of it were whole samples, sent to every cell they reach to look for twins, though nearly all cells hold a single sample.
Fix: Cells that several samples reach are found first, from the cells' hashes alone, and only samples in those cells are sent on with their measures. If there are many such cells, Spark joins them by sorting on the cell, the order that the comparison needs anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1361 -> 1147 s, shuffle 8.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6798 -> 5570 s, shuffle 52.25 -> 18.77 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 7.94 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1298 -> 1008 s, shuffle 8.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,7 +5,9 @@ value in every measure. Samples with equal measures are folded first. The
 others are sorted into cells: on a logarithmic scale, each of a few measures
 is cut into steps far wider than the tolerance. A sample lies in one cell and
 looks for twins in all cells that the tolerance reaches, mostly this one
-alone, so no twin is missed and only samples of one cell are compared.
+alone, so no twin is missed and only samples of one cell are compared. Cells
+that a single sample reaches hold no twins; they are found by their hashes
+alone, and samples there never travel with their measures.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,15 +51,26 @@ def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.xxhash64(*MEASURES).alias("key"), F.xxhash64(F.lit("second"), *MEASURES).alias("key2"))
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """``rows``, kept so that Spark knows their size: few are sent to all tasks, many are joined by sorting."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()
+    return rows
+
+
 def biopsy_ids(samples: DataFrame) -> DataFrame:
     """(id, biopsy_id) of samples with finite measures, repeated rows once: the least id among a
     sample, its twins, their twins and so on."""
     samples = samples.select("id", *[(F.col(m) + 0.0).alias(m) for m in MEASURES])
-    equal = materialize(samples.groupBy(*MEASURES).agg(F.min("id").alias("first"), F.count("*").alias("n")))
-    own = equal.select(F.struct("first", *MEASURES).alias("x"), F.explode(_cells(0.0)).alias("cell"))
-    reached = equal.select(F.struct("first", *MEASURES).alias("y"), F.explode(_cells(-math.log1p(-TOLERANCE) * 1.001)).alias("cell"))
+    equal = materialize(samples.groupBy(*MEASURES).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                        .select("*", F.get(_cells(0.0), F.lit(0)).alias("cell"), _cells(-math.log1p(-TOLERANCE) * 1.001).alias("cells")))
+    shared = _kept(equal.select(F.explode("cells").alias("cell")).groupBy("cell").count().where("count > 1").select("cell"))
+    own = equal.select(F.struct("first", *MEASURES).alias("x"), "cell").join(shared, "cell", "left_semi")
+    reached = equal.select(F.struct("first", *MEASURES).alias("y"), F.explode("cells").alias("cell")).join(shared, "cell", "left_semi")
     pairs = own.join(reached, "cell").where("x.first < y.first").where(reduce(lambda p, q: p & q, map(_alike, MEASURES)))
-    groups = linked_groups(pairs.select(F.col("x.first").alias("a"), F.col("y.first").alias("b")))
+    groups = _kept(linked_groups(pairs.select(F.col("x.first").alias("a"), F.col("y.first").alias("b"))))
     named = materialize(_keyed(equal, "first", "n").join(groups.select(F.col("node").alias("first"), F.col("first").alias("least")), "first", "left")
                         .select("key", "key2", F.coalesce("least", "first").alias("biopsy_id"), "n"))
+    shared.unpersist()
+    groups.unpersist()
     return join_groups(_keyed(samples, "id").distinct(), named, ["key", "key2"]).select("id", "biopsy_id")

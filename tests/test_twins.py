@@ -45,6 +45,32 @@ def test_repeated_rows_count_once(spark):
     assert once == twice and len(once) == len(rows)
 
 
+def test_many_shared_cells_are_joined_by_sorting(spark):
+    rows = made_up_samples()
+    table = spark.createDataFrame([(i, *map(float, x)) for i, x in rows], ["id", *MEASURES])
+    few = sorted(map(tuple, twins.biopsy_ids(table).collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, twins.biopsy_ids(table).collect())) == few
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_an_id_with_two_sets_of_measures_keeps_both(spark):
+    rows = [(5, *[1.0] * 20), (5, *[1.0005] * 20), (5, *[1.0] * 20), (9, *[-3.0] * 20)]
+    assert sorted(map(tuple, twins.biopsy_ids(spark.createDataFrame(rows, ["id", *MEASURES])).collect())) == [(5, 5), (5, 5), (9, 9)]
+    assert twins.biopsy_ids(spark.createDataFrame(rows, ["id", *MEASURES]).limit(0)).count() == 0
+
+
+def test_only_samples_in_shared_cells_travel_with_their_measures(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(twins, "linked_groups", lambda links: plans.append(links._jdf.queryExecution().optimizedPlan().toString()) or groups.linked_groups(links))
+    twins.biopsy_ids(spark.createDataFrame([(i, *[float(2 ** i)] * 20) for i in range(9)], ["id", *MEASURES]))
+    # Both sides of the comparison are cut down to shared cells before they meet.
+    assert plans[0].count("Join LeftSemi") == 2 * plans[0].count("Join Inner") > 0
+
+
 def test_linked_groups_of_long_chains(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, 1001), (1001, 1000), (999, 1001), (5, 5)]
     got = {r.node: r.first for r in groups.linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
