@@ -47,15 +47,17 @@ def _known_files(spark: SparkSession, location: str, epoch: int) -> DataFrame:
     """The registry as batches before ``epoch`` left it; empty if none has written yet."""
     path = f"{location}/files"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], FILES)
+        # The filter tells Spark at planning time that there are no rows, so joins with them fall away.
+        return spark.createDataFrame([], FILES).where(F.lit(False))
     return spark.read.schema(FILES).parquet(path).where(F.col("epoch") < epoch)
 
 
-def _loaded_lines(spark: SparkSession, location: str, files: DataFrame, known: DataFrame) -> DataFrame:
-    """Lines of ``files`` that earlier batches loaded, read from the folders of those batches alone."""
+def _loaded_lines(spark: SparkSession, location: str, files: DataFrame, known: DataFrame) -> DataFrame | None:
+    """Lines of ``files`` that earlier batches loaded, read from the folders of those batches alone;
+    None if no part of them was loaded."""
     epochs = [r["epoch"] for r in known.join(files, "file_id", "left_semi").select("epoch").distinct().collect()]
     if not epochs:
-        return spark.createDataFrame([], LINES)
+        return None
     path = f"{location}/lines"
     return (spark.read.schema(LINES).option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in sorted(epochs)])
             .join(files, "file_id", "left_semi"))
@@ -74,21 +76,26 @@ def _ingest_batch(location: str):
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         known = _known_files(spark, location, epoch)
+        # Each use of the batch would read the landed files again.
+        fresh = arrived = batch.dropDuplicates(["file_id", "line_no"]).persist()
         # Only headers keep their text; of other lines the place is enough.
-        loaded = _loaded_lines(spark, location, batch.select("file_id").distinct(), known)
-        fresh = batch.dropDuplicates(["file_id", "line_no"]).join(loaded.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").persist()
+        loaded = _loaded_lines(spark, location, arrived.select("file_id").distinct(), known)
+        if loaded is not None:
+            fresh = arrived.join(loaded.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti").persist()
         files = fresh.select("file_id", "file_name", "received_at").dropDuplicates(["file_id"])
         lines = fresh.select("file_id", "line_no", "line")
         meta = delivery.file_meta(files, lines).persist()
         kept = lines.join(_resent(meta, known), "file_id", "left_anti")
-        headers = loaded.where("line_no = 1").select(*kept.columns).unionByName(kept.where("line_no = 1"))
+        headers = kept.where("line_no = 1")
+        if loaded is not None:
+            headers = headers.unionByName(loaded.where("line_no = 1").select(*kept.columns))
         parsed = delivery.parse_lines(kept, delivery.header_positions(headers)).persist()
         part = f"epoch={epoch}"
         write_table(delivery.accepted_rows(parsed), f"{location}/samples/{part}")
         write_table(delivery.rejected_lines(parsed), f"{location}/quarantine/{part}")
         write_table(lines.withColumn("line", F.when(F.col("line_no") == 1, F.col("line"))), f"{location}/lines/{part}")
         write_table(meta.drop("received_at"), f"{location}/files/{part}")
-        for table in (parsed, meta, fresh):
+        for table in (parsed, meta, fresh, arrived):
             table.unpersist()
     return run
 

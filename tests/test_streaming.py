@@ -1,5 +1,6 @@
 """Streaming jobs end equal to their batch counterparts, whatever the batches and restarts."""
 
+import datetime
 import os
 
 import pandas as pd
@@ -132,3 +133,25 @@ def test_new_deliveries_need_no_lines_of_other_files(spark, tmp_path):
     # The rest of the second delivery, with a line that is already loaded.
     assert land(2, 2, [(2, row(21)), (3, row(22)), (4, "x")]) == first | {(2, 2, 21), (2, 3, 22)}
     assert [(r.file_id, r.line_no) for r in ingest.quarantined_lines(spark, location).collect()] == [(2, 4)]
+
+
+def test_each_batch_is_read_once(spark, tmp_path):
+    # Made-up deliveries: repeated rows, a copy of a whole file, a line without text, a file without a header.
+    row = lambda i: f"{i},B," + ",".join(["1.5"] * len(MEASURES))
+    header, read = "id,diagnosis," + ",".join(MEASURES), spark.sparkContext.accumulator(0)
+    files = {1: [(1, header), (2, row(11)), (3, "x"), (3, "x"), (4, None)], 2: [(2, row(21))], 3: [(1, header), (2, row(31))]}
+    names = {1: "a.csv", 2: None, 3: "c.csv", 4: "c.csv"}
+    files[4] = files[3]
+    rows = [(i, 1, names[i], datetime.datetime(2025, 1, i), no, line) for i, lines in files.items() for no, line in lines]
+
+    def counted(r):
+        read.add(1)
+        return r
+
+    location = str(tmp_path / "job")
+    for epoch, part in enumerate([rows, rows[:3] + [(1, 1, "a.csv", None, 5, "y")]]):
+        read.value = 0
+        ingest._ingest_batch(location)(spark.createDataFrame(spark.sparkContext.parallelize(part, 2).map(counted), ingest.DELIVERY_SCHEMA), epoch)
+        assert read.value == len(part)
+    assert {(r.file_id, r.line_no, r.id) for r in ingest.ingested_samples(spark, location).collect()} == {(1, 2, 11), (3, 2, 31)}
+    assert sorted((r.file_id, r.line_no, r.line) for r in ingest.quarantined_lines(spark, location).collect()) == [(1, 3, "x"), (1, 5, "y"), (2, 2, row(21))]
